@@ -71,3 +71,30 @@ def approx_distinct_words_by_day(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("tokens"),
         F.approx_count_distinct("word", 0.01).alias("words_approx"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+TOKENIZE_SQL = f"WITH {inputs.TOKENS_CTE} SELECT msg_id, position, word FROM tokens"
+
+WORD_COUNT_SQL = f"WITH {inputs.TOKENS_CTE} SELECT word, count(*) AS count FROM tokens GROUP BY word"
+
+WORD_COUNT_BY_DAY_SQL = f"""
+WITH {inputs.TOKENS_CTE}
+SELECT date_trunc('day', sent_at) AS window_start, word, count(*) AS count FROM tokens GROUP BY ALL
+"""
+
+RUNNING_SUM_SQL = f"""
+WITH {inputs.TOKENS_CTE}
+SELECT msg_id, position, word,
+       count(*) OVER (PARTITION BY word ORDER BY sent_at, msg_id, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM tokens
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {inputs.TOKENS_CTE},
+c AS (SELECT word, count(*) AS count FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM c ORDER BY count DESC, word LIMIT 100
+"""

@@ -297,3 +297,155 @@ def pair_settlements(spark: SparkSession, data_dir: str, timeout: str = "3 secon
     written = spark.read.parquet(f"{out_dir}/rows")
     write_lines(written, f"{out_dir}/lines")
     return written
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_BOTH = f"WITH {inputs.SETTLEMENTS_CTE}, {inputs.STATS_CTE}"
+
+WINDOW_LEFT_JOIN_SQL = f"""{_BOTH}
+SELECT l.player_key, date_trunc('day', l.settle_time) AS window_start, l.log_id, l.settle_time,
+       r.stat_id, r.received_at AS right_time,
+       CASE WHEN r.stat_id IS NULL THEN 'left_only' ELSE 'matched' END AS status
+FROM settlements l LEFT JOIN stats r
+  ON l.player_key = r.player_key AND date_trunc('day', l.settle_time) = date_trunc('day', r.received_at)
+"""
+
+_FIRST_ONLY_CTE = """
+grp AS (
+  SELECT l.*, date_trunc('day', l.settle_time) AS window_start,
+         row_number() OVER (PARTITION BY l.player_key, date_trunc('day', l.settle_time)
+                            ORDER BY l.settle_time, l.log_id) AS rn,
+         EXISTS (SELECT 1 FROM stats r WHERE r.player_key = l.player_key
+                 AND date_trunc('day', r.received_at) = date_trunc('day', l.settle_time)) AS has_right
+  FROM settlements l
+),
+kept AS (SELECT * FROM grp WHERE NOT has_right OR rn = 1)"""
+
+WINDOW_LEFT_JOIN_FIRST_ONLY_SQL = f"""{_BOTH}, {_FIRST_ONLY_CTE}
+SELECT k.player_key, k.window_start, k.log_id, k.settle_time, r.stat_id, r.received_at AS right_time,
+       CASE WHEN r.stat_id IS NULL THEN 'left_only' ELSE 'matched' END AS status
+FROM kept k LEFT JOIN stats r
+  ON k.player_key = r.player_key AND k.window_start = date_trunc('day', r.received_at)
+"""
+
+ENRICH_SETTLEMENTS_SQL = f"""{_BOTH}
+SELECT l.log_id, r.stat_id, CASE WHEN r.stat_id IS NULL THEN 'left_only' ELSE 'matched' END AS status,
+       array_to_string(list_concat(l.fields,
+         CASE WHEN r.stat_id IS NULL THEN list_transform(range(10), lambda i: '-1')
+              ELSE list_concat(r.fields, [strftime(r.ingest_time, '%Y-%m-%d %H:%M:%S')]) END), '|') AS line
+FROM settlements l LEFT JOIN stats r
+  ON l.player_key = r.player_key AND date_trunc('day', l.settle_time) = date_trunc('day', r.received_at)
+"""
+
+ENRICH_SETTLEMENTS_AS_IS_SQL = f"""{_BOTH}, {_FIRST_ONLY_CTE}
+SELECT k.log_id, r.stat_id, CASE WHEN r.stat_id IS NULL THEN 'left_only' ELSE 'matched' END AS status,
+       array_to_string(list_concat(k.fields,
+         CASE WHEN r.stat_id IS NULL THEN list_transform(range(9), lambda i: '-1')
+              ELSE list_concat(r.fields, [strftime(r.ingest_time, '%Y-%m-%d %H:%M:%S')]) END), '|') AS line
+FROM kept k LEFT JOIN stats r
+  ON k.player_key = r.player_key AND k.window_start = date_trunc('day', r.received_at)
+"""
+
+WINDOW_COGROUP_SQL = f"""{_BOTH},
+tagged AS (
+  SELECT player_key, date_trunc('day', settle_time) AS window_start, 0 AS side, settle_time AS t, log_id AS id FROM settlements
+  UNION ALL
+  SELECT player_key, date_trunc('day', received_at), 1, received_at, stat_id FROM stats
+)
+SELECT player_key, window_start,
+       coalesce(list(id ORDER BY t, id) FILTER (WHERE side = 0), []::BIGINT[]) AS left_ids,
+       coalesce(list(id ORDER BY t, id) FILTER (WHERE side = 1), []::BIGINT[]) AS right_ids
+FROM tagged GROUP BY player_key, window_start
+"""
+
+TAG_UNION_SQL = f"""{_BOTH}
+SELECT 'left' AS side, log_id AS id, player_key, settle_time AS event_time, fields FROM settlements
+UNION ALL
+SELECT 'right', stat_id, player_key, ingest_time, fields FROM stats
+"""
+
+_PARTNERS_CTE = """
+partners AS (
+  SELECT l.log_id, l.world_id, date_trunc('day', l.settle_time) AS window_start,
+         (SELECT count(*) FROM stats r WHERE r.player_key = l.player_key
+            AND date_trunc('day', r.received_at) = date_trunc('day', l.settle_time)) AS partners
+  FROM settlements l
+)"""
+
+PARTNER_COUNT_HISTOGRAM_SQL = f"""{_BOTH}, {_PARTNERS_CTE}
+SELECT partners, count(*) AS settlements FROM partners GROUP BY partners
+"""
+
+ENRICHMENT_RATE_BY_WORLD_DAY_SQL = f"""{_BOTH}, {_PARTNERS_CTE}
+SELECT world_id, window_start, count(*) AS settlements, count(*) FILTER (WHERE partners > 0) AS matched,
+       (count(*) FILTER (WHERE partners > 0)) / count(*) AS rate
+FROM partners GROUP BY world_id, window_start
+"""
+
+PLAYER_DAY_SUMMARY_SQL = f"""{_BOTH},
+l AS (SELECT player_key, CAST(settle_time AS DATE) AS day, count(*) AS settlements FROM settlements GROUP BY ALL),
+r AS (SELECT player_key, CAST(ingest_time AS DATE) AS day, count(*) AS stats,
+             count(*) FILTER (WHERE fields[1] = 'null') AS null_marked FROM stats GROUP BY ALL)
+SELECT coalesce(l.player_key, r.player_key) AS player_key, coalesce(l.day, r.day) AS day,
+       coalesce(settlements, 0) AS settlements, coalesce(stats, 0) AS stats,
+       CASE WHEN coalesce(stats, 0) > 0 THEN coalesce(settlements, 0) ELSE 0 END AS matched_settlements,
+       coalesce(null_marked, 0) AS null_marked
+FROM l FULL JOIN r ON l.player_key = r.player_key AND l.day = r.day
+"""
+
+STATS_WITHOUT_SETTLEMENT_SQL = f"""{_BOTH}
+SELECT r.stat_id, r.player_key, date_trunc('day', r.received_at) AS window_start, r.received_at
+FROM stats r
+WHERE NOT EXISTS (SELECT 1 FROM settlements l WHERE l.player_key = r.player_key
+                  AND date_trunc('day', l.settle_time) = date_trunc('day', r.received_at))
+"""
+
+
+def _pairing_sql(right_filter: str, timeout_s: int, select: str) -> str:
+    return f"""{_BOTH},
+u AS (
+  SELECT player_key, settle_time AS t, 0 AS side, log_id AS seq, log_id, settle_time AS left_time,
+         NULL::BIGINT AS stat_id, NULL::TIMESTAMP AS right_time, fields AS lf, NULL::VARCHAR[] AS rf
+  FROM settlements
+  UNION ALL
+  SELECT player_key, ingest_time, 1, stat_id, NULL, NULL, stat_id, ingest_time, NULL,
+         list_concat(fields, [strftime(ingest_time, '%Y-%m-%d %H:%M:%S')])
+  FROM stats WHERE {right_filter}
+),
+n AS (
+  SELECT *,
+    lag(side) OVER w AS p_side, lag(t) OVER w AS p_t, lag(log_id) OVER w AS p_log, lag(left_time) OVER w AS p_lt,
+    lag(stat_id) OVER w AS p_stat, lag(right_time) OVER w AS p_rt, lag(lf) OVER w AS p_lf, lag(rf) OVER w AS p_rf,
+    lead(side) OVER w AS n_side, lead(t) OVER w AS n_t
+  FROM u WINDOW w AS (PARTITION BY player_key ORDER BY t, side, seq)
+),
+f AS (
+  SELECT *,
+    coalesce(p_side <> side AND t - p_t <= INTERVAL {timeout_s} SECOND, false) AS pp,
+    coalesce(n_side <> side AND n_t - t <= INTERVAL {timeout_s} SECOND, false) AS pn
+  FROM n
+),
+o AS (
+  SELECT player_key,
+    CASE WHEN pp AND side = 1 THEN p_log ELSE log_id END AS log_id,
+    CASE WHEN pp AND side = 1 THEN p_lt ELSE left_time END AS left_time,
+    CASE WHEN pp AND side = 0 THEN p_stat ELSE stat_id END AS stat_id,
+    CASE WHEN pp AND side = 0 THEN p_rt ELSE right_time END AS right_time,
+    CASE WHEN pp AND side = 1 THEN p_lf ELSE lf END AS lf,
+    CASE WHEN pp AND side = 0 THEN p_rf ELSE rf END AS rf,
+    CASE WHEN pp THEN 'matched' WHEN side = 0 THEN 'left_only' ELSE 'right_only' END AS status
+  FROM f WHERE pp OR NOT pn
+)
+SELECT {select} FROM o
+"""
+
+
+PAIR_WITH_TIMEOUT_SQL = _pairing_sql(
+    "true", 3, "player_key, log_id, left_time, stat_id, right_time, status"
+)
+
+PAIR_SETTLEMENTS_SQL = _pairing_sql(
+    "fields[1] <> 'null'", 3,
+    "log_id, stat_id, status, array_to_string(list_concat(coalesce(lf, []::VARCHAR[]), coalesce(rf, []::VARCHAR[])), '|') AS line",
+)

@@ -174,3 +174,98 @@ def order_pay_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         *aggregates.quantile_summary(paid, [], "latency"),
         F.max("latency").alias("max_latency"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_BOTH = f"WITH {inputs.ORDERS_CTE}, {inputs.TRANSACTIONS_CTE}"
+
+_RECONCILE_CTE = """
+o AS (SELECT tx_id, line_id AS order_line_id, order_id, event_time AS order_time FROM orders WHERE tx_id IS NOT NULL),
+t AS (SELECT tx_id, line_id AS tx_line_id, channel, event_time AS tx_time FROM transactions),
+p AS (
+  SELECT o.tx_id, o.order_line_id, o.order_id, o.order_time, t.tx_line_id, t.tx_time, t.channel
+  FROM o JOIN t ON o.tx_id = t.tx_id AND abs(epoch(o.order_time) - epoch(t.tx_time)) <= 180
+),
+r AS (
+  SELECT *, 'matched' AS status FROM p
+  UNION ALL
+  SELECT tx_id, order_line_id, order_id, order_time, NULL, NULL, NULL, 'missing_transaction'
+  FROM o WHERE order_line_id NOT IN (SELECT order_line_id FROM p)
+  UNION ALL
+  SELECT tx_id, NULL, NULL, NULL, tx_line_id, tx_time, channel, 'missing_order'
+  FROM t WHERE tx_line_id NOT IN (SELECT tx_line_id FROM p)
+)"""
+
+PARSE_ORDERS_SQL = f"""
+WITH {inputs.ORDERS_CTE}
+SELECT line_id, received_at, order_id, event_type, tx_id, event_time FROM orders
+"""
+
+PARSE_TRANSACTIONS_SQL = f"""
+WITH {inputs.TRANSACTIONS_CTE}
+SELECT line_id, received_at, tx_id, channel, event_time FROM transactions
+"""
+
+RECONCILE_SQL = f"""{_BOTH}, {_RECONCILE_CTE}
+SELECT tx_id, order_line_id, order_time, tx_line_id, tx_time, status FROM r
+"""
+
+RECONCILE_LOGS_SQL = f"""{_BOTH}, {_RECONCILE_CTE}
+SELECT tx_id, order_line_id, order_id, order_time, tx_line_id, tx_time, status,
+       CASE status WHEN 'matched' THEN 'tx ' || tx_id || ' reconciled'
+                   WHEN 'missing_transaction' THEN 'tx ' || tx_id || ' has no transaction'
+                   ELSE 'tx ' || tx_id || ' has no order' END AS message
+FROM r
+"""
+
+RECONCILE_SUMMARY_BY_HOUR_SQL = f"""{_BOTH}, {_RECONCILE_CTE}
+SELECT date_trunc('hour', CASE WHEN status = 'missing_order' THEN tx_time ELSE order_time END) AS hour,
+       status, CASE WHEN status = 'missing_transaction' THEN NULL ELSE channel END AS channel, count(*) AS rows
+FROM r GROUP BY ALL
+"""
+
+PAIR_ORDERS_TRANSACTIONS_SQL = f"""{_BOTH},
+u AS (
+  SELECT tx_id, event_time AS t, 0 AS side, line_id AS seq FROM orders WHERE tx_id IS NOT NULL
+  UNION ALL
+  SELECT tx_id, event_time, 1, line_id FROM transactions
+),
+n AS (
+  SELECT *, lag(side) OVER w AS p_side, lag(t) OVER w AS p_t, lag(seq) OVER w AS p_seq,
+         lead(side) OVER w AS n_side, lead(t) OVER w AS n_t
+  FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY t, side, seq)
+),
+f AS (
+  SELECT *, coalesce(p_side <> side AND t - p_t <= INTERVAL 180 SECOND, false) AS pp,
+            coalesce(n_side <> side AND n_t - t <= INTERVAL 180 SECOND, false) AS pn
+  FROM n
+)
+SELECT tx_id,
+  CASE WHEN side = 0 THEN seq WHEN pp THEN p_seq END AS order_line_id,
+  CASE WHEN side = 0 THEN t WHEN pp THEN p_t END AS order_time,
+  CASE WHEN side = 1 THEN seq WHEN pp THEN p_seq END AS tx_line_id,
+  CASE WHEN side = 1 THEN t WHEN pp THEN p_t END AS tx_time,
+  CASE WHEN pp THEN 'matched' WHEN side = 0 THEN 'missing_transaction' ELSE 'missing_order' END AS status
+FROM f WHERE pp OR NOT pn
+"""
+
+DUPLICATE_TRANSACTIONS_SQL = f"""
+WITH {inputs.TRANSACTIONS_CTE}
+SELECT tx_id, count(*) AS records, count(DISTINCT event_time) AS distinct_times,
+       min(event_time) AS first_time, max(event_time) AS last_time,
+       list_sort(coalesce(list(DISTINCT channel) FILTER (WHERE channel IS NOT NULL), []::VARCHAR[])) AS channels
+FROM transactions GROUP BY tx_id HAVING count(*) >= 2
+"""
+
+ORDER_STATUS_TABLE_SQL = f"""
+WITH {inputs.ORDERS_CTE},
+k AS (SELECT *, lower(event_type) AS kind FROM orders WHERE lower(event_type) IN ('create', 'pay'))
+SELECT order_id,
+       CASE WHEN min(event_time) FILTER (WHERE kind = 'pay') IS NOT NULL THEN 'paid' ELSE 'created' END AS status,
+       min(event_time) FILTER (WHERE kind = 'create') AS created_at,
+       min(event_time) FILTER (WHERE kind = 'pay') AS paid_at,
+       arg_min(tx_id, (event_time, line_id)) FILTER (WHERE kind = 'pay') AS tx_id,
+       count(DISTINCT line_id) AS lines
+FROM k GROUP BY order_id
+"""

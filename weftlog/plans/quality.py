@@ -75,3 +75,38 @@ def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("deliveries").cast("bigint").alias("deliveries"),
         "distinct_ids",
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+VALIDATION_REPORT_SQL = f"""
+WITH {inputs.SETTLEMENTS_CHECKED_CTE}, {inputs.STATS_CHECKED_CTE},
+{inputs.ORDERS_CHECKED_CTE}, {inputs.TRANSACTIONS_CHECKED_CTE},
+lines AS (
+  SELECT DISTINCT ON (log_id) 'match_logs' AS source, CAST(received_at AS DATE) AS day, status AS outcome
+  FROM settle_checked
+  UNION ALL
+  SELECT DISTINCT ON (stat_id) 'player_stats', CAST(received_at AS DATE),
+         CASE WHEN len(fields) = 9 AND fields[9] <> '' THEN 'valid' ELSE 'invalid' END
+  FROM stats_checked
+  UNION ALL
+  SELECT DISTINCT ON (line_id) 'order_lines', CAST(received_at AS DATE), CASE WHEN ok THEN 'valid' ELSE 'invalid' END
+  FROM orders_checked
+  UNION ALL
+  SELECT DISTINCT ON (line_id) 'tx_lines', CAST(received_at AS DATE), CASE WHEN ok THEN 'valid' ELSE 'invalid' END
+  FROM tx_checked
+)
+SELECT source, day, outcome, count(*) AS lines FROM lines GROUP BY ALL
+"""
+
+DEDUPE_LOG_LINES_SQL = """
+WITH rows AS (
+  SELECT 'player_stats' AS source, value, stat_id AS id, received_at FROM player_stats
+  UNION ALL SELECT 'order_lines', value, line_id, received_at FROM order_lines
+  UNION ALL SELECT 'tx_lines', value, line_id, received_at FROM tx_lines
+)
+SELECT source, value, arg_min(id, (received_at, id)) AS first_id,
+       timezone('UTC', min(received_at)) AS first_received,
+       count(*) AS deliveries, count(DISTINCT id) AS distinct_ids
+FROM rows GROUP BY source, value
+"""

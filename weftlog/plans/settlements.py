@@ -225,3 +225,104 @@ def upsert_settlement_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge(merge(rows), merge, version=1, batch_id="all")
     return table.read().select(*key, "log_id", "received_at", "settle_time", "fields")
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+NORMALIZE_ENVELOPES_SQL = f"""
+WITH {inputs.SETTLEMENTS_CHECKED_CTE}
+SELECT log_id, received_at, fields FROM settle_checked
+WHERE has_body AND strpos(header, 'worldid=') > 0
+"""
+
+QUARANTINE_SETTLEMENTS_SQL = f"""
+WITH {inputs.SETTLEMENTS_CHECKED_CTE}
+SELECT DISTINCT ON (log_id) log_id, received_at, status, value FROM settle_checked
+"""
+
+TYPED_SETTLEMENTS_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}
+SELECT log_id, received_at, world_id, player_key, settle_time, fields FROM settlements
+"""
+
+SETTLEMENT_ETL_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}
+SELECT log_id, settle_time, array_to_string(fields, '|') AS line FROM settlements
+"""
+
+EVENT_TIME_WINDOWS_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}
+SELECT log_id, settle_time, date_trunc('day', settle_time) AS window_start,
+       date_trunc('day', settle_time) + INTERVAL 1 DAY AS window_end
+FROM settlements
+"""
+
+SETTLEMENT_FIELD_PROFILE_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE},
+cells AS (
+  SELECT CAST(c.i - 1 AS INTEGER) AS position, c.v AS value
+  FROM (SELECT unnest(list_transform(fields, lambda x, i: {{'i': i, 'v': x}})) AS c FROM settlements)
+)
+SELECT position, count(*) AS records,
+       count(*) FILTER (WHERE value = '') AS empty,
+       count(*) FILTER (WHERE regexp_full_match(value, '-?[0-9]+')) AS integer,
+       count(*) FILTER (WHERE regexp_full_match(value, '-?[0-9]+\\.[0-9]+')) AS decimal,
+       CAST(max(length(value)) AS INTEGER) AS max_length,
+       count(DISTINCT value) AS distinct
+FROM cells GROUP BY position
+"""
+
+TOP_PLAYERS_BY_DAY_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE},
+counts AS (
+  SELECT CAST(settle_time AS DATE) AS day, player_key, count(*) AS settlements
+  FROM settlements GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY settlements DESC, player_key) AS INTEGER) AS rank,
+         settlements / sum(settlements) OVER (PARTITION BY day) AS share
+  FROM counts
+)
+SELECT day, rank, player_key, settlements, share FROM ranked WHERE rank <= 10
+"""
+
+LATE_SETTLEMENTS_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE},
+marked AS (
+  SELECT log_id, settle_time, received_at,
+         max(settle_time) OVER (ORDER BY received_at, log_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MILLISECOND AS watermark
+  FROM settlements
+)
+SELECT * FROM marked WHERE date_trunc('day', settle_time) + INTERVAL 1 DAY <= watermark
+"""
+
+DEDUPE_SETTLEMENT_LINES_SQL = """
+SELECT arg_min(log_id, (received_at, log_id)) AS log_id,
+       timezone('UTC', min(received_at)) AS received_at, value
+FROM match_logs GROUP BY value
+"""
+
+UPSERT_SETTLEMENT_TABLE_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}
+SELECT DISTINCT ON (world_id, fields[3], player_key)
+       world_id, fields[3] AS room_id, player_key, log_id, received_at, settle_time, fields
+FROM settlements ORDER BY world_id, fields[3], player_key, received_at DESC, log_id DESC
+"""
+
+PARSE_HEADERS_SQL = """
+WITH h AS (
+  SELECT DISTINCT ON (log_id) log_id,
+         list_transform(list_filter(string_split(split_part(value, '|', 1), '&'), lambda p: p <> ''),
+                        lambda p: {'k': split_part(p, '=', 1),
+                                   'v': CASE WHEN strpos(p, '=') > 0 THEN p[strpos(p, '=') + 1:] ELSE '' END}) AS e
+  FROM match_logs
+),
+d AS (
+  SELECT log_id, list_filter(e, lambda x, i: NOT list_contains(list_transform(e[i + 1:], lambda y: y.k), x.k)) AS e
+  FROM h
+)
+SELECT log_id, map_from_entries(list_transform(e, lambda x: (x.k, x.v))) AS header,
+       list_extract(list_filter(e, lambda x: x.k = '__addcol1__worldid'), 1).v AS world_id
+FROM d
+"""

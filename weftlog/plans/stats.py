@@ -51,3 +51,24 @@ def copy_lines(
     return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+PARSE_STATS_SQL = f"""
+WITH {inputs.STATS_CTE}
+SELECT stat_id, received_at, ingest_time, player_key, fields FROM stats
+"""
+
+DROP_MARKED_STATS_SQL = """
+SELECT stat_id, timezone('UTC', received_at) AS received_at, value FROM player_stats
+WHERE split_part(value, '|', 1) <> 'null'
+"""
+
+STAMP_INGEST_TIME_SQL = """
+SELECT stat_id, date_trunc('second', timezone('UTC', received_at)) AS ingest_time,
+       value || '|' || strftime(date_trunc('second', timezone('UTC', received_at)), '%Y-%m-%d %H:%M:%S') AS line
+FROM player_stats
+"""
+
+COPY_LINES_SQL = "SELECT value AS line FROM player_stats"
