@@ -158,6 +158,21 @@ def window_cogroup(
     )
 
 
+def with_halo_views(rows: DataFrame, time_us: str, width: int, reach: int) -> DataFrame:
+    """Place each row in its time bucket ``_v`` (``_own`` true) and, as a halo copy
+    (``_own`` false), in the neighbouring bucket when it lies within ``reach``
+    microseconds of the shared edge.  ``width`` must be at least ``reach``."""
+    b = F.floor(F.col(time_us) / F.lit(width))
+    offset = F.col(time_us) - b * F.lit(width)
+    views = F.array(
+        F.struct(b.alias("v"), F.lit(True).alias("own")),
+        F.when(offset <= F.lit(reach), F.struct((b - 1).alias("v"), F.lit(False).alias("own"))),
+        F.when(F.lit(width) - offset <= F.lit(reach), F.struct((b + 1).alias("v"), F.lit(False).alias("own"))),
+    )
+    spread = rows.withColumn("_view", F.explode(F.filter(views, lambda x: x.isNotNull())))
+    return spread.select("*", F.col("_view.v").alias("_v"), F.col("_view.own").alias("_own")).drop("_view")
+
+
 def pair_adjacent(
     left: DataFrame,
     right: DataFrame,
@@ -212,15 +227,7 @@ def pair_adjacent(
     )
     rows = lt.unionByName(rt)
 
-    b = F.floor(F.col("_t") / F.lit(width))
-    offset = F.col("_t") - b * F.lit(width)
-    views = F.array(
-        F.struct(b.alias("v"), F.lit(True).alias("own")),
-        F.when(offset <= F.lit(to), F.struct((b - 1).alias("v"), F.lit(False).alias("own"))),
-        F.when(F.lit(width) - offset <= F.lit(to), F.struct((b + 1).alias("v"), F.lit(False).alias("own"))),
-    )
-    spread = rows.withColumn("_view", F.explode(F.filter(views, lambda x: x.isNotNull())))
-    spread = spread.select("*", F.col("_view.v").alias("_v"), F.col("_view.own").alias("_own")).drop("_view")
+    spread = with_halo_views(rows, "_t", width, to)
 
     w = Window.partitionBy("_k", "_v").orderBy("_t", "_side", "_seq")
     neighbour = F.struct("_t", "_side", "_l", "_r")
