@@ -269,3 +269,9 @@ SELECT order_id,
        count(DISTINCT line_id) AS lines
 FROM k GROUP BY order_id
 """
+
+ORDER_COUNTS_BY_HOUR_SQL = f"""
+WITH {inputs.ORDERS_CTE}
+SELECT date_trunc('hour', event_time) AS hour, lower(event_type) AS event_type, count(*) AS records
+FROM orders WHERE lower(event_type) IN ('create', 'pay') GROUP BY ALL
+"""

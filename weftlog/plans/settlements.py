@@ -326,3 +326,12 @@ SELECT log_id, map_from_entries(list_transform(e, lambda x: (x.k, x.v))) AS head
        list_extract(list_filter(e, lambda x: x.k = '__addcol1__worldid'), 1).v AS world_id
 FROM d
 """
+
+TABLE_APPEND_STREAM_SQL = "SELECT value FROM match_logs"
+
+SETTLEMENTS_PER_WORLD_DAY_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}
+SELECT world_id, date_trunc('day', settle_time) AS window_start, count(*) AS settlements,
+       count(DISTINCT player_key) AS players
+FROM settlements GROUP BY ALL
+"""
