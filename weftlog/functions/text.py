@@ -16,6 +16,10 @@ _CONTROL_RUN_AT_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _quoted(sep: str) -> str:
+    """``sep`` as a regular expression that JVM ``String.split`` takes its fast,
+    non-regex path for: a single character, backslash-escaped when special."""
+    if len(sep) == 1:
+        return "\\" + sep if sep in ".$|()[{^?*+\\" else sep
     return r"\Q" + sep + r"\E"
 
 
@@ -32,6 +36,37 @@ def split_fields(col: Column | str, sep: str) -> Column:
     )
 
 
+def without_trailing(col: Column | str, sep: str) -> Column:
+    """The text with every separator run at its very end removed."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, f"(?:{_quoted(sep)})+\\z", "")
+
+
+def field_count(col: Column | str, sep: str) -> Column:
+    """Number of fields ``split_fields`` would give."""
+    t = without_trailing(col, sep)
+    return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, _quoted(sep), -1)))
+
+
+def nth_field(col: Column | str, sep: str, i: int) -> Column:
+    """Raw field ``i`` (0-based) of a delimited text, without splitting it into an
+    array.  Only meaningful when the text has more than ``i`` fields."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.substring_index(F.substring_index(c, sep, i + 1), sep, -1)
+
+
+def split_stripped(col: Column | str, sep: str) -> Column:
+    """``split_fields`` followed by ``strip_controls`` of every field, in one pass: the
+    text's ends are stripped and the split pattern absorbs U+0000..U+0020 around each
+    separator (no per-element lambda, so it compiles into whole-stage code).  ``sep``
+    must not itself be a character U+0000..U+0020."""
+    t = without_trailing(col, sep)
+    pattern = f"[\\x00-\\x20]*{_quoted(sep)}[\\x00-\\x20]*"
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(t, _CONTROL_RUN_AT_ENDS, ""), pattern, -1)
+    )
+
+
 def strip_controls(col: Column | str) -> Column:
     """Remove characters U+0000..U+0020 from both ends of a string."""
     c = F.col(col) if isinstance(col, str) else col

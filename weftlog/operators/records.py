@@ -15,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftlog.functions.text import join_fields, split_fields, strip_fields
+from weftlog.functions.text import (
+    field_count,
+    join_fields,
+    nth_field,
+    split_fields,
+    split_stripped,
+    strip_controls,
+)
 from weftlog.functions.time import floor_time, format_utc, parse_utc
 
 # Settlement envelope layout: world id, then the 56 body fields (0-based positions).
@@ -59,10 +66,14 @@ def envelope_body(value: Column | str) -> Column:
 def envelope_fields(value: Column | str) -> Column:
     """World id from the header, then the body fields split at ``,`` (trailing empties
     dropped) and stripped of U+0000..U+0020 at both ends.  The trailer is ignored."""
-    header = envelope_header(value)
-    world_id = F.regexp_extract(header, "worldid=([^&]*)", 1)
-    body = strip_fields(split_fields(envelope_body(value), ","))
-    return F.concat(F.array(world_id), body)
+    world_id = F.regexp_extract(envelope_header(value), "worldid=([^&]*)", 1)
+    return F.concat(F.array(world_id), split_stripped(envelope_body(value), ","))
+
+
+def well_formed_envelope(value: Column | str) -> Column:
+    """The line has a ``|`` and its header contains ``worldid=``."""
+    v = _c(value)
+    return (F.instr(v, "|") > 0) & envelope_header(v).contains(WORLD_ID_MARK)
 
 
 def normalize_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
@@ -71,36 +82,47 @@ def normalize_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     Keeps every input row (repeats included) except malformed ones: a line with no
     ``|`` or whose header lacks ``worldid=``.  Field count is not checked here.
     """
-    v = F.col(value)
-    ok = (F.instr(v, "|") > 0) & envelope_header(v).contains(WORLD_ID_MARK)
-    return df.where(ok).withColumn("fields", envelope_fields(v)).drop(value)
+    return df.where(well_formed_envelope(value)).withColumn("fields", envelope_fields(F.col(value))).drop(value)
 
 
-def settlement_status(value: Column | str, fields: Column) -> Column:
-    """First failing check of a settlement line, or ``valid``."""
+def _body_field(value: Column, position: int) -> Column:
+    """Normalised settlement field ``position`` (>= 1) read straight from the body."""
+    return strip_controls(nth_field(envelope_body(value), ",", position - 1))
+
+
+def settlement_status(value: Column | str) -> Column:
+    """First failing check of a settlement line, or ``valid``.
+
+    Computed with substring operations only, so validating a line never builds its
+    field array; the array is built once, after filtering, for valid lines.
+    """
     v = _c(value)
     return (
         F.when(F.instr(v, "|") == 0, "no_body")
         .when(~envelope_header(v).contains(WORLD_ID_MARK), "no_world_id")
-        .when(F.size(fields) != SETTLEMENT_WIDTH, "field_count")
-        .when(F.get(fields, SETTLEMENT_KEY) == "", "empty_key")
-        .when(parse_utc(F.get(fields, SETTLEMENT_TIME)).isNull(), "bad_time")
+        .when(field_count(envelope_body(v), ",") != SETTLEMENT_BODY_WIDTH, "field_count")
+        .when(_body_field(v, SETTLEMENT_KEY) == "", "empty_key")
+        .when(parse_utc(_body_field(v, SETTLEMENT_TIME)).isNull(), "bad_time")
         .otherwise("valid")
     )
 
 
 def check_settlements(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Every raw row with ``status`` and its normalised ``fields`` (no dedupe)."""
-    fields = envelope_fields(F.col(value))
-    return raw.withColumn("fields", fields).withColumn(
-        "status", settlement_status(F.col(value), F.col("fields"))
-    )
+    """Every raw row with its ``status`` (no dedupe)."""
+    return raw.withColumn("status", settlement_status(F.col(value)))
+
+
+def distinct_deliveries(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per delivery id.  Rows repeating a delivery id are exact copies, so a
+    hash ``distinct`` over the raw columns is the dedupe (partial aggregation merges
+    copies before the shuffle)."""
+    return raw.select(*columns).distinct()
 
 
 def quarantine_settlements(raw: DataFrame) -> DataFrame:
     """One row per distinct ``log_id``: ``log_id, received_at, status, value``."""
-    checked = check_settlements(raw).select("log_id", "received_at", "status", "value")
-    return checked.dropDuplicates(["log_id"])
+    lines = distinct_deliveries(raw, ["log_id", "received_at", "value"])
+    return check_settlements(lines).select("log_id", "received_at", "status", "value")
 
 
 def settlement_columns(fields: Column) -> list[Column]:
@@ -112,14 +134,21 @@ def settlement_columns(fields: Column) -> list[Column]:
     ]
 
 
+def typed_from_valid(valid: DataFrame, value: str = "value") -> DataFrame:
+    """Typed settlement columns of rows already known to be valid (keeps the others)."""
+    keep = [c for c in valid.columns if c != value]
+    with_fields = valid.select(*keep, envelope_fields(F.col(value)).alias("fields"))
+    return with_fields.select(*keep, *settlement_columns(F.col("fields")), "fields")
+
+
 def typed_settlements(raw: DataFrame) -> DataFrame:
     """Valid settlement records, one per distinct ``log_id``:
     ``log_id, received_at, world_id, player_key, settle_time, fields``."""
-    checked = check_settlements(raw).where(F.col("status") == "valid")
-    typed = checked.select(
-        "log_id", "received_at", *settlement_columns(F.col("fields")), "fields"
+    lines = distinct_deliveries(raw, ["log_id", "received_at", "value"])
+    valid = lines.where(settlement_status(F.col("value")) == "valid")
+    return typed_from_valid(valid).select(
+        "log_id", "received_at", "world_id", "player_key", "settle_time", "fields"
     )
-    return typed.dropDuplicates(["log_id"])
 
 
 def settlement_lines(typed: DataFrame) -> DataFrame:
@@ -154,9 +183,9 @@ def header_map(value: Column | str) -> Column:
 
 def parse_headers(raw: DataFrame) -> DataFrame:
     """``log_id, header: map<string,string>, world_id`` per distinct ``log_id``."""
-    out = raw.select("log_id", header_map(F.col("value")).alias("header"))
-    out = out.withColumn("world_id", F.try_element_at("header", F.lit(WORLD_ID_HEADER_KEY)))
-    return out.dropDuplicates(["log_id"])
+    lines = distinct_deliveries(raw, ["log_id", "value"])
+    out = lines.select("log_id", header_map(F.col("value")).alias("header"))
+    return out.withColumn("world_id", F.try_element_at("header", F.lit(WORLD_ID_HEADER_KEY)))
 
 
 # --------------------------------------------------------------------------- statistics
@@ -185,33 +214,40 @@ def stamp_ingest_time(df: DataFrame, value: str = "value", clock: str = "receive
     )
 
 
-def stats_status(fields: Column) -> Column:
+def stats_status(value: Column | str) -> Column:
+    v = _c(value)
     return (
-        F.when(F.size(fields) != STATS_WIDTH, "field_count")
-        .when(F.get(fields, STATS_KEY) == "", "empty_key")
+        F.when(field_count(v, "|") != STATS_WIDTH, "field_count")
+        .when(nth_field(v, "|", STATS_KEY) == "", "empty_key")
         .otherwise("valid")
     )
 
 
 def check_stats(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Every raw statistics row with ``status`` and its ``fields`` (no dedupe)."""
-    return raw.withColumn("fields", split_fields(F.col(value), "|")).withColumn(
-        "status", stats_status(F.col("fields"))
-    )
+    """Every raw statistics row with its ``status`` (no dedupe)."""
+    return raw.withColumn("status", stats_status(F.col(value)))
 
 
-def parse_stats(raw: DataFrame) -> DataFrame:
-    """Valid statistics records, one per distinct ``stat_id``:
-    ``stat_id, received_at, ingest_time, player_key, fields``."""
-    checked = check_stats(raw).where(F.col("status") == "valid")
-    out = checked.select(
+def stats_from_valid(valid: DataFrame, value: str = "value") -> DataFrame:
+    """Typed statistics columns of rows already known to be valid; columns other than
+    the id, clock, value and status are carried along."""
+    extra = [c for c in valid.columns if c not in ("stat_id", "received_at", value, "status")]
+    out = valid.select("stat_id", "received_at", split_fields(F.col(value), "|").alias("fields"), *extra)
+    return out.select(
         "stat_id",
         "received_at",
         ingest_second(F.col("received_at")).alias("ingest_time"),
         F.get(F.col("fields"), STATS_KEY).alias("player_key"),
         "fields",
+        *extra,
     )
-    return out.dropDuplicates(["stat_id"])
+
+
+def parse_stats(raw: DataFrame) -> DataFrame:
+    """Valid statistics records, one per distinct ``stat_id``:
+    ``stat_id, received_at, ingest_time, player_key, fields``."""
+    lines = distinct_deliveries(raw, ["stat_id", "received_at", "value"])
+    return stats_from_valid(lines.where(stats_status(F.col("value")) == "valid"))
 
 
 def stats_with_time(stats: DataFrame) -> Column:
@@ -231,30 +267,34 @@ def _epoch_seconds(text: Column) -> Column:
     return F.when((n >= 0) & (n <= MAX_EPOCH_SECONDS), n)
 
 
+def comma_field(value: Column, i: int) -> Column:
+    """Comma field ``i`` (0-based) stripped of U+0000..U+0020 at both ends."""
+    return strip_controls(nth_field(value, ",", i))
+
+
 def comma_fields(value: Column | str) -> Column:
     """Split at ``,`` (trailing empties dropped), then strip both ends of each field."""
-    return strip_fields(split_fields(_c(value), ","))
+    return split_stripped(_c(value), ",")
 
 
 def check_orders(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Every raw order row with ``status`` and typed columns (no dedupe)."""
-    f = comma_fields(F.col(value))
-    out = raw.withColumn("_f", f)
-    fld = F.col("_f")
-    order_id = _int64(F.get(fld, 0))
-    secs = _epoch_seconds(F.get(fld, 3))
+    """Every raw order row with ``status`` and typed columns (no dedupe); the typed
+    columns are meaningful for valid rows only."""
+    v = F.col(value)
+    order_id = _int64(comma_field(v, 0))
+    secs = _epoch_seconds(comma_field(v, 3))
     status = (
-        F.when(F.size(fld) != 4, "field_count")
+        F.when(field_count(v, ",") != 4, "field_count")
         .when(order_id.isNull(), "bad_order_id")
         .when(secs.isNull(), "bad_time")
         .otherwise("valid")
     )
-    tx = F.get(fld, 2)
-    return out.select(
+    tx = comma_field(v, 2)
+    return raw.select(
         *raw.columns,
         status.alias("status"),
         order_id.alias("order_id"),
-        F.get(fld, 1).alias("event_type"),
+        comma_field(v, 1).alias("event_type"),
         F.when(tx != "", tx).alias("tx_id"),
         F.timestamp_seconds(secs).alias("event_time"),
     )
@@ -263,27 +303,27 @@ def check_orders(raw: DataFrame, value: str = "value") -> DataFrame:
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Valid order records, one per distinct ``line_id``:
     ``line_id, received_at, order_id, event_type, tx_id, event_time``."""
-    checked = check_orders(raw).where(F.col("status") == "valid")
-    out = checked.select("line_id", "received_at", "order_id", "event_type", "tx_id", "event_time")
-    return out.dropDuplicates(["line_id"])
+    lines = distinct_deliveries(raw, ["line_id", "received_at", "value"])
+    checked = check_orders(lines).where(F.col("status") == "valid")
+    return checked.select("line_id", "received_at", "order_id", "event_type", "tx_id", "event_time")
 
 
 def check_transactions(raw: DataFrame, value: str = "value") -> DataFrame:
     """Every raw transaction row with ``status`` and typed columns (no dedupe)."""
-    out = raw.withColumn("_f", comma_fields(F.col(value)))
-    fld = F.col("_f")
-    secs = _epoch_seconds(F.get(fld, 2))
+    v = F.col(value)
+    secs = _epoch_seconds(comma_field(v, 2))
+    tx = comma_field(v, 0)
     status = (
-        F.when(F.size(fld) != 3, "field_count")
-        .when(F.get(fld, 0) == "", "empty_tx_id")
+        F.when(field_count(v, ",") != 3, "field_count")
+        .when(tx == "", "empty_tx_id")
         .when(secs.isNull(), "bad_time")
         .otherwise("valid")
     )
-    channel = F.get(fld, 1)
-    return out.select(
+    channel = comma_field(v, 1)
+    return raw.select(
         *raw.columns,
         status.alias("status"),
-        F.get(fld, 0).alias("tx_id"),
+        tx.alias("tx_id"),
         F.when(channel != "", channel).alias("channel"),
         F.timestamp_seconds(secs).alias("event_time"),
     )
@@ -292,9 +332,9 @@ def check_transactions(raw: DataFrame, value: str = "value") -> DataFrame:
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Valid transaction records, one per distinct ``line_id``:
     ``line_id, received_at, tx_id, channel, event_time``."""
-    checked = check_transactions(raw).where(F.col("status") == "valid")
-    out = checked.select("line_id", "received_at", "tx_id", "channel", "event_time")
-    return out.dropDuplicates(["line_id"])
+    lines = distinct_deliveries(raw, ["line_id", "received_at", "value"])
+    checked = check_transactions(lines).where(F.col("status") == "valid")
+    return checked.select("line_id", "received_at", "tx_id", "channel", "event_time")
 
 
 # --------------------------------------------------------------------------- generic rows

@@ -72,16 +72,13 @@ def settlement_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid settlements as normalised pipe-delimited lines, written to a text folder by
     settlement day; failing lines are written to a quarantine folder with their reason."""
     out_dir = work_dir(spark, "settlement_etl")
-    checked = records.check_settlements(_raw(spark, data_dir))
-    bad = checked.where(F.col("status") != "valid").select(
+    lines = records.distinct_deliveries(_raw(spark, data_dir), ["log_id", "received_at", "value"])
+    checked = records.check_settlements(lines)
+    checked.where(F.col("status") != "valid").select(
         "log_id", "received_at", F.col("status").alias("reason"), "value"
-    )
-    bad.dropDuplicates(["log_id"]).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good = checked.where(F.col("status") == "valid").select(
-        "log_id",
-        records.settlement_columns(F.col("fields"))[2],
-        join_fields(F.col("fields")).alias("line"),
-    ).dropDuplicates(["log_id"])
+    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    typed = records.typed_from_valid(checked.where(F.col("status") == "valid").drop("status"))
+    good = typed.select("log_id", "settle_time", join_fields(F.col("fields")).alias("line"))
     good.write.mode("overwrite").parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")
     write_lines(rows.withColumn("settle_day", utc_date("settle_time")), f"{out_dir}/lines",

@@ -29,8 +29,9 @@ def watermarked(df: DataFrame, event_time: str, lateness: str) -> DataFrame:
 def settlement_stream(raw: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Valid settlements, event time ``settle_time``, one row per ``log_id``."""
     checked = records.check_settlements(raw)
-    typed = checked.where((F.col("status") == "valid") | _marked(checked)).select(
-        "log_id", "received_at", *records.settlement_columns(F.col("fields")), "fields", END_OF_INPUT
+    kept = checked.where((F.col("status") == "valid") | _marked(checked)).drop("status")
+    typed = records.typed_from_valid(kept).select(
+        "log_id", "received_at", "world_id", "player_key", "settle_time", "fields", END_OF_INPUT
     )
     typed = typed.withColumn(
         "settle_time", F.when(F.col(END_OF_INPUT), end_time()).otherwise(F.col("settle_time"))
@@ -41,14 +42,8 @@ def settlement_stream(raw: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def stats_stream(raw: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Valid statistics records, event time ``received_at``, one row per ``stat_id``."""
     checked = records.check_stats(raw)
-    typed = checked.where((F.col("status") == "valid") | _marked(checked)).select(
-        "stat_id",
-        "received_at",
-        records.ingest_second(F.col("received_at")).alias("ingest_time"),
-        F.get(F.col("fields"), records.STATS_KEY).alias("player_key"),
-        "fields",
-        END_OF_INPUT,
-    )
+    kept = checked.where((F.col("status") == "valid") | _marked(checked))
+    typed = records.stats_from_valid(kept)
     return watermarked(typed, "received_at", lateness).dropDuplicatesWithinWatermark(["stat_id"]).drop(END_OF_INPUT)
 
 

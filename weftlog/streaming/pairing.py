@@ -1,8 +1,10 @@
 """Timeout pairing on streams: per-key state with event-time timeouts.
 
 The stream form of :func:`weftlog.operators.joins.pair_adjacent`.  Rows are grouped by
-``(key, time bucket)`` with the same halo copies as the batch form, so a group holds a
-bounded slice of one key's rows.  A group buffers its rows in state and sets an
+``(hash bucket of the key, time bucket)`` with the same halo copies as the batch form,
+so a group holds a bounded slice of the rows of a few keys, however hot one key is; the
+number of key buckets follows ``spark.sql.shuffle.partitions``, so groups stay few on
+small inputs and small on large ones.  A group buffers its rows in state and sets an
 event-time timeout at the end of its bucket plus the pairing timeout; once the
 watermark passes that point no row that could change a decision can still arrive, and
 the group sorts its rows by (time, left before right, seq), emits the decision of each
@@ -23,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from weftlog.functions.time import duration_micros
 from weftlog.operators.joins import with_halo_views
 
-ROW_COLUMNS = ["_t", "_side", "_seq", "_payload", "_own"]
+ROW_COLUMNS = ["_k", "_t", "_side", "_seq", "_payload", "_own"]
 
 OUTPUT_SCHEMA = (
     "key string, left_seq long, left_time_us long, left_payload string, "
@@ -39,43 +41,42 @@ def pair_groups(width_us: int, timeout_us: int, labels: tuple[str, str, str]):
     """
 
     def decide(rows: list[list], timeout_us: int, labels: tuple[str, str, str]) -> list[tuple]:
-        """Decisions for the own rows of one sorted group view."""
+        """Decisions for the own rows of one group view, key by key."""
         matched, left_alone, right_alone = labels
-        rows.sort(key=lambda r: (r[0], r[1], r[2]))
+        rows.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
         out = []
-        for i, (t, side, seq, payload, own) in enumerate(rows):
+        for i, (k, t, side, seq, payload, own) in enumerate(rows):
             if not own:
                 continue
-            prev = rows[i - 1] if i > 0 else None
-            nxt = rows[i + 1] if i + 1 < len(rows) else None
-            pp = prev is not None and prev[1] != side and t - prev[0] <= timeout_us
-            pn = nxt is not None and nxt[1] != side and nxt[0] - t <= timeout_us
+            prev = rows[i - 1] if i > 0 and rows[i - 1][0] == k else None
+            nxt = rows[i + 1] if i + 1 < len(rows) and rows[i + 1][0] == k else None
+            pp = prev is not None and prev[2] != side and t - prev[1] <= timeout_us
+            pn = nxt is not None and nxt[2] != side and nxt[1] - t <= timeout_us
+            me = (k, t, side, seq, payload)
             if pp:
-                left, right = (prev, (t, side, seq, payload)) if side == 1 else ((t, side, seq, payload), prev)
-                out.append((left[2], left[0], left[3], right[2], right[0], right[3], matched))
+                left, right = (prev, me) if side == 1 else (me, prev)
+                out.append((k, left[3], left[1], left[4], right[3], right[1], right[4], matched))
             elif not pn:
                 if side == 0:
-                    out.append((seq, t, payload, None, None, None, left_alone))
+                    out.append((k, seq, t, payload, None, None, None, left_alone))
                 else:
-                    out.append((None, None, None, seq, t, payload, right_alone))
+                    out.append((k, None, None, None, seq, t, payload, right_alone))
         return out
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k, bucket = key
+        _, bucket = key
         rows = json.loads(state.get[0]) if state.exists else []
         if state.hasTimedOut:
             decided = decide(rows, timeout_us, labels)
             state.remove()
             if decided:
-                df = pd.DataFrame(decided, columns=[
-                    "left_seq", "left_time_us", "left_payload",
+                yield pd.DataFrame(decided, columns=[
+                    "key", "left_seq", "left_time_us", "left_payload",
                     "right_seq", "right_time_us", "right_payload", "status"], dtype=object)
-                df.insert(0, "key", k)
-                yield df
             return
         for pdf in batches:
             rows.extend(pdf[ROW_COLUMNS].astype(object).values.tolist())
-        state.update((json.dumps([[int(r[0]), int(r[1]), int(r[2]), r[3], bool(r[4])] for r in rows]),))
+        state.update((json.dumps([[r[0], int(r[1]), int(r[2]), int(r[3]), r[4], bool(r[5])] for r in rows]),))
         deadline_ms = ((int(bucket) + 1) * width_us + timeout_us) // 1000 + 1
         state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
         return
@@ -95,8 +96,9 @@ def pair_stream(
     left_payload: str,
     right_payload: str,
     timeout: str = "3 seconds",
-    bucket: str = "1 minute",
+    bucket: str = "6 hours",
     labels: tuple[str, str, str] = ("matched", "left_only", "right_only"),
+    key_buckets: int | None = None,
 ) -> DataFrame:
     """Streaming adjacent-pair join; both inputs are streams of distinct records whose
     time columns carry a watermark (set at the source, before any dedupe).
@@ -122,7 +124,9 @@ def pair_stream(
         side(right, right_time, 1, right_seq, right_payload)
     )
     spread = with_halo_views(rows.where(F.col("_k").isNotNull()), "_t", width, to)
-    return spread.groupBy("_k", "_v").applyInPandasWithState(
+    n = key_buckets or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = spread.withColumn("_h", F.pmod(F.xxhash64("_k"), F.lit(n)))
+    return spread.groupBy("_h", "_v").applyInPandasWithState(
         pair_groups(width, to, labels),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
