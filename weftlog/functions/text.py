@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020: what a JVM String.trim removes (Spark's trim keeps tabs).
-_CONTROL_RUN_AT_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+CONTROL_CHARACTERS = "".join(chr(i) for i in range(0x21))
 
 
 def _quoted(sep: str) -> str:
@@ -30,7 +30,7 @@ def split_fields(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     q = _quoted(sep)
-    stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
+    stripped = without_trailing(c, sep)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, q, -1)
     )
@@ -39,6 +39,8 @@ def split_fields(col: Column | str, sep: str) -> Column:
 def without_trailing(col: Column | str, sep: str) -> Column:
     """The text with every separator run at its very end removed."""
     c = F.col(col) if isinstance(col, str) else col
+    if len(sep) == 1:
+        return F.rtrim(c, F.lit(sep))
     return F.regexp_replace(c, f"(?:{_quoted(sep)})+\\z", "")
 
 
@@ -63,14 +65,14 @@ def split_stripped(col: Column | str, sep: str) -> Column:
     t = without_trailing(col, sep)
     pattern = f"[\\x00-\\x20]*{_quoted(sep)}[\\x00-\\x20]*"
     return F.when(t == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(t, _CONTROL_RUN_AT_ENDS, ""), pattern, -1)
+        F.split(strip_controls(t), pattern, -1)
     )
 
 
 def strip_controls(col: Column | str) -> Column:
     """Remove characters U+0000..U+0020 from both ends of a string."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _CONTROL_RUN_AT_ENDS, "")
+    return F.btrim(c, F.lit(CONTROL_CHARACTERS))
 
 
 def strip_fields(arr: Column) -> Column:

@@ -60,7 +60,7 @@ def envelope_header(value: Column | str) -> Column:
 def envelope_body(value: Column | str) -> Column:
     """Text between the first and the second ``|`` (or the end); NULL without a ``|``."""
     v = _c(value)
-    return F.when(F.instr(v, "|") > 0, F.regexp_extract(v, r"(?s)^[^|]*\|([^|]*)", 1))
+    return F.when(F.instr(v, "|") > 0, F.substring_index(F.substring_index(v, "|", 2), "|", -1))
 
 
 def envelope_fields(value: Column | str) -> Column:
