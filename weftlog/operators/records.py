@@ -151,6 +151,25 @@ def typed_settlements(raw: DataFrame) -> DataFrame:
     )
 
 
+def settlement_keys(raw: DataFrame) -> DataFrame:
+    """Valid settlements without their field array, one per distinct ``log_id``:
+    ``log_id, received_at, world_id, player_key, settle_time``.
+
+    The typed columns are read straight from the line before the dedupe, so the
+    shuffle carries a few small columns instead of the whole line; equal ids are
+    copies, so deduplicating these columns is the same as deduplicating the lines.
+    """
+    v = F.col("value")
+    valid = raw.where(settlement_status(v) == "valid")
+    return valid.select(
+        "log_id",
+        "received_at",
+        F.regexp_extract(envelope_header(v), "worldid=([^&]*)", 1).alias("world_id"),
+        _body_field(v, SETTLEMENT_KEY).alias("player_key"),
+        parse_utc(_body_field(v, SETTLEMENT_TIME)).alias("settle_time"),
+    ).distinct()
+
+
 def settlement_lines(typed: DataFrame) -> DataFrame:
     """``log_id, settle_time, line``: the 57 normalised fields joined by ``|``."""
     return typed.select("log_id", "settle_time", join_fields(F.col("fields")).alias("line"))

@@ -30,6 +30,10 @@ def _left(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _left_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.settlement_keys(spark, data_dir).select("log_id", KEY, "settle_time", "world_id")
+
+
 def _right(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stats(spark, data_dir).select(
         "stat_id", KEY, "received_at", "ingest_time", "fields"
@@ -62,14 +66,14 @@ def window_left_join(spark: SparkSession, data_dir: str, size: str = DAY) -> Dat
 
     Columns: player_key, window_start, log_id, settle_time, stat_id, right_time, status.
     """
-    return window_left_join_rows(_left(spark, data_dir), _right(spark, data_dir), size)
+    return window_left_join_rows(_left_keys(spark, data_dir), _right(spark, data_dir), size)
 
 
 def window_left_join_first_only(spark: SparkSession, data_dir: str, size: str = DAY) -> DataFrame:
     """The windowed left join where only the earliest settlement of a group that has
     statistics is paired; the group's later settlements give no row."""
     j = joins.window_left_join_first_only(
-        _left(spark, data_dir).select("log_id", KEY, "settle_time"),
+        _left_keys(spark, data_dir).select("log_id", KEY, "settle_time"),
         _right(spark, data_dir).select("stat_id", KEY, F.col("received_at").alias("right_time")),
         key=KEY,
         left_time="settle_time",
@@ -165,7 +169,7 @@ def window_cogroup(spark: SparkSession, data_dir: str, size: str = DAY) -> DataF
     """Per player and UTC day, the settlement ids and the statistics ids of the window,
     each ordered by time then id."""
     g = joins.window_cogroup(
-        _left(spark, data_dir), _right(spark, data_dir), key=KEY,
+        _left_keys(spark, data_dir), _right(spark, data_dir), key=KEY,
         left_time="settle_time", right_time="received_at", left_id="log_id", right_id="stat_id",
         size=size,
     )
@@ -199,13 +203,13 @@ def _partner_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def partner_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many settlements find 0, 1, 2, ... statistics records in their day window."""
-    pc = _partner_counts(_left(spark, data_dir), _right(spark, data_dir))
+    pc = _partner_counts(_left_keys(spark, data_dir), _right(spark, data_dir))
     return pc.groupBy("partners").agg(F.count(F.lit(1)).alias("settlements"))
 
 
 def enrichment_rate_by_world_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of settlements per world and UTC day that found statistics."""
-    pc = _partner_counts(_left(spark, data_dir), _right(spark, data_dir))
+    pc = _partner_counts(_left_keys(spark, data_dir), _right(spark, data_dir))
     agg = pc.groupBy("world_id", "window_start").agg(
         F.count(F.lit(1)).alias("settlements"),
         F.count(F.when(F.col("partners") > 0, 1)).alias("matched"),
@@ -216,7 +220,7 @@ def enrichment_rate_by_world_day(spark: SparkSession, data_dir: str) -> DataFram
 def player_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and UTC day: settlements, statistics, settlements that found
     statistics, and statistics whose first field is the text ``null``."""
-    left = _left(spark, data_dir)
+    left = _left_keys(spark, data_dir)
     right = _right(spark, data_dir)
     ls = left.groupBy(KEY, utc_date("settle_time").alias("day")).agg(F.count(F.lit(1)).alias("settlements"))
     rs = right.groupBy(KEY, utc_date("ingest_time").alias("day")).agg(
@@ -239,7 +243,7 @@ def player_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_without_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics records with no settlement of the same player on the same UTC day."""
-    left_days = _left(spark, data_dir).select(KEY, floor_time("settle_time", DAY).alias("window_start"))
+    left_days = _left_keys(spark, data_dir).select(KEY, floor_time("settle_time", DAY).alias("window_start"))
     right = _right(spark, data_dir).withColumn("window_start", floor_time("received_at", DAY))
     lone = right.join(left_days, [KEY, "window_start"], "left_anti")
     return lone.select("stat_id", KEY, "window_start", "received_at")
@@ -255,7 +259,7 @@ def pair_rows(left: DataFrame, right: DataFrame, right_time: str, timeout: str)
 def pair_with_timeout(spark: SparkSession, data_dir: str, timeout: str = "3 seconds") -> DataFrame:
     """Each settlement paired with the adjacent statistics record of the same player
     within ``timeout``; lone records of both sides are reported."""
-    left = _left(spark, data_dir).select("log_id", KEY, "settle_time")
+    left = _left_keys(spark, data_dir).select("log_id", KEY, "settle_time")
     right = _right(spark, data_dir).select("stat_id", KEY, "ingest_time")
     p = pair_rows(left, right, "ingest_time", timeout)
     return p.select(

@@ -24,6 +24,12 @@ def settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.typed_settlements(raw(spark, data_dir, MATCH_LOGS))
 
 
+def settlement_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid settlement records without the field array: log_id, received_at,
+    world_id, player_key, settle_time (a much narrower dedupe shuffle)."""
+    return records.settlement_keys(raw(spark, data_dir, MATCH_LOGS))
+
+
 def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid statistics records (``parse_stats``)."""
     return records.parse_stats(raw(spark, data_dir, PLAYER_STATS))

@@ -88,7 +88,7 @@ def settlement_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_windows(spark: SparkSession, data_dir: str, size: str = "1 day") -> DataFrame:
     """Each valid settlement with the epoch-aligned tumbling window it falls in."""
-    t = inputs.settlements(spark, data_dir)
+    t = inputs.settlement_keys(spark, data_dir)
     start = floor_time("settle_time", size)
     return t.select(
         "log_id",
@@ -131,7 +131,7 @@ def settlement_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_players_by_day(spark: SparkSession, data_dir: str, k: int = TOP_PLAYERS) -> DataFrame:
     """The k players with most settlements per UTC day and their share of the day."""
-    t = inputs.settlements(spark, data_dir).select(utc_date("settle_time").alias("day"), "player_key")
+    t = inputs.settlement_keys(spark, data_dir).select(utc_date("settle_time").alias("day"), "player_key")
     counts = t.groupBy("day", "player_key").agg(F.count(F.lit(1)).alias("settlements"))
     totals = counts.groupBy("day").agg(F.sum("settlements").alias("_day_total"))
     best = aggregates.top_k_per_group(
@@ -145,7 +145,7 @@ def top_players_by_day(spark: SparkSession, data_dir: str, k: int = TOP_PLAYERS)
 
 def approx_distinct_players_by_world_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per world and UTC day: exact settlements and estimated distinct players."""
-    t = inputs.settlements(spark, data_dir)
+    t = inputs.settlement_keys(spark, data_dir)
     return t.groupBy("world_id", utc_date("settle_time").alias("day")).agg(
         F.count(F.lit(1)).alias("settlements"),
         F.approx_count_distinct("player_key", 0.01).alias("players_approx"),
@@ -154,7 +154,7 @@ def approx_distinct_players_by_world_day(spark: SparkSession, data_dir: str) ->
 
 def settlement_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC settle day: records, approximate lag quantiles and the largest lag (s)."""
-    t = inputs.settlements(spark, data_dir).withColumn(
+    t = inputs.settlement_keys(spark, data_dir).withColumn(
         "lag", (F.unix_micros("received_at") - F.unix_micros("settle_time")) / F.lit(1e6)
     )
     return t.groupBy(utc_date("settle_time").alias("day")).agg(
@@ -191,7 +191,7 @@ def ascending_watermarks(
 def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements a day-window stream with an ascending watermark (no allowed
     lateness) would drop: those whose day had ended at or before their watermark."""
-    t = inputs.settlements(spark, data_dir).select("log_id", "settle_time", "received_at")
+    t = inputs.settlement_keys(spark, data_dir).select("log_id", "settle_time", "received_at")
     w = ascending_watermarks(t, ["received_at", "log_id"], "settle_time")
     day_end = F.timestamp_micros(F.unix_micros(floor_time("settle_time", "1 day")) + F.lit(duration_micros("1 day")))
     return w.where(day_end <= F.col("watermark")).select("log_id", "settle_time", "received_at", "watermark")
