@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from measured shuffle sizes:
-# it splits skewed join partitions, coalesces small ones, and turns a join into a
-# broadcast only after measuring the smaller side.  The jobs compute UTC times without
-# relying on the session zone, but UTC keeps displayed timestamps unambiguous.
+# it splits skewed join partitions and coalesces small ones.  Broadcasts are decided
+# only at run time, from the measured size of a materialised side (the static planner
+# would broadcast on size estimates, which can undercount long strings and arrays).
+# The jobs compute UTC times without relying on the session zone, but UTC keeps
+# displayed timestamps unambiguous.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
