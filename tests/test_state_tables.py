@@ -60,3 +60,18 @@ def test_quarantine_reasons_cover_every_invalid_line(spark, data_root):
     typed = records.typed_settlements(raw)
     assert q.where(F.col("status") == "valid").count() == typed.count()
     assert q.count() == raw.select("log_id").distinct().count()
+
+
+def test_typed_settlements_rewrite_replaces_only_its_days(spark, data_root):
+    from weftlog.plans.settlements import write_typed_settlements
+
+    typed = records.typed_settlements(inputs.raw(spark, os.path.join(data_root, "sf0.001"), inputs.MATCH_LOGS))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/typed"
+    write_typed_settlements(typed, path)
+    first_day = typed.select(utc_date("settle_time").alias("d")).agg(F.min("d")).first()[0]
+    one_day = typed.where(utc_date("settle_time") == F.lit(first_day)).limit(1)
+    write_typed_settlements(one_day, path)
+    back = spark.read.parquet(path)
+    assert back.where(F.col("settle_day") == F.lit(first_day)).count() == 1
+    assert back.where(F.col("settle_day") != F.lit(first_day)).count() == typed.where(
+        utc_date("settle_time") != F.lit(first_day)).count()

@@ -33,12 +33,19 @@ def normalize_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct settlement line labelled ``valid`` or with its first failing check.
 
-    Writes the valid records to a clean table and the others to a quarantine folder.
+    Writes the valid records, typed, to a clean table (by settle day) and the other
+    lines with their reason to a quarantine folder; returns every line's label.
     """
     out_dir = work_dir(spark, "quarantine_settlements")
     q = records.quarantine_settlements(_raw(spark, data_dir))
     q.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/checked")
     checked = spark.read.parquet(f"{out_dir}/checked")
+    checked.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = records.typed_from_valid(checked.where(F.col("status") == "valid").drop("status"))
+    write_typed_settlements(
+        clean.select("log_id", "received_at", "world_id", "player_key", "settle_time", "fields"),
+        f"{out_dir}/clean",
+    )
     return checked.select("log_id", "received_at", "status", "value")
 
 
