@@ -1,6 +1,14 @@
 """Column-expression helpers shared by the operators (all JVM-side, no Python UDFs)."""
 
-from weftlog.functions.text import join_fields, split_fields, strip_controls, strip_fields
+from weftlog.functions.text import (
+    field_count,
+    join_fields,
+    nth_field,
+    split_fields,
+    split_stripped,
+    strip_controls,
+    strip_fields,
+)
 from weftlog.functions.time import (
     duration_micros,
     floor_time,
@@ -11,6 +19,9 @@ from weftlog.functions.time import (
 
 __all__ = [
     "duration_micros",
+    "field_count",
+    "nth_field",
+    "split_stripped",
     "floor_time",
     "format_utc",
     "join_fields",

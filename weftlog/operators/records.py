@@ -291,11 +291,6 @@ def comma_field(value: Column, i: int) -> Column:
     return strip_controls(nth_field(value, ",", i))
 
 
-def comma_fields(value: Column | str) -> Column:
-    """Split at ``,`` (trailing empties dropped), then strip both ends of each field."""
-    return split_stripped(_c(value), ",")
-
-
 def check_orders(raw: DataFrame, value: str = "value") -> DataFrame:
     """Every raw order row with ``status`` and typed columns (no dedupe); the typed
     columns are meaningful for valid rows only."""

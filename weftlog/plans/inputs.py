@@ -154,7 +154,3 @@ tokens AS (
   SELECT msg_id, sent_at, CAST(tok.position AS INTEGER) AS position, tok.word AS word FROM chat_tokens
 )"""
 
-
-def day_start_sql(ts: str) -> str:
-    """DuckDB: start of the UTC day of a naive UTC timestamp."""
-    return f"date_trunc('day', {ts})"

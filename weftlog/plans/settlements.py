@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftlog.functions.text import join_fields
 from weftlog.functions.time import duration_micros, floor_time, utc_date
 from weftlog.operators import aggregates, records, state
 from weftlog.plans import inputs
@@ -85,7 +84,7 @@ def settlement_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_id", "received_at", F.col("status").alias("reason"), "value"
     ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     typed = records.typed_from_valid(checked.where(F.col("status") == "valid").drop("status"))
-    good = typed.select("log_id", "settle_time", join_fields(F.col("fields")).alias("line"))
+    good = records.settlement_lines(typed)
     good.write.mode("overwrite").parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")
     write_lines(rows.withColumn("settle_day", utc_date("settle_time")), f"{out_dir}/lines",
