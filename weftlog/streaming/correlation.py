@@ -162,10 +162,23 @@ def window_cogroup_stream(spark: SparkSession, data_dir: str, lateness: str = LA
     return spark.read.parquet(rp.sink)
 
 
-def _pairs(left: DataFrame, right: DataFrame, right_time: str, lpay: str, rpay: str, timeout: str) -> DataFrame:
+def _key_buckets(rp: Replay) -> int:
+    """Size the pairing state groups from the replayed tables' row rate."""
+    total, span = 0, 1.0
+    for s in rp.sources.values():
+        r = s.df.agg(F.count(F.lit(1)).alias("n"), F.min(s.arrival).alias("lo"), F.max(s.arrival).alias("hi")).first()
+        total += r["n"]
+        if r["lo"] is not None:
+            span = max(span, (r["hi"] - r["lo"]).total_seconds() / 3600)
+    return pairing.key_buckets_for(total, span)
+
+
+def _pairs(left: DataFrame, right: DataFrame, right_time: str, lpay: str, rpay: str, timeout: str,
+           key_buckets: int) -> DataFrame:
     return pairing.pair_stream(
         left, right, key=KEY, left_time="settle_time", right_time=right_time,
         left_seq="log_id", right_seq="stat_id", left_payload=lpay, right_payload=rpay, timeout=timeout,
+        key_buckets=key_buckets,
     )
 
 
@@ -179,12 +192,13 @@ def pair_with_timeout_stream(
     """Timeout pairing over both logs read as streams (per-key state, event-time
     timeouts)."""
     rp = _replay(spark, data_dir, "pair_with_timeout_stream")
+    buckets = _key_buckets(rp)
 
     def start(streams):
         left, right = _sides(streams, lateness)
         left = left.withColumn("_p", F.lit(""))
         right = right.withColumn("_p", F.lit(""))
-        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout)
+        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, buckets)
         out = p.select(
             F.col("key").alias(KEY),
             F.col("left_seq").alias("log_id"),
@@ -205,6 +219,7 @@ def pair_settlements_stream(
     """The pairing job as a stream: statistics marked ``null`` are dropped, pairs and
     lone records are rendered as lines and written per micro-batch."""
     rp = _replay(spark, data_dir, "pair_settlements_stream")
+    buckets = _key_buckets(rp)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -217,7 +232,7 @@ def pair_settlements_stream(
         left = left.withColumn("_p", join_fields(F.col("fields")))
         right = right.where(F.get(F.col("fields"), 0) != records.NULL_MARK)
         right = right.withColumn("_p", join_fields(records.stats_with_time(right)))
-        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout)
+        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, buckets)
         line = F.concat_ws("|", F.col("left_payload"), F.col("right_payload"))
         out = p.select(F.col("left_seq").alias("log_id"), F.col("right_seq").alias("stat_id"), "status", line.alias("line"))
         return out.writeStream.foreachBatch(write_batch)

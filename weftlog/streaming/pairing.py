@@ -2,9 +2,9 @@
 
 The stream form of :func:`weftlog.operators.joins.pair_adjacent`.  Rows are grouped by
 ``(hash bucket of the key, time bucket)`` with the same halo copies as the batch form,
-so a group holds a bounded slice of the rows of a few keys, however hot one key is; the
-number of key buckets follows ``spark.sql.shuffle.partitions``, so groups stay few on
-small inputs and small on large ones.  A group buffers its rows in state and sets an
+so a group holds a bounded slice of the rows of a few keys, however hot one key is.
+``key_buckets_for`` sizes the number of key buckets from a measured row rate, so groups
+stay few on small inputs and small on large ones.  A group buffers its rows in state and sets an
 event-time timeout at the end of its bucket plus the pairing timeout; once the
 watermark passes that point no row that could change a decision can still arrive, and
 the group sorts its rows by (time, left before right, seq), emits the decision of each
@@ -15,6 +15,7 @@ the input was cut into micro-batches or in which order rows arrived.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,6 +86,17 @@ def pair_groups(width_us: int, timeout_us: int, labels: tuple[str, str, str]):
     return run
 
 
+ROWS_PER_GROUP = 20_000
+
+
+def key_buckets_for(rows: int, span_hours: float, bucket_hours: float = 1.0,
+                    rows_per_group: int = ROWS_PER_GROUP) -> int:
+    """Key buckets giving about ``rows_per_group`` rows per (key bucket, time bucket)
+    state group, for an input of ``rows`` rows spread over ``span_hours``."""
+    per_bucket = rows / max(span_hours / bucket_hours, 1.0)
+    return max(1, math.ceil(per_bucket / rows_per_group))
+
+
 def pair_stream(
     left: DataFrame,
     right: DataFrame,
@@ -96,7 +108,7 @@ def pair_stream(
     left_payload: str,
     right_payload: str,
     timeout: str = "3 seconds",
-    bucket: str = "6 hours",
+    bucket: str = "1 hour",
     labels: tuple[str, str, str] = ("matched", "left_only", "right_only"),
     key_buckets: int | None = None,
 ) -> DataFrame:
