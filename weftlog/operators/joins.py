@@ -136,7 +136,7 @@ def window_cogroup(
     """Both sides' ids per ``(key, window)``, each list ordered by (time, id).
 
     Output: ``key, window_start, left_ids, right_ids``; either list may be empty, never
-    both.  Lists are built with partial aggregation; the contract needs a group's ids in
+    both.  Lists are built with partial aggregation; the output holds a group's ids in
     one row, so a row is as large as its group.
     """
     tagged = left.select(

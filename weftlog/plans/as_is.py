@@ -1,9 +1,9 @@
-"""Reproductions of the original jobs' literal behaviour, for parity checks.
+"""Reproductions of the legacy jobs' literal behaviour, for parity checks.
 
-These keep the original's quirks on purpose; the corrected jobs live in
+These keep the legacy jobs' quirks on purpose; the corrected jobs live in
 ``enrichment`` and ``payments``.
 
-Pairing as written: settlements are keyed by normalised field 8 and statistics by field
+Legacy pairing: settlements are keyed by normalised field 8 and statistics by field
 3; statistics lines get the wall-clock time appended; matching follows arrival order, so
 a record pairs with the previous record of its key when that one came from the other
 side, with no time bound; paired lines are concatenated without a separator.  Its
@@ -11,7 +11,7 @@ timers fire only when bounded input ends: then, if a key's last record is a sett
 every settlement that arrived while no statistics line was waiting is released again
 (even if it was paired later), and if it is a statistics line, that line is released.
 
-Reconciliation as written: orders (create lines included, under the empty tx_id) and
+Legacy reconciliation: orders (create lines included, under the empty tx_id) and
 transactions are matched in arrival order; the arriving record of a match is stored
 again and the pending timer, never cancelled, later raises a false alert for it.  A
 stored record alerts when its key's next record is absent or comes more than 180 s
@@ -34,7 +34,7 @@ PAIR_RIGHT_KEY = 3
 
 
 def pair_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairing job as originally written (see module docstring)."""
+    """The legacy pairing job's behaviour (see module docstring)."""
     left = records.normalize_envelopes(inputs.raw(spark, data_dir, inputs.MATCH_LOGS)).select(
         F.get(F.col("fields"), PAIR_LEFT_KEY).alias("key"),
         "received_at",
@@ -77,7 +77,7 @@ def pair_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_logs_as_is(spark: SparkSession, data_dir: str, wait: str = "180 seconds") -> DataFrame:
-    """The dormant reconciliation as written (see module docstring)."""
+    """The legacy reconciliation's behaviour (see module docstring)."""
     wait_us = duration_micros(wait)
     o = records.check_orders(inputs.raw(spark, data_dir, inputs.ORDER_LINES)).where(F.col("status") == "valid")
     t = records.check_transactions(inputs.raw(spark, data_dir, inputs.TX_LINES)).where(F.col("status") == "valid")

@@ -147,7 +147,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, path: str) -> None:
 
 
 def enrich_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's literal output: in a (player, day) group with statistics only
+    """The legacy job's literal output: in a (player, day) group with statistics only
     the earliest settlement is emitted (once per statistics line); settlements of a
     group without statistics are padded with nine ``-1`` fields (66 fields)."""
     left = _left(spark, data_dir)
