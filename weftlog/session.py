@@ -8,14 +8,19 @@ from pyspark.sql import SparkSession
 # it splits skewed join partitions and coalesces small ones.  Broadcasts are decided
 # only at run time, from the measured size of a materialised side (the static planner
 # would broadcast on size estimates, which can undercount long strings and arrays).
-# The jobs compute UTC times without relying on the session zone, but UTC keeps
-# displayed timestamps unambiguous.
+# Streaming state lives in RocksDB (spills to local disk instead of the JVM heap) with
+# changelog checkpointing, so each micro-batch uploads only its changes.  The jobs
+# compute UTC times without relying on the session zone, but UTC keeps displayed
+# timestamps unambiguous.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
