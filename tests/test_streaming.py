@@ -51,3 +51,19 @@ def test_late_rows_are_counted_with_no_allowed_lateness(spark, small):
     metrics = correlation.late_rows_stream(spark, small)
     assert metrics.count() > 0
     assert metrics.agg(F.sum("input_rows")).first()[0] > 0
+
+
+def test_line_dedupe_stream_with_long_horizon_equals_batch(spark, small):
+    from weftlog.plans import settlements
+    from weftlog.streaming import etl
+
+    streamed = etl.dedupe_settlement_lines_stream(spark, small, horizon="60 days")
+    assert _rows(streamed) == _rows(settlements.dedupe_settlement_lines(spark, small))
+
+
+def test_line_dedupe_stream_keeps_copies_beyond_the_horizon(spark, small):
+    from weftlog.streaming import etl
+
+    short = etl.dedupe_settlement_lines_stream(spark, small, horizon="1 second").count()
+    long = etl.dedupe_settlement_lines_stream(spark, small, horizon="60 days").count()
+    assert short >= long
