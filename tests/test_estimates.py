@@ -103,3 +103,25 @@ def test_latency_quantiles(spark, data_dir):
         assert r.orders == len(vals) and r.max_latency == max(vals)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert _rank_ok(vals, q, v)
+
+
+def test_stats_delay_quantiles(spark, data_dir):
+    from weftlog.plans import enrichment
+
+    left = inputs.settlements(spark, data_dir).select("log_id", "player_key", "settle_time").collect()
+    right = inputs.stats(spark, data_dir).select("player_key", "ingest_time").collect()
+    by_key = {}
+    for r in right:
+        by_key.setdefault(r.player_key, []).append(r.ingest_time)
+    delays = {}
+    for r in left:
+        later = [t for t in by_key.get(r.player_key, []) if t >= r.settle_time and t.date() == r.settle_time.date()]
+        if later:
+            delays.setdefault(r.settle_time.date(), []).append((min(later) - r.settle_time).total_seconds())
+    rows = enrichment.stats_delay_quantiles(spark, data_dir).collect()
+    assert {r.day for r in rows} == set(delays)
+    for r in rows:
+        vals = delays[r.day]
+        assert r.settlements == len(vals) and r.max_delay == max(vals)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(vals, q, v)

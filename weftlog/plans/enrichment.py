@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weftlog.functions.text import join_fields
 from weftlog.functions.time import floor_time, utc_date
-from weftlog.operators import joins, records
+from weftlog.operators import aggregates, joins, records
 from weftlog.plans import inputs
 from weftlog.sources.files import write_lines
 from weftlog.sources.workspace import work_dir
@@ -249,6 +249,33 @@ def stats_without_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lone.select("stat_id", KEY, "window_start", "received_at")
 
 
+def stats_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a settlement its player's statistics line is ingested, per UTC
+    day of the settle time, to choose the pairing timeout.
+
+    delay = seconds from the settle time to the first statistics record of the same
+    player ingested at or after it on the same UTC day.  Per day: settlements that have
+    such a record, approximate p50/p90/p99 of the delay and the exact largest delay.
+    The per-settlement minimum is a partial aggregate over the day-window join, so a
+    hot player is combined map-side.
+    """
+    left = _left_keys(spark, data_dir).select("log_id", KEY, "settle_time")
+    right = _right(spark, data_dir).select(KEY, "ingest_time")
+    j = left.withColumn("window_start", floor_time("settle_time", DAY)).join(
+        right.withColumn("window_start", floor_time("ingest_time", DAY)), [KEY, "window_start"]
+    ).where(F.col("ingest_time") >= F.col("settle_time"))
+    first = j.groupBy("log_id", "settle_time").agg(F.min("ingest_time").alias("first_stats"))
+    delays = first.select(
+        utc_date("settle_time").alias("day"),
+        ((F.unix_micros("first_stats") - F.unix_micros("settle_time")) / F.lit(1e6)).alias("delay"),
+    )
+    return delays.groupBy("day").agg(
+        F.count(F.lit(1)).alias("settlements"),
+        *aggregates.quantile_summary(delays, [], "delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
 def pair_rows(left: DataFrame, right: DataFrame, right_time: str, timeout: str) -> DataFrame:
     return joins.pair_adjacent(
         left, right, key=KEY, left_time="settle_time", right_time=right_time,
