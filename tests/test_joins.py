@@ -131,3 +131,18 @@ def test_neighbours_match_plain_lag_and_lead(spark):
         for i, (_, _, n) in enumerate(g):
             expect[n] = (g[i - 1][2] if i else None, g[i + 1][2] if i + 1 < len(g) else None)
     assert got == expect
+
+
+def test_first_at_or_after_matches_brute_force(spark):
+    from weftlog.operators.sequences import first_at_or_after
+
+    rnd = random.Random(11)
+    rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randrange(4)}", rnd.randrange(0, 20_000), rnd.randrange(2), n)
+            for n in range(400)]
+    df = spark.createDataFrame([(k, at(t), s, n) for k, t, s, n in rows], "k string, ts timestamp, side int, n long")
+    got = first_at_or_after(df, ["k"], ["ts", "side"], (F.unix_seconds("ts") / 1800).cast("long"),
+                            F.when(F.col("side") == 1, F.col("ts")), "nxt")
+    got = {r.n: r.nxt for r in got.collect()}
+    for k, t, s, n in rows:
+        later = [u for kk, u, ss, _ in rows if kk == k and ss == 1 and (u, ss) >= (t, s)]
+        assert got[n] == (at(min(later)).replace(tzinfo=None) if later else None)

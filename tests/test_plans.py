@@ -17,7 +17,7 @@ JOBS = [
     payments.reconcile, payments.pair_orders_transactions, payments.duplicate_transactions,
     settlements.settlement_field_profile, settlements.top_players_by_day, settlements.late_settlements,
     chat.running_sum, chat.top_words, quality.validation_report, quality.dedupe_log_lines,
-    as_is.reconcile_logs_as_is,
+    as_is.reconcile_logs_as_is, enrichment.stats_delay_quantiles,
 ]
 
 

@@ -31,3 +31,24 @@ def neighbours(
         .withColumn("_next", F.coalesce("_ln", "_bn"))
         .drop("_b", "_lp", "_ln", "_bp", "_bn")
     )
+
+
+def first_at_or_after(
+    df: DataFrame, key: list[str], order: list[str], bucket: Column, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the smallest non-NULL ``value`` among the rows of the same ``key``
+    at or after each row in ``order`` (an as-of lookup forward in time).
+
+    Computed as a running minimum inside ``(key, bucket)`` partitions, completed for
+    each bucket by the minimum of all later buckets of its key from a small per-bucket
+    table, so no key is processed whole in one task and no pairs are formed.
+    ``bucket`` must be monotone in ``order``.
+    """
+    t = df.withColumn("_b", bucket).withColumn("_val", value)
+    inside = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    t = t.withColumn("_in", F.min("_val").over(inside))
+    per = t.groupBy(*key, "_b").agg(F.min("_val").alias("_bm"))
+    later = Window.partitionBy(*key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    per = per.select(*key, "_b", F.min("_bm").over(later).alias("_after"))
+    t = t.join(per, [*key, "_b"])
+    return t.withColumn(name, F.coalesce("_in", "_after")).drop("_b", "_val", "_in", "_after")

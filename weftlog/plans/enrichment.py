@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weftlog.functions.text import join_fields
 from weftlog.functions.time import floor_time, utc_date
-from weftlog.operators import aggregates, joins, records
+from weftlog.operators import aggregates, joins, records, sequences
 from weftlog.plans import inputs
 from weftlog.sources.files import write_lines
 from weftlog.sources.workspace import work_dir
@@ -256,15 +256,17 @@ def stats_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = seconds from the settle time to the first statistics record of the same
     player ingested at or after it on the same UTC day.  Per day: settlements that have
     such a record, approximate p50/p90/p99 of the delay and the exact largest delay.
-    The per-settlement minimum is a partial aggregate over the day-window join, so a
-    hot player is combined map-side.
+    Settlements and statistics of a player and day are ordered by time (settlements
+    first on ties, so a statistics record at the same second counts) and each settlement takes the next statistics time, bucket by bucket,
+    so no pairs are formed and a hot player is spread over its hours.
     """
-    left = _left_keys(spark, data_dir).select("log_id", KEY, "settle_time")
-    right = _right(spark, data_dir).select(KEY, "ingest_time")
-    j = left.withColumn("window_start", floor_time("settle_time", DAY)).join(
-        right.withColumn("window_start", floor_time("ingest_time", DAY)), [KEY, "window_start"]
-    ).where(F.col("ingest_time") >= F.col("settle_time"))
-    first = j.groupBy("log_id", "settle_time").agg(F.min("ingest_time").alias("first_stats"))
+    left = _left_keys(spark, data_dir).select(KEY, F.col("settle_time").alias("t"), F.lit(0).alias("side"))
+    right = _right(spark, data_dir).select(KEY, F.col("ingest_time").alias("t"), F.lit(1).alias("side"))
+    rows = left.unionByName(right).withColumn("day", utc_date("t"))
+    first = sequences.first_at_or_after(
+        rows, [KEY, "day"], ["t", "side"], floor_time("t", "1 hour"),
+        F.when(F.col("side") == 1, F.col("t")), "first_stats",
+    ).where((F.col("side") == 0) & F.col("first_stats").isNotNull()).withColumnRenamed("t", "settle_time")
     delays = first.select(
         utc_date("settle_time").alias("day"),
         ((F.unix_micros("first_stats") - F.unix_micros("settle_time")) / F.lit(1e6)).alias("delay"),
