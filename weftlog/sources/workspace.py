@@ -32,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="weftlog-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="weftlog-"))
+        root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
