@@ -118,9 +118,10 @@ def order_status_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch is reduced to partial order states and merged (idempotently) into the
     snapshot table; malformed lines are quarantined per batch."""
     rp = _replay(spark, data_dir, "order_status_table_stream", [inputs.ORDER_LINES])
-    table = state.SnapshotTable(spark, work_dir(spark, "order_status_table_stream_table"))
+    table_dir = work_dir(spark, "order_status_table_stream_table")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table = state.SnapshotTable(batch.sparkSession, table_dir)
         checked = records.check_orders(batch.where(~F.col(END_OF_INPUT)))
         checked.persist()
         checked.where(F.col("status") != "valid").select(
@@ -135,4 +136,4 @@ def order_status_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return streams[inputs.ORDER_LINES].writeStream.foreachBatch(write_batch)
 
     rp.run(start)
-    return state.order_status(table.read())
+    return state.order_status(state.SnapshotTable(spark, table_dir).read())

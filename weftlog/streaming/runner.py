@@ -4,10 +4,15 @@
 query with ``availableNow`` so it processes everything landed so far and stops; the
 job calls it once mid-way and once after the end-of-input marker, so every run also
 proves that a restart from the checkpoint neither loses nor repeats rows.
+
+A stateful query's partition count is fixed for the life of its checkpoint, so the
+query runs in a child session (``newSession``: same cluster, own SQL settings) whose
+shuffle partitions are sized from the replayed rows; the caller's session is untouched.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -36,10 +41,29 @@ class Replay:
     restart_after: int = 1
     root: str = field(default="")
     metrics: list[dict] = field(default_factory=list)
+    rows_per_partition: int = 2_000_000
+    _session: SparkSession | None = None
 
     def __post_init__(self) -> None:
         self.root = self.root or work_dir(self.spark, self.name)
 
+    @property
+    def session(self) -> SparkSession:
+        """The child session the streaming query runs in (created on first use)."""
+        if self._session is None:
+            rows = sum(s.df.count() for s in self.sources.values())
+            parts = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / self.rows_per_partition))
+            child = self.spark.newSession()
+            for k, v in self.spark.conf.getAll.items():
+                if k.startswith("spark.sql.") and not k.startswith("spark.sql.catalog"):
+                    try:
+                        child.conf.set(k, v)
+                    except Exception:  # static settings are shared already
+                        pass
+            child.conf.set("spark.sql.shuffle.partitions", str(parts))
+            self._session = child
+        return self._session
+
     def landing(self, source: str) -> str:
         return f"{self.root}/landing/{source}"
 
@@ -53,7 +77,7 @@ class Replay:
 
     def streams(self) -> dict[str, DataFrame]:
         return {
-            name: replay.read_landing(self.spark, self.landing(name), replay.stream_schema(s.df))
+            name: replay.read_landing(self.session, self.landing(name), replay.stream_schema(s.df))
             for name, s in self.sources.items()
         }
 
@@ -90,6 +114,7 @@ class Replay:
         self._run_once(start)
 
     def metrics_frame(self) -> DataFrame:
+        """Per micro-batch: rows read, rows dropped behind the watermark, state rows."""
         rows = [(m["batch_id"], m["input_rows"], m["dropped_by_watermark"], m["state_rows"]) for m in self.metrics]
         return self.spark.createDataFrame(
             rows, "batch_id long, input_rows long, dropped_by_watermark long, state_rows long"
