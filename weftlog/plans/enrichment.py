@@ -122,7 +122,7 @@ def enrich_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "enrich_settlements")
     quarantine_invalid(spark, data_dir, f"{out_dir}/quarantine")
     result = enrich_rows(_left(spark, data_dir), _right(spark, data_dir))
-    result.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    result.write.parquet(f"{out_dir}/rows")
     written = spark.read.parquet(f"{out_dir}/rows")
     write_lines(written, f"{out_dir}/lines")
     return written
@@ -143,7 +143,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, path: str) -> None:
         )
         .dropDuplicates(["source", "id"])
     )
-    bad.write.mode("overwrite").partitionBy("source").parquet(path)
+    bad.write.partitionBy("source").parquet(path)
 
 
 def enrich_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def pair_settlements(spark: SparkSession, data_dir: str, timeout: str = "3 secon
         "status",
         join_fields(line).alias("line"),
     )
-    result.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    result.write.parquet(f"{out_dir}/rows")
     written = spark.read.parquet(f"{out_dir}/rows")
     write_lines(written, f"{out_dir}/lines")
     return written

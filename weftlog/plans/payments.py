@@ -23,7 +23,7 @@ def _quarantine(checked: DataFrame, id_col: str, path: str) -> None:
     bad = checked.where(F.col("status") != "valid").select(
         id_col, "received_at", F.col("status").alias("reason"), "value"
     )
-    bad.dropDuplicates([id_col]).write.mode("overwrite").parquet(path)
+    bad.dropDuplicates([id_col]).write.parquet(path)
 
 
 def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def reconcile_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     _quarantine(records.check_orders(raw_o), "line_id", f"{out_dir}/quarantine/orders")
     _quarantine(records.check_transactions(raw_t), "line_id", f"{out_dir}/quarantine/transactions")
     rows = with_messages(reconcile_rows(records.parse_orders(raw_o), records.parse_transactions(raw_t)))
-    rows.select(*RECONCILE_LOG_COLUMNS).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/by_status")
+    rows.select(*RECONCILE_LOG_COLUMNS).write.partitionBy("status").parquet(f"{out_dir}/by_status")
     return spark.read.parquet(f"{out_dir}/by_status").select(*RECONCILE_LOG_COLUMNS)
 
 

@@ -37,9 +37,9 @@ def quarantine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out_dir = work_dir(spark, "quarantine_settlements")
     q = records.quarantine_settlements(_raw(spark, data_dir))
-    q.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/checked")
+    q.write.partitionBy("status").parquet(f"{out_dir}/checked")
     checked = spark.read.parquet(f"{out_dir}/checked")
-    checked.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(F.col("status") != "valid").write.parquet(f"{out_dir}/quarantine")
     clean = records.typed_from_valid(checked.where(F.col("status") == "valid").drop("status"))
     write_typed_settlements(
         clean.select("log_id", "received_at", "world_id", "player_key", "settle_time", "fields"),
@@ -82,10 +82,10 @@ def settlement_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = records.check_settlements(lines)
     checked.where(F.col("status") != "valid").select(
         "log_id", "received_at", F.col("status").alias("reason"), "value"
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ).write.parquet(f"{out_dir}/quarantine")
     typed = records.typed_from_valid(checked.where(F.col("status") == "valid").drop("status"))
     good = records.settlement_lines(typed)
-    good.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    good.write.parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")
     write_lines(rows.withColumn("settle_day", utc_date("settle_time")), f"{out_dir}/lines",
                 partition_by=["settle_day"])

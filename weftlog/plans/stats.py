@@ -26,7 +26,7 @@ def parse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = checked.where(F.col("status") != "valid").select(
         "stat_id", "received_at", F.col("status").alias("reason"), "value"
     )
-    bad.dropDuplicates(["stat_id"]).write.mode("overwrite").parquet(work_dir(spark, "stats_quarantine"))
+    bad.dropDuplicates(["stat_id"]).write.parquet(work_dir(spark, "stats_quarantine"))
     return records.parse_stats(raw)
 
 

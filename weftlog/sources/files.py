@@ -34,13 +34,15 @@ def write_lines(
     label: str | None = None,
     num_files: int | None = None,
     partition_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write one text line per row of ``column``.
 
     ``label`` prefixes each line; ``num_files`` fixes the number of writers (and so of
     files) with a round-robin repartition; ``partition_by`` writes one sub-folder per
-    value, e.g. per day or per status.
+    value, e.g. per day or per status.  By default an existing folder is an error;
+    ``mode="overwrite"`` is for folders the caller owns, such as per-batch output that a
+    replayed micro-batch must replace.
     """
     cols = [labelled(F.col(column), label).alias("value")] + [F.col(c) for c in partition_by or []]
     out = df.select(*cols)

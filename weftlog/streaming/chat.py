@@ -55,5 +55,5 @@ def word_count_by_day_stream(spark: SparkSession, data_dir: str, lateness: str =
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)

@@ -75,7 +75,7 @@ def window_left_join_stream(spark: SparkSession, data_dir: str, lateness: str =
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)
 
 
@@ -116,7 +116,7 @@ def enrich_settlements_stream(spark: SparkSession, data_dir: str, lateness: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.write.mode("overwrite").parquet(f"{rp.sink}/rows/batch={batch_id}")
-        write_lines(batch, f"{rp.sink}/lines/batch={batch_id}")
+        write_lines(batch, f"{rp.sink}/lines/batch={batch_id}", mode="overwrite")
         batch.unpersist()
 
     def start(streams):
@@ -133,7 +133,7 @@ def enrich_settlements_stream(spark: SparkSession, data_dir: str, lateness: str
         return out.writeStream.foreachBatch(write_batch)
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(f"{rp.sink}/rows").select("log_id", "stat_id", "status", "line")
 
 
@@ -224,7 +224,7 @@ def pair_settlements_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.write.mode("overwrite").parquet(f"{rp.sink}/rows/batch={batch_id}")
-        write_lines(batch, f"{rp.sink}/lines/batch={batch_id}")
+        write_lines(batch, f"{rp.sink}/lines/batch={batch_id}", mode="overwrite")
         batch.unpersist()
 
     def start(streams):

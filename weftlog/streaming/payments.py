@@ -72,7 +72,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str, tolerance: str = TOLERA
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)
 
 
@@ -92,7 +92,7 @@ def reconcile_logs_stream(spark: SparkSession, data_dir: str, lateness: str = LA
         return with_messages(r).writeStream.foreachBatch(write_batch)
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink).select(*RECONCILE_LOG_COLUMNS)
 
 
@@ -109,7 +109,7 @@ def order_counts_by_hour_stream(spark: SparkSession, data_dir: str, lateness: st
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
-    rp.metrics_frame().write.mode("overwrite").parquet(f"{rp.root}/metrics")
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)
 
 
