@@ -11,6 +11,8 @@ from weftlog.operators import records
 
 UTC = dt.timezone.utc
 
+# Every log line in this module is made up for the test; many are malformed on purpose.
+
 
 def _lines(spark, values, id_col="log_id"):
     rows = [(i + 1, dt.datetime(2026, 3, 2, tzinfo=UTC), v) for i, v in enumerate(values)]
@@ -116,6 +118,7 @@ def test_to_lines_and_back(spark):
 
 
 def test_headers_last_value_wins(spark):
+    # Made-up headers, including an empty piece, a repeated key and a key without a value.
     values = ["tm=1&&a=1&a=2&flag&__addcol1__worldid=3|x", "noworld=1|x", "k=v=w"]
     got = {r.log_id: (dict(r.header), r.world_id) for r in records.parse_headers(_lines(spark, values)).collect()}
     assert got[1] == ({"tm": "1", "a": "2", "flag": "", "__addcol1__worldid": "3"}, "3")
