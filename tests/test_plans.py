@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from weftlog.plans import as_is, chat, enrichment, payments, quality, settlements
+from weftlog.plans import as_is, chat, enrichment, payments, quality, settlements, stats
 
 JOBS = [
     enrichment.window_left_join, enrichment.window_left_join_first_only, enrichment.window_cogroup,
@@ -17,7 +17,7 @@ JOBS = [
     payments.reconcile, payments.pair_orders_transactions, payments.duplicate_transactions,
     settlements.settlement_field_profile, settlements.top_players_by_day, settlements.late_settlements,
     chat.running_sum, chat.top_words, quality.validation_report, quality.dedupe_log_lines,
-    as_is.reconcile_logs_as_is, enrichment.stats_delay_quantiles,
+    as_is.reconcile_logs_as_is, enrichment.stats_delay_quantiles, stats.stats_quarantine_report,
 ]
 
 

@@ -135,3 +135,31 @@ def test_stamp_ingest_time_uses_utc_seconds(spark):
         assert row.line == "a|b|2026-03-02 23:59:59"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stats_quarantine_report_counts_distinct_rejects_per_day(spark, tmp_path):
+    from weftlog.plans import stats
+
+    day1 = dt.datetime(2026, 3, 2, 23, 59, 59, tzinfo=UTC)
+    day2 = dt.datetime(2026, 3, 3, 0, 0, 1, tzinfo=UTC)
+    rows = [
+        (1, day1, "1|2|3|4|5|6|7|8|k"),
+        (2, day1, "1|2|3"),
+        (2, day1, "1|2|3"),  # a repeated delivery counts once
+        (3, day1, "1|2|3|4|5|6|7|8|"),  # the trailing empty key is dropped: 8 fields
+        (4, day1, "1|2|3|4|5|6|7|8|k"),
+        (5, day2, None),
+        (6, day2, ""),
+        (7, day2, "1|2|3|4|5|6|7|8|9|10"),
+    ]
+    spark.createDataFrame(rows, "stat_id long, received_at timestamp, value string").write.parquet(
+        str(tmp_path / "player_stats.parquet")
+    )
+    got = {
+        (r.day, r.reason): (r.lines, round(r.share_of_day, 9), r.example_id, r.example)
+        for r in stats.stats_quarantine_report(spark, str(tmp_path)).collect()
+    }
+    assert got == {
+        (dt.date(2026, 3, 2), "field_count"): (2, 0.5, 2, "1|2|3"),
+        (dt.date(2026, 3, 3), "field_count"): (3, 1.0, 5, None),
+    }

@@ -236,7 +236,7 @@ def stamp_ingest_time(df: DataFrame, value: str = "value", clock: str = "receive
 def stats_status(value: Column | str) -> Column:
     v = _c(value)
     return (
-        F.when(field_count(v, "|") != STATS_WIDTH, "field_count")
+        F.when(F.coalesce(field_count(v, "|"), F.lit(0)) != STATS_WIDTH, "field_count")
         .when(nth_field(v, "|", STATS_KEY) == "", "empty_key")
         .otherwise("valid")
     )
