@@ -73,7 +73,10 @@ def parse_utc(text: Column | str, strict_shape: bool = True) -> Column:
     return F.when(c.rlike(_WALL_CLOCK_SHAPE), ts) if strict_shape else ts
 
 
-def format_utc(ts: Column | str, fmt: str = WALL_CLOCK) -> Column:
-    """Format a timestamp as UTC wall-clock text."""
+def format_utc(ts: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), c), fmt)
+    second = F.pmod(F.unix_seconds(c), F.lit(DAY_US // SECOND_US)).cast("int")
+    two = lambda n: F.lpad(F.floor(n).cast("string"), 2, "0")
+    clock = F.concat(two(second / 3600), F.lit(":"), two(second % 3600 / 60), F.lit(":"), two(second % 60))
+    return F.concat(utc_date(c).cast("string"), F.lit(" "), clock)

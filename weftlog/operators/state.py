@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ class SnapshotTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:  # no commit yet: the folder does not exist
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
 
     def committed(self) -> list[tuple[int, str]]:
         """``(version, batch_id)`` of every commit, oldest first (a small driver read)."""

@@ -28,8 +28,8 @@ def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
     )
 
 
-def _sides(streams: dict[str, DataFrame], lateness: str) -> tuple[DataFrame, DataFrame]:
-    return settlement_stream(streams["match_logs"], lateness), stats_stream(streams["player_stats"], lateness)
+def _sides(streams: dict[str, DataFrame], lateness: str | None, window: str | None = DAY) -> tuple[DataFrame, DataFrame]:
+    return settlement_stream(streams["match_logs"], lateness, window), stats_stream(streams["player_stats"], lateness, window)
 
 
 def plain_time(col: str) -> F.Column:
@@ -45,8 +45,8 @@ def windowed_left_join_stream(left: DataFrame, right: DataFrame, how: str = "lef
     unmatched settlement is emitted once the watermark closes its window.  Both sides'
     state is evicted by the watermark on the window.
     """
-    lw = left.withColumn("window", F.window("settle_time", DAY)).withColumn("settle_time", plain_time("settle_time"))
-    rw = right.withColumn("window", F.window("received_at", DAY)).withColumn("received_at", plain_time("received_at"))
+    lw = left.withColumn("window", F.window("opens", DAY)).drop("opens")
+    rw = right.withColumn("window", F.window("opens", DAY)).drop("opens")
     l_ = lw.alias("l")
     r_ = rw.alias("r")
     cond = (F.col("l.player_key") == F.col("r.player_key")) & (F.col("l.window") == F.col("r.window"))
@@ -94,13 +94,13 @@ def early_emit_stream(spark: SparkSession, data_dir: str, lateness: str = LATENE
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-window left join with an ascending watermark and no allowed lateness
-    (1 ms, as event times only ever advance); returns, per micro-batch, the rows read,
+    """The day-window left join with an ascending watermark and no allowed lateness,
+    so that records of days already over are dropped; returns, per micro-batch, the rows read,
     the rows dropped behind the watermark and the state kept."""
     rp = _replay(spark, data_dir, "late_rows_stream")
 
     def start(streams):
-        left, right = _sides(streams, "1 millisecond")
+        left, right = _sides(streams, None)
         out = _join_rows(windowed_left_join_stream(left, right))
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
@@ -143,16 +143,16 @@ def window_cogroup_stream(spark: SparkSession, data_dir: str, lateness: str = LA
 
     def start(streams):
         left, right = _sides(streams, lateness)
-        tagged = left.select(KEY, F.col("settle_time").alias("t"), F.col("log_id").alias("id"), F.lit(0).alias("side"))
+        tagged = left.select(KEY, "opens", F.col("settle_time").alias("t"), F.col("log_id").alias("id"), F.lit(0).alias("side"))
         tagged = tagged.unionByName(
-            right.select(KEY, F.col("received_at").alias("t"), F.col("stat_id").alias("id"), F.lit(1).alias("side"))
+            right.select(KEY, "opens", F.col("received_at").alias("t"), F.col("stat_id").alias("id"), F.lit(1).alias("side"))
         )
 
         def ids(side: int):
             items = F.collect_list(F.when(F.col("side") == side, F.struct("t", "id")))
             return F.transform(F.array_sort(items), lambda x: x["id"])
 
-        g = tagged.groupBy(KEY, F.window("t", DAY).alias("window")).agg(
+        g = tagged.groupBy(KEY, F.window("opens", DAY).alias("window")).agg(
             ids(0).alias("left_ids"), ids(1).alias("right_ids")
         )
         out = g.select(KEY, F.col("window.start").alias("window_start"), "left_ids", "right_ids")
@@ -162,17 +162,6 @@ def window_cogroup_stream(spark: SparkSession, data_dir: str, lateness: str = LA
     return spark.read.parquet(rp.sink)
 
 
-def _key_buckets(rp: Replay) -> int:
-    """Size the pairing state groups from the replayed tables' row rate."""
-    total, span = 0, 1.0
-    for s in rp.sources.values():
-        r = s.df.agg(F.count(F.lit(1)).alias("n"), F.min(s.arrival).alias("lo"), F.max(s.arrival).alias("hi")).first()
-        total += r["n"]
-        if r["lo"] is not None:
-            span = max(span, (r["hi"] - r["lo"]).total_seconds() / 3600)
-    return pairing.key_buckets_for(total, span)
-
-
 def _pairs(left: DataFrame, right: DataFrame, right_time: str, lpay: str, rpay: str, timeout: str,
            key_buckets: int) -> DataFrame:
     return pairing.pair_stream(
@@ -187,18 +176,18 @@ def _ts(us_col: str) -> F.Column:
 
 
 def pair_with_timeout_stream(
-    spark: SparkSession, data_dir: str, timeout: str = "3 seconds", lateness: str = LATENESS
+    spark: SparkSession, data_dir: str, timeout: str = "3 seconds", lateness: str = LATENESS,
+    key_buckets: int = pairing.KEY_BUCKETS,
 ) -> DataFrame:
     """Timeout pairing over both logs read as streams (per-key state, event-time
     timeouts)."""
     rp = _replay(spark, data_dir, "pair_with_timeout_stream")
-    buckets = _key_buckets(rp)
 
     def start(streams):
-        left, right = _sides(streams, lateness)
+        left, right = _sides(streams, lateness, None)
         left = left.withColumn("_p", F.lit(""))
         right = right.withColumn("_p", F.lit(""))
-        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, buckets)
+        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, key_buckets)
         out = p.select(
             F.col("key").alias(KEY),
             F.col("left_seq").alias("log_id"),
@@ -214,12 +203,12 @@ def pair_with_timeout_stream(
 
 
 def pair_settlements_stream(
-    spark: SparkSession, data_dir: str, timeout: str = "3 seconds", lateness: str = LATENESS
+    spark: SparkSession, data_dir: str, timeout: str = "3 seconds", lateness: str = LATENESS,
+    key_buckets: int = pairing.KEY_BUCKETS,
 ) -> DataFrame:
     """The pairing job as a stream: statistics marked ``null`` are dropped, pairs and
     lone records are rendered as lines and written per micro-batch."""
     rp = _replay(spark, data_dir, "pair_settlements_stream")
-    buckets = _key_buckets(rp)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -228,11 +217,11 @@ def pair_settlements_stream(
         batch.unpersist()
 
     def start(streams):
-        left, right = _sides(streams, lateness)
+        left, right = _sides(streams, lateness, None)
         left = left.withColumn("_p", join_fields(F.col("fields")))
         right = right.where(F.get(F.col("fields"), 0) != records.NULL_MARK)
         right = right.withColumn("_p", join_fields(records.stats_with_time(right)))
-        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, buckets)
+        p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, key_buckets)
         line = F.concat_ws("|", F.col("left_payload"), F.col("right_payload"))
         out = p.select(F.col("left_seq").alias("log_id"), F.col("right_seq").alias("stat_id"), "status", line.alias("line"))
         return out.writeStream.foreachBatch(write_batch)

@@ -3,8 +3,8 @@
 The stream form of :func:`weftlog.operators.joins.pair_adjacent`.  Rows are grouped by
 ``(hash bucket of the key, time bucket)`` with the same halo copies as the batch form,
 so a group holds a bounded slice of the rows of a few keys, however hot one key is.
-``key_buckets_for`` sizes the number of key buckets from a measured row rate, so groups
-stay few on small inputs and small on large ones.  A group buffers its rows in state and sets an
+The number of key buckets is fixed when a query first starts, whatever its input grows to,
+so rows always find their group's state again.  A group buffers its rows in state and sets an
 event-time timeout at the end of its bucket plus the pairing timeout; once the
 watermark passes that point no row that could change a decision can still arrive, and
 the group sorts its rows by (time, left before right, seq), emits the decision of each
@@ -15,7 +15,6 @@ the input was cut into micro-batches or in which order rows arrived.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -86,15 +85,8 @@ def pair_groups(width_us: int, timeout_us: int, labels: tuple[str, str, str]):
     return run
 
 
-ROWS_PER_GROUP = 20_000
-
-
-def key_buckets_for(rows: int, span_hours: float, bucket_hours: float = 1.0,
-                    rows_per_group: int = ROWS_PER_GROUP) -> int:
-    """Key buckets giving about ``rows_per_group`` rows per (key bucket, time bucket)
-    state group, for an input of ``rows`` rows spread over ``span_hours``."""
-    per_bucket = rows / max(span_hours / bucket_hours, 1.0)
-    return max(1, math.ceil(per_bucket / rows_per_group))
+# Part of the state's grouping key: a query must keep the number it was first started with.
+KEY_BUCKETS = 8
 
 
 def pair_stream(
@@ -110,7 +102,7 @@ def pair_stream(
     timeout: str = "3 seconds",
     bucket: str = "1 hour",
     labels: tuple[str, str, str] = ("matched", "left_only", "right_only"),
-    key_buckets: int | None = None,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Streaming adjacent-pair join; both inputs are streams of distinct records whose
     time columns carry a watermark (set at the source, before any dedupe).
@@ -136,8 +128,7 @@ def pair_stream(
         side(right, right_time, 1, right_seq, right_payload)
     )
     spread = with_halo_views(rows.where(F.col("_k").isNotNull()), "_t", width, to)
-    n = key_buckets or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = spread.withColumn("_h", F.pmod(F.xxhash64("_k"), F.lit(n)))
+    spread = spread.withColumn("_h", F.pmod(F.xxhash64("_k"), F.lit(key_buckets)))
     return spread.groupBy("_h", "_v").applyInPandasWithState(
         pair_groups(width, to, labels),
         OUTPUT_SCHEMA,

@@ -101,10 +101,10 @@ def order_counts_by_hour_stream(spark: SparkSession, data_dir: str, lateness: st
     rp = _replay(spark, data_dir, "order_counts_by_hour_stream", [inputs.ORDER_LINES])
 
     def start(streams):
-        o = order_stream(streams[inputs.ORDER_LINES], lateness)
+        o = order_stream(streams[inputs.ORDER_LINES], lateness, "1 hour")
         kind = F.lower(F.col("event_type"))
         o = o.where(kind.isin("create", "pay")).withColumn("event_type", kind)
-        agg = o.groupBy(F.window("event_time", "1 hour"), "event_type").agg(F.count(F.lit(1)).alias("records"))
+        agg = o.groupBy(F.window("opens", "1 hour"), "event_type").agg(F.count(F.lit(1)).alias("records"))
         out = agg.select(F.col("window.start").alias("hour"), "event_type", "records")
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 

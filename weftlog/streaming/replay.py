@@ -2,8 +2,8 @@
 
 A historical table is cut into slices of its arrival-time column (slice bounds from
 approximate quantiles, so slices are of similar size) and each slice is appended to a
-landing folder as its own files.  A file stream reading that folder with
-``maxFilesPerTrigger`` then sees the rows in arrival order, one slice per micro-batch.
+landing folder as its own files, one per task of the scan.  A file stream reading that folder with as many
+files per micro-batch then sees the rows in arrival order, about a slice at a time.
 
 Spark keeps a stream's last windows open when input stops.  ``append_end_marker`` adds a
 final row flagged ``end_of_input`` whose time lies far in the future; it advances the
@@ -37,12 +37,12 @@ def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[int]:
 
 
 def slice_filter(order_col: str, bounds: list[int], i: int) -> Column:
-    us = F.unix_micros(F.col(order_col))
+    time = F.col(order_col)  # compared as it is stored, so that the scan can skip row groups
     cond = F.lit(True)
     if i > 0:
-        cond = cond & (us >= F.lit(bounds[i - 1]))
+        cond = cond & (time >= F.timestamp_micros(F.lit(bounds[i - 1])))
     if i < len(bounds):
-        cond = cond & (us < F.lit(bounds[i]))
+        cond = cond & (time < F.timestamp_micros(F.lit(bounds[i])))
     return cond
 
 
@@ -51,9 +51,9 @@ def stream_schema(df: DataFrame) -> T.StructType:
     return T.StructType(list(df.schema.fields) + [T.StructField(END_OF_INPUT, T.BooleanType(), False)])
 
 
-def append_slice(df: DataFrame, folder: str, files: int = 1) -> None:
-    """Append rows to a landing folder as ``files`` Parquet files."""
-    df.withColumn(END_OF_INPUT, F.lit(False)).coalesce(files).write.mode("append").parquet(folder)
+def append_slice(df: DataFrame, folder: str) -> None:
+    """Append rows to a landing folder, one Parquet file per task of the scan."""
+    df.withColumn(END_OF_INPUT, F.lit(False)).write.mode("append").parquet(folder)
 
 
 def append_end_marker(spark: SparkSession, df: DataFrame, time_cols: list[str], folder: str) -> None:

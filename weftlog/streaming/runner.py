@@ -61,6 +61,7 @@ class Replay:
                     except Exception:  # static settings are shared already
                         pass
             child.conf.set("spark.sql.shuffle.partitions", str(parts))
+            child.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")  # late rows are summed over all
             self._session = child
         return self._session
 
@@ -77,7 +78,8 @@ class Replay:
 
     def streams(self) -> dict[str, DataFrame]:
         return {
-            name: replay.read_landing(self.session, self.landing(name), replay.stream_schema(s.df))
+            name: replay.read_landing(self.session, self.landing(name), replay.stream_schema(s.df),
+                                      s.df.rdd.getNumPartitions())
             for name, s in self.sources.items()
         }
 

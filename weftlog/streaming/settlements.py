@@ -22,8 +22,8 @@ def settlements_per_world_day_stream(spark: SparkSession, data_dir: str, latenes
                 {"match_logs": Source(inputs.raw(spark, data_dir, inputs.MATCH_LOGS), "received_at", ["received_at"])})
 
     def start(streams):
-        s = settlement_stream(streams["match_logs"], lateness)
-        per_player = s.groupBy("world_id", F.window("settle_time", "1 day").alias("window"), "player_key").agg(
+        s = settlement_stream(streams["match_logs"], lateness, "1 day")
+        per_player = s.groupBy("world_id", F.window("opens", "1 day").alias("window"), "player_key").agg(
             F.count(F.lit(1)).alias("n")
         )
         per_world = per_player.groupBy("world_id", F.window(F.window_time("window"), "1 day").alias("window")).agg(
