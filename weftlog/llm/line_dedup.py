@@ -59,7 +59,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts = windows.groupBy("mark", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = materialise(firsts.select("mark", "content", "first.*").withColumnsRenamed(
         {"doc_id": "first_doc", "line": "first_line", "before": "first_before", "after": "first_after"}), "lines")
-    later = windows.join(firsts, ["mark", "content"]).where("doc_id <> first_doc or line <> first_line")
+    later = windows.join(firsts.hint("merge"), ["mark", "content"]).where("doc_id <> first_doc or line <> first_line")
     runs = later.select("doc_id", (F.col("line") - _equal_start("before", "first_before")).alias("low"),
                         (F.col("last") + _equal_start("after", "first_after")).alias("high"))
     gone = runs.distinct().select("doc_id", F.explode(F.sequence("low", "high")).alias("line"))
@@ -75,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     columns = [F.col(c) for c in docs.columns]
     removed = materialise(repeated_lines(docs, min_words).withColumnRenamed("removed", "_removed"), "lines")
-    joined = docs.join(removed, "doc_id", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines("text")))
+    joined = docs.join(removed.hint("merge"), "doc_id", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines("text")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     joined = joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
