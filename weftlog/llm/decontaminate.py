@@ -142,4 +142,4 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that contain a passage of an item."""
     hit = match_items(docs, items).where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(hit.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

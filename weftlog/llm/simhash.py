@@ -147,4 +147,4 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with only the lowest id of every near-duplicate group."""
     copies = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
