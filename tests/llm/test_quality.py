@@ -39,6 +39,16 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_fluent_text_with_abusive_words_goes(spark):
+    """Made-up insults, few to a text, that trusted text never has."""
+    rng = random.Random(4)
+    clean = [sentence(rng, 200) for _ in range(200)]
+    abusive = [sentence(rng, 190) + " You vilewort, vilewort! Grubling." * 2 for _ in range(60)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 200, 2)], "doc_id long, quality int, toxic int")
+    kept = keep_good(documents(spark, clean + abusive), labels)
+    assert {r.doc_id for r in kept.collect()} == set(range(200))
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, [sentence(random.Random(3), 100)])
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

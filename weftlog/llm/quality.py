@@ -3,7 +3,9 @@
 Words and three-word windows are hashed into a fixed number of buckets.  Two multinomials
 over the buckets, one of a trusted sample and one of the whole corpus, give every bucket
 a weight, the log of their ratio.  A document scores the sum of its weights per word;
-below ``threshold`` it is dropped.  Everything runs as DataFrame expressions.
+below ``threshold`` it is dropped.  Fluent text with some abusive words scores like clean
+text overall, so the words that trusted text all but lacks are also summed on their own.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,10 +18,15 @@ from pyspark.sql import functions as F
 from weftlog.llm.common import has_word, let, materialise, words
 from weftlog.sources import read_table
 
-BUCKETS = 1 << 14
+GRAM_BUCKETS = 1 << 14
+WORD_BUCKETS = 1 << 16
 MAX_TRUSTED = 20_000
 SMOOTHING = 10.0
+WORD_SMOOTHING = 3.0
 THRESHOLD = -0.1
+SHUNNED_WEIGHT = -2.0
+SHUNNED_THRESHOLD = -0.04
+PUNCTUATION = ".,;:!?()\"'"
 MIN_WORDS = 50
 
 
@@ -29,8 +36,14 @@ def trusted_ids(labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     return good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
 
 
-def _bucket(hashes: str) -> Column:
-    return F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _gram_bucket(gram: Column) -> Column:
+    return F.pmod(gram, F.lit(GRAM_BUCKETS)).cast("int")
+
+
+def _word_bucket(word: Column) -> Column:
+    """Bucket, after those of the n-grams, of a word in lower case without punctuation around it."""
+    plain = F.xxhash64(F.btrim(F.lower(word), F.lit(PUNCTUATION)))
+    return (F.pmod(plain, F.lit(WORD_BUCKETS)) + GRAM_BUCKETS).cast("int")
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -68,26 +81,28 @@ def quality_features(docs: DataFrame) -> DataFrame:
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_t")),
-        "word_buckets": _bucket("_h"),
-        "window_buckets": _bucket("_t"),
+        "gram_buckets": F.transform(F.concat("_h", "_t"), _gram_bucket),
+        "word_buckets": F.transform("_w", _word_bucket),
     }).drop("_w", "_lines", "_h", "_t")
 
 
-def ratio_weights(features: DataFrame, trusted: DataFrame, smoothing: float = SMOOTHING) -> list[float]:
+def ratio_weights(features: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of trusted over corpus frequency.
 
     Counts cover every document; ``trusted`` (a bounded id list) marks those of the target.
-    ``smoothing`` adds that many occurrences at the corpus rate, so that rare words, whose
-    ratio is chance, weigh nothing.  Without trusted text all weights are zero.  The result
-    has ``BUCKETS`` numbers whatever the corpus.
+    Smoothing adds some occurrences at the corpus rate, so that rare words, whose ratio is
+    chance, weigh nothing.  Without trusted text all weights are zero.  The result has one
+    number per bucket whatever the corpus.
     """
     marked = features.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(F.concat("word_buckets", "window_buckets")).alias("bucket"))
+    grams = marked.select("trusted", F.explode(F.concat("gram_buckets", "word_buckets")).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect()
-    corpus, target = sum(r["corpus"] for r in counts), sum(r["target"] for r in counts)
-    weights = [0.0] * BUCKETS
-    for r in counts:
-        weights[r["bucket"]] = round(log((r["target"] + smoothing) / (r["corpus"] * target / corpus + smoothing)), 4)
+    weights = [0.0] * (GRAM_BUCKETS + WORD_BUCKETS)
+    for of_words, smoothing in ((False, SMOOTHING), (True, WORD_SMOOTHING)):
+        rows = [r for r in counts if (r["bucket"] >= GRAM_BUCKETS) == of_words]
+        corpus, target = sum(r["corpus"] for r in rows), sum(r["target"] for r in rows)
+        for r in rows:
+            weights[r["bucket"]] = round(log((r["target"] + smoothing) / (r["corpus"] * target / corpus + smoothing)), 4)
     return weights
 
 
@@ -97,13 +112,18 @@ def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = TH
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in repeated
     three-word windows.  ``score``: the sum of the n-grams' weights per word, 0 without words.
+    ``shunned``: the same sum over only those words that trusted text has less than a seventh
+    as often as the corpus; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
     """
     weights = F.from_json(F.lit(str(ratio_weights(features, trusted))), "array<double>")
-    total = F.aggregate(F.concat("word_buckets", "window_buckets"), F.lit(0.0), lambda a, b: a + F.get(weights, b))
+    total = F.aggregate("gram_buckets", F.lit(0.0), lambda a, b: a + F.get(weights, b))
+    lacking = F.filter(F.transform("word_buckets", lambda b: F.get(weights, b)), lambda w: w < SHUNNED_WEIGHT)
+    shunned = F.aggregate(lacking, F.lit(0.0), lambda a, w: a + w)
+    n_words = F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = features.withColumns({"base_failed": failed, "score": total / F.greatest("n_words", F.lit(1))})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop(
-        "word_buckets", "window_buckets")
+    scored = features.withColumns({"base_failed": failed, "score": total / n_words, "shunned": shunned / n_words})
+    good = (F.col("score") >= threshold) & (F.col("shunned") >= SHUNNED_THRESHOLD)
+    return scored.withColumn("kept", ~F.col("base_failed") & good).drop("gram_buckets", "word_buckets")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +132,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialise(quality_features(docs).drop("text"), "quality")
     scored = score_quality(features, trusted_ids(read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "score")
+                         "base_failed", "kept", "score", "shunned")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
