@@ -10,6 +10,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,8 @@ def _gram_bucket(gram: Column) -> Column:
 
 
 def _word_bucket(word: Column) -> Column:
-    """Bucket, after those of the n-grams, of a word in lower case without punctuation around it."""
-    plain = F.xxhash64(F.btrim(F.lower(word), F.lit(PUNCTUATION)))
-    return (F.pmod(plain, F.lit(WORD_BUCKETS)) + GRAM_BUCKETS).cast("int")
+    """Fine bucket of a word in lower case without punctuation around it."""
+    return F.pmod(F.xxhash64(F.btrim(F.lower(word), F.lit(PUNCTUATION))), F.lit(WORD_BUCKETS)).cast("int")
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -81,29 +81,38 @@ def quality_features(docs: DataFrame) -> DataFrame:
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_t")),
-        "gram_buckets": F.transform(F.concat("_h", "_t"), _gram_bucket),
+        "window_buckets": F.transform("_t", _gram_bucket),
         "word_buckets": F.transform("_w", _word_bucket),
     }).drop("_w", "_lines", "_h", "_t")
 
 
+def _log_ratios(counts: Counter, buckets: int, smoothing: float) -> list[float]:
+    corpus, target = (sum(counts[b, kind] for b in range(buckets)) for kind in ("corpus", "target"))
+    expected = [counts[b, "corpus"] * target / max(1, corpus) for b in range(buckets)]
+    return [round(log((counts[b, "target"] + smoothing) / (expected[b] + smoothing)), 4) for b in range(buckets)]
+
+
 def ratio_weights(features: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of trusted over corpus frequency.
 
     Counts cover every document; ``trusted`` (a bounded id list) marks those of the target.
     Smoothing adds some occurrences at the corpus rate, so that rare words, whose ratio is
-    chance, weigh nothing.  Without trusted text all weights are zero.  The result has one
-    number per bucket whatever the corpus.
+    chance, weigh nothing.  Without trusted text all weights are zero.  The result has the
+    weights of the n-grams' buckets, shared by words and windows, then those of the words'
+    fine buckets; its length does not depend on the corpus.
     """
     marked = features.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(F.concat("gram_buckets", "word_buckets")).alias("bucket"))
+    words_after = F.transform("word_buckets", lambda b: b + GRAM_BUCKETS)
+    grams = marked.select("trusted", F.explode(F.concat("window_buckets", words_after)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect()
-    weights = [0.0] * (GRAM_BUCKETS + WORD_BUCKETS)
-    for of_words, smoothing in ((False, SMOOTHING), (True, WORD_SMOOTHING)):
-        rows = [r for r in counts if (r["bucket"] >= GRAM_BUCKETS) == of_words]
-        corpus, target = sum(r["corpus"] for r in rows), sum(r["target"] for r in rows)
-        for r in rows:
-            weights[r["bucket"]] = round(log((r["target"] + smoothing) / (r["corpus"] * target / corpus + smoothing)), 4)
-    return weights
+    of_grams, of_words = Counter(), Counter()
+    for r in counts:
+        word = r["bucket"] - GRAM_BUCKETS
+        for kind in ("corpus", "target"):
+            of_grams[r["bucket"] % GRAM_BUCKETS, kind] += r[kind]
+            if word >= 0:
+                of_words[word, kind] += r[kind]
+    return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING) + _log_ratios(of_words, WORD_BUCKETS, WORD_SMOOTHING)
 
 
 def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
@@ -116,14 +125,15 @@ def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = TH
     as often as the corpus; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
     """
     weights = F.from_json(F.lit(str(ratio_weights(features, trusted))), "array<double>")
-    total = F.aggregate("gram_buckets", F.lit(0.0), lambda a, b: a + F.get(weights, b))
-    lacking = F.filter(F.transform("word_buckets", lambda b: F.get(weights, b)), lambda w: w < SHUNNED_WEIGHT)
+    total = F.aggregate(F.concat("word_buckets", "window_buckets"), F.lit(0.0),
+                        lambda a, b: a + F.get(weights, F.pmod(b, F.lit(GRAM_BUCKETS))))
+    lacking = F.filter(F.transform("word_buckets", lambda b: F.get(weights, b + GRAM_BUCKETS)), lambda w: w < SHUNNED_WEIGHT)
     shunned = F.aggregate(lacking, F.lit(0.0), lambda a, w: a + w)
     n_words = F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = features.withColumns({"base_failed": failed, "score": total / n_words, "shunned": shunned / n_words})
     good = (F.col("score") >= threshold) & (F.col("shunned") >= SHUNNED_THRESHOLD)
-    return scored.withColumn("kept", ~F.col("base_failed") & good).drop("gram_buckets", "word_buckets")
+    return scored.withColumn("kept", ~F.col("base_failed") & good).drop("word_buckets", "window_buckets")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
