@@ -42,8 +42,9 @@ def _gram_bucket(gram: Column) -> Column:
 
 
 def _word_bucket(word: Column) -> Column:
-    """Fine bucket of a word in lower case without punctuation around it."""
-    return F.pmod(F.xxhash64(F.btrim(F.lower(word), F.lit(PUNCTUATION))), F.lit(WORD_BUCKETS)).cast("int")
+    """Fine bucket of a word in lower case without punctuation around it, numbered after the windows' buckets."""
+    fine = F.pmod(F.xxhash64(F.btrim(F.lower(word), F.lit(PUNCTUATION))), F.lit(WORD_BUCKETS))
+    return (fine + GRAM_BUCKETS).cast("int")
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -71,10 +72,10 @@ def quality_features(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words.  Callers store the result: it is read twice.
     """
     text = F.coalesce("text", F.lit(""))
-    triples = F.arrays_zip("_h", *(F.slice("_h", F.lit(k), F.greatest(F.size("_h"), F.lit(1))) for k in (2, 3)))
+    starts = F.slice("_h", F.lit(1), F.greatest(F.size("_h") - 2, F.lit(0)))
     split = docs.withColumns({"_w": words(F.col("text")), "_lines": F.filter(F.split(text, "\n"), has_word)})
     hashed = split.withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w))).withColumn(
-        "_t", F.transform(F.slice(triples, F.lit(1), F.greatest(F.size("_h") - 2, F.lit(0))), lambda t: F.xxhash64(t)))
+        "_t", F.transform(starts, lambda h, i: F.xxhash64(h, F.get("_h", i + 1), F.get("_h", i + 2))))
     return hashed.withColumns({
         "n_words": F.size("_w").cast("long"),
         "word_chars": F.length(F.array_join("_w", "")).cast("long"),
@@ -92,18 +93,17 @@ def _log_ratios(counts: Counter, buckets: int, smoothing: float) -> list[float]:
     return [round(log((counts[b, "target"] + smoothing) / (expected[b] + smoothing)), 4) for b in range(buckets)]
 
 
-def ratio_weights(features: DataFrame, trusted: DataFrame) -> list[float]:
-    """Per bucket, the log of trusted over corpus frequency.
+def ratio_weights(features: DataFrame, trusted: DataFrame) -> tuple[list[float], list[float]]:
+    """Per bucket, the log of trusted over corpus frequency, coarse and fine.
 
     Counts cover every document; ``trusted`` (a bounded id list) marks those of the target.
     Smoothing adds some occurrences at the corpus rate, so that rare words, whose ratio is
-    chance, weigh nothing.  Without trusted text all weights are zero.  The result has the
-    weights of the n-grams' buckets, shared by words and windows, then those of the words'
-    fine buckets; its length does not depend on the corpus.
+    chance, weigh nothing.  Without trusted text all weights are zero.  The first list has the
+    weights of the n-grams' buckets, shared by words and windows, the second those of the words'
+    fine buckets; their lengths do not depend on the corpus.
     """
     marked = features.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    words_after = F.transform("word_buckets", lambda b: b + GRAM_BUCKETS)
-    grams = marked.select("trusted", F.explode(F.concat("window_buckets", words_after)).alias("bucket"))
+    grams = marked.select("trusted", F.explode(F.concat("window_buckets", "word_buckets")).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect()
     of_grams, of_words = Counter(), Counter()
     for r in counts:
@@ -112,7 +112,13 @@ def ratio_weights(features: DataFrame, trusted: DataFrame) -> list[float]:
             of_grams[r["bucket"] % GRAM_BUCKETS, kind] += r[kind]
             if word >= 0:
                 of_words[word, kind] += r[kind]
-    return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING) + _log_ratios(of_words, WORD_BUCKETS, WORD_SMOOTHING)
+    return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING), _log_ratios(of_words, WORD_BUCKETS, WORD_SMOOTHING)
+
+
+def _sum_of(weights: list[float], buckets: str) -> Column:
+    """The sum of the weights at the positions that the array column ``buckets`` lists."""
+    table = F.from_json(F.lit(str(weights)), "array<double>")
+    return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b))
 
 
 def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
@@ -124,11 +130,11 @@ def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = TH
     ``shunned``: the same sum over only those words that trusted text has less than a seventh
     as often as the corpus; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
     """
-    weights = F.from_json(F.lit(str(ratio_weights(features, trusted))), "array<double>")
-    total = F.aggregate(F.concat("word_buckets", "window_buckets"), F.lit(0.0),
-                        lambda a, b: a + F.get(weights, F.pmod(b, F.lit(GRAM_BUCKETS))))
-    lacking = F.filter(F.transform("word_buckets", lambda b: F.get(weights, b + GRAM_BUCKETS)), lambda w: w < SHUNNED_WEIGHT)
-    shunned = F.aggregate(lacking, F.lit(0.0), lambda a, w: a + w)
+    of_grams, of_words = ratio_weights(features, trusted)
+    by_bucket = of_grams * (1 + WORD_BUCKETS // GRAM_BUCKETS)  # words share the windows' weights
+    lacking = [0.0] * GRAM_BUCKETS + [w if w < SHUNNED_WEIGHT else 0.0 for w in of_words]
+    total = _sum_of(by_bucket, "window_buckets") + _sum_of(by_bucket, "word_buckets")
+    shunned = _sum_of(lacking, "word_buckets")
     n_words = F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = features.withColumns({"base_failed": failed, "score": total / n_words, "shunned": shunned / n_words})
