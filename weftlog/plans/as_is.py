@@ -7,9 +7,11 @@ Legacy pairing: settlements are keyed by normalised field 8 and statistics by fi
 3; statistics lines get the wall-clock time appended; matching follows arrival order, so
 a record pairs with the previous record of its key when that one came from the other
 side, with no time bound; paired lines are concatenated without a separator.  Its
-timers fire only when bounded input ends: then, if a key's last record is a settlement,
-every settlement that arrived while no statistics line was waiting is released again
-(even if it was paired later), and if it is a statistics line, that line is released.
+timers fire only when bounded input ends.  A match cancels the timer of the record that waited
+last, so a key has a timer left only if a waiting record's next record is none or of its own
+side.  Then, if the key's last record is a settlement, every settlement that arrived while
+no statistics line was waiting is released again (even if it was paired later), and if it is
+a statistics line, that line is released.  Timers of one key are taken to differ in time.
 
 Legacy reconciliation: orders (create lines included, under the empty tx_id) and
 transactions are matched in arrival order; the arriving record of a match is stored
@@ -50,7 +52,11 @@ def pair_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stat_id").alias("id"),
         F.concat(F.col("value"), F.lit("|"), format_utc(F.current_timestamp())).alias("line"),
     )
-    rows = left.unionByName(right).where(F.col("key").isNotNull())
+    return pair_in_arrival_order(left.unionByName(right).where(F.col("key").isNotNull()))
+
+
+def pair_in_arrival_order(rows: DataFrame) -> DataFrame:
+    """Pairs and released rows of ``rows`` (key, received_at, side 0 or 1, id, line)."""
     n = neighbours(rows, "key", ["received_at", "side", "id"], floor_time("received_at", "1 hour"),
                    ["side", "id", "line"])
     prev, nxt = F.col("_prev"), F.col("_next")
@@ -63,13 +69,15 @@ def pair_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("side") == 1, F.concat(prev["line"], F.col("line")))
         .otherwise(F.concat(F.col("line"), prev["line"])).alias("line"),
     )
-    last = n.where(nxt.isNull()).select("key", F.col("side").alias("_last_side"))
-    waiting = n.where((F.col("side") == 0) & (prev.isNull() | (prev["side"] == 0)))
-    released_left = waiting.join(last.where(F.col("_last_side") == 0), "key").select(
+    waiting = n.where(~matched)
+    timed = waiting.where(nxt.isNull() | (nxt["side"] == F.col("side"))).select("key").distinct()
+    last = n.where(nxt.isNull()).join(timed, "key", "left_semi")
+    ends_left = last.where(F.col("side") == 0).select("key")
+    released_left = waiting.where(F.col("side") == 0).join(ends_left, "key", "left_semi").select(
         "key", F.col("id").alias("log_id"), F.lit(None).cast("long").alias("stat_id"),
         F.lit("left_only").alias("status"), "line",
     )
-    released_right = n.where(nxt.isNull() & (F.col("side") == 1)).select(
+    released_right = last.where(F.col("side") == 1).select(
         "key", F.lit(None).cast("long").alias("log_id"), F.col("id").alias("stat_id"),
         F.lit("right_only").alias("status"), "line",
     )
