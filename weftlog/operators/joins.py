@@ -98,29 +98,24 @@ def window_left_join_first_only(
     record with the smallest ``(left_time, left_seq)`` is paired (with every right
     record) and the group's other left records give nothing.
 
-    The first record per group comes from a partial aggregate, not a window function,
-    so a hot group is combined map-side instead of landing whole on one task.
+    The first record per group comes from a partial aggregate and meets the right records;
+    the left records of groups without any come from an anti join, in which a hot group can
+    be split at run time.
     """
-    lw = left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull()).withColumn(
-        "window_start", floor_time(left_time, size)
-    )
-    rw = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).withColumn(
-        "window_start", floor_time(right_time, size)
-    )
-    first = lw.groupBy(key, "window_start").agg(
-        F.min(F.struct(F.col(left_time), F.col(left_seq))).alias("_first")
-    )
-    has_right = rw.groupBy(key, "window_start").agg(F.lit(True).alias("_has_right"))
-    flagged = lw.join(first, [key, "window_start"]).join(has_right, [key, "window_start"], "left")
-    is_first = F.struct(F.col(left_time), F.col(left_seq)) == F.col("_first")
-    kept = flagged.where(F.col("_has_right").isNull() | is_first).select(
-        key, "window_start", _struct_of(left).alias("left")
-    )
-    rs = rw.select(key, "window_start", _struct_of(right).alias("right"))
-    joined = kept.join(rs, [key, "window_start"], "left")
-    return joined.withColumn(
-        "status", F.when(F.col("right").isNull(), "left_only").otherwise("matched")
+
+    def placed(df: DataFrame, time: str, side: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+            key, floor_time(time, size).alias("window_start"), _struct_of(df).alias(side)
+        )
+
+    lw, rw = placed(left, left_time, "left"), placed(right, right_time, "right")
+    order = F.struct(F.col("left")[left_time], F.col("left")[left_seq])
+    first = lw.groupBy(key, "window_start").agg(F.min_by("left", order).alias("left"))
+    matched = first.join(rw, [key, "window_start"]).withColumn("status", F.lit("matched"))
+    alone = lw.join(rw.select(key, "window_start"), [key, "window_start"], "left_anti").withColumns(
+        {"right": F.lit(None).cast(rw.schema["right"].dataType), "status": F.lit("left_only")}
     )
+    return matched.unionByName(alone)
 
 
 def window_cogroup(
@@ -230,9 +225,10 @@ def pair_adjacent(
     spread = with_halo_views(rows, "_t", width, to)
 
     w = Window.partitionBy("_k", "_v").orderBy("_t", "_side", "_seq")
-    neighbour = F.struct("_t", "_side", "_l", "_r")
+    before = F.lag(F.struct("_t", "_side", "_l", "_r")).over(w)
+    after = F.lead(F.struct("_t", "_side")).over(w)
     seen = spread.select(
-        "*", F.lag(neighbour, 1).over(w).alias("_prev"), F.lead(neighbour, 1).over(w).alias("_next")
+        "*", before.alias("_prev"), after.alias("_next")
     ).where(F.col("_own"))
 
     prev, nxt = F.col("_prev"), F.col("_next")

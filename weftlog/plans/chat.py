@@ -39,12 +39,14 @@ def word_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum(spark: SparkSession, data_dir: str, bucket: str = "5 minutes") -> DataFrame:
     """For each token in chat order (sent_at, msg_id, position), the running number of
-    occurrences of its word so far."""
+    occurrences of its word so far.
+
+    One task ranks a word's tokens of one ``bucket`` of time; make it shorter for busier chats."""
     t = aggregates.tokenize(_chat(spark, data_dir), keep=("msg_id", "sent_at"))
     out = aggregates.running_count(
-        t, key="word", order=["sent_at", "msg_id", "position"], bucket=floor_time("sent_at", "1 hour")
+        t, key="word", order=["sent_at", "msg_id", "position"], bucket=floor_time("sent_at", bucket)
     )
     return out.select("msg_id", "position", "word", "running_count")
 

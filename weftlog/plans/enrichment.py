@@ -8,7 +8,7 @@ no partner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftlog.functions.text import join_fields
@@ -92,23 +92,26 @@ def window_left_join_first_only(spark: SparkSession, data_dir: str, size: str =
     )
 
 
-def _render(left_fields: F.Column, right_fields: F.Column, pad_width: int) -> F.Column:
-    padded = F.coalesce(right_fields, F.array_repeat(F.lit(PAD), pad_width))
-    return join_fields(F.concat(left_fields, padded))
+def _render(left_line: Column, right_line: Column, pad_width: int) -> Column:
+    return F.concat_ws("|", left_line, F.coalesce(right_line, F.lit("|".join([PAD] * pad_width))))
+
+
+def _with_lines(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their fields joined to one ``line``, which shuffles cheaper than an array."""
+    return (left.select("log_id", KEY, "settle_time", join_fields(F.col("fields")).alias("line")),
+            right.select("stat_id", KEY, "received_at", "ingest_time", join_fields(records.stats_with_time(right)).alias("line")))
 
 
 def enrich_rows(left: DataFrame, right: DataFrame, pad_width: int = ENRICHED_RIGHT_WIDTH) -> DataFrame:
     """Settlement lines joined with the day's statistics lines of the same player."""
-    rs = right.select("stat_id", KEY, "received_at", records.stats_with_time(right).alias("rfields"))
+    ls, rs = _with_lines(left, right)
     j = joins.window_left_join(
-        left.select("log_id", KEY, "settle_time", F.col("fields").alias("lfields")),
-        rs, key=KEY, left_time="settle_time", right_time="received_at", size=DAY,
-    )
+        ls, rs.drop("ingest_time"), key=KEY, left_time="settle_time", right_time="received_at", size=DAY)
     return j.select(
         F.col("left.log_id").alias("log_id"),
         F.col("right.stat_id").alias("stat_id"),
         "status",
-        _render(F.col("left.lfields"), F.col("right.rfields"), pad_width).alias("line"),
+        _render(F.col("left.line"), F.col("right.line"), pad_width).alias("line"),
     )
 
 
@@ -150,18 +153,16 @@ def enrich_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy job's literal output: in a (player, day) group with statistics only
     the earliest settlement is emitted (once per statistics line); settlements of a
     group without statistics are padded with nine ``-1`` fields (66 fields)."""
-    left = _left(spark, data_dir)
-    right = _right(spark, data_dir)
-    rs = right.select("stat_id", KEY, "received_at", records.stats_with_time(right).alias("rfields"))
+    ls, rs = _with_lines(_left(spark, data_dir), _right(spark, data_dir))
     j = joins.window_left_join_first_only(
-        left.select("log_id", KEY, "settle_time", F.col("fields").alias("lfields")),
-        rs, key=KEY, left_time="settle_time", right_time="received_at", left_seq="log_id", size=DAY,
+        ls, rs.drop("ingest_time"), key=KEY, left_time="settle_time", right_time="received_at", left_seq="log_id",
+        size=DAY,
     )
     return j.select(
         F.col("left.log_id").alias("log_id"),
         F.col("right.stat_id").alias("stat_id"),
         "status",
-        _render(F.col("left.lfields"), F.col("right.rfields"), 9).alias("line"),
+        _render(F.col("left.line"), F.col("right.line"), 9).alias("line"),
     )
 
 
@@ -186,17 +187,19 @@ def tag_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return u.select("side", "id", KEY, "event_time", F.col("payload").alias("fields"))
 
 
-def _partner_counts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each settlement with the number of statistics records in its (player, day).
+def _partner_counts(left: DataFrame, right: DataFrame, *by: str) -> DataFrame:
+    """Settlements per player and day (and ``by``), with the statistics records they find there.
 
-    Counting right records per window first and joining the counts avoids building
-    the fan-out of the join just to count it.
+    Both sides are counted before they are joined, so neither the fan-out of the join nor a
+    hot player's rows meet in one task.
     """
-    lw = left.select("log_id", "world_id", KEY, "settle_time", floor_time("settle_time", DAY).alias("window_start"))
+    own = left.groupBy(*by, KEY, floor_time("settle_time", DAY).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("settlements")
+    )
     counts = right.groupBy(KEY, floor_time("received_at", DAY).alias("window_start")).agg(
         F.count(F.lit(1)).alias("partners")
     )
-    return lw.join(counts, [KEY, "window_start"], "left").withColumn(
+    return own.join(counts, [KEY, "window_start"], "left").withColumn(
         "partners", F.coalesce(F.col("partners"), F.lit(0)).cast("bigint")
     )
 
@@ -204,15 +207,15 @@ def _partner_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 def partner_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many settlements find 0, 1, 2, ... statistics records in their day window."""
     pc = _partner_counts(_left_keys(spark, data_dir), _right(spark, data_dir))
-    return pc.groupBy("partners").agg(F.count(F.lit(1)).alias("settlements"))
+    return pc.groupBy("partners").agg(F.sum("settlements").alias("settlements"))
 
 
 def enrichment_rate_by_world_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of settlements per world and UTC day that found statistics."""
-    pc = _partner_counts(_left_keys(spark, data_dir), _right(spark, data_dir))
+    pc = _partner_counts(_left_keys(spark, data_dir), _right(spark, data_dir), "world_id")
     agg = pc.groupBy("world_id", "window_start").agg(
-        F.count(F.lit(1)).alias("settlements"),
-        F.count(F.when(F.col("partners") > 0, 1)).alias("matched"),
+        F.sum("settlements").alias("settlements"),
+        F.sum(F.when(F.col("partners") > 0, F.col("settlements")).otherwise(0)).alias("matched"),
     )
     return agg.withColumn("rate", F.col("matched") / F.col("settlements"))
 
@@ -243,7 +246,7 @@ def player_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_without_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics records with no settlement of the same player on the same UTC day."""
-    left_days = _left_keys(spark, data_dir).select(KEY, floor_time("settle_time", DAY).alias("window_start"))
+    left_days = _left_keys(spark, data_dir).select(KEY, floor_time("settle_time", DAY).alias("window_start")).distinct()
     right = _right(spark, data_dir).withColumn("window_start", floor_time("received_at", DAY))
     lone = right.join(left_days, [KEY, "window_start"], "left_anti")
     return lone.select("stat_id", KEY, "window_start", "received_at")
@@ -310,21 +313,14 @@ def pair_settlements(spark: SparkSession, data_dir: str, timeout: str = "3 secon
     """
     out_dir = work_dir(spark, "pair_settlements")
     quarantine_invalid(spark, data_dir, f"{out_dir}/quarantine")
-    left = _left(spark, data_dir).select("log_id", KEY, "settle_time", "fields")
-    stats = _right(spark, data_dir)
-    right = stats.where(F.get(F.col("fields"), 0) != records.NULL_MARK).select(
-        "stat_id", KEY, "ingest_time", records.stats_with_time(stats).alias("rfields")
-    )
-    p = pair_rows(left, right, "ingest_time", timeout)
-    line = F.concat(
-        F.coalesce(F.col("left.fields"), F.array().cast("array<string>")),
-        F.coalesce(F.col("right.rfields"), F.array().cast("array<string>")),
-    )
+    unmarked = _right(spark, data_dir).where(F.get(F.col("fields"), 0) != records.NULL_MARK)
+    left, right = _with_lines(_left(spark, data_dir), unmarked)
+    p = pair_rows(left, right.drop("received_at"), "ingest_time", timeout)
     result = p.select(
         F.col("left.log_id").alias("log_id"),
         F.col("right.stat_id").alias("stat_id"),
         "status",
-        join_fields(line).alias("line"),
+        F.concat_ws("|", "left.line", "right.line").alias("line"),
     )
     result.write.parquet(f"{out_dir}/rows")
     written = spark.read.parquet(f"{out_dir}/rows")
