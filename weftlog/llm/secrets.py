@@ -30,7 +30,11 @@ _VALUE = r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;#+(){}\[\]]
 _PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?:=>|:=|[=:])[ \t]*""" + _VALUE)
 _MORE = re.compile(r"[ \t]*\+[ \t]*" + _VALUE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_PLACEHOLDER = re.compile(r"[$<{%]|example|changeme|placeholder|your[_-]|xxxx", re.I)
+_STAND_IN = re.compile(r"example|changeme|placeholder|your[_-]|xxxx", re.I)
+# A literal of nothing but variables to fill in: ${NAME}, $NAME, <name>, {{name}}, {name}, %NAME%, %(name)s.  Names have digits
+# only at the end of a part, unlike random strings.
+_VARIABLE_NAME = r"_*[A-Za-z]+\d*(?:[ _.:-][A-Za-z]+\d*)*"
+_VARIABLES = re.compile(r"(?:(?:\$\{N\}|\$N|<N(?:>|\Z)|\$?\{\{ ?N ?\}\}|\{N\}|%N%|%\(N\)s)[:/.@_-]*)+".replace("N", _VARIABLE_NAME))
 # How strongly a word in a name points to a secret.
 _SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
               "credentials": 0.9, "private": 0.7, "key": 0.7, "auth": 0.7, "signature": 0.6, "salt": 0.6}
@@ -42,7 +46,9 @@ def _name_weight(name: str) -> float:
 
 def _randomness(literal: str) -> float:
     """0 to 1: the literal's information, 1 from 40 bits on; 0 for placeholders and plain words."""
-    if len(literal) < 8 or _PLACEHOLDER.search(literal) or " " in literal or literal.isalpha() and literal.islower():
+    if len(literal) < 8 or " " in literal or literal.isalpha() and literal.islower():
+        return 0.0
+    if _STAND_IN.search(literal) or _VARIABLES.fullmatch(literal):
         return 0.0
     return min(1.0, -sum(n * log2(n / len(literal)) for n in Counter(literal).values()) / 40)
 
