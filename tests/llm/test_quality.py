@@ -49,6 +49,16 @@ def test_fluent_text_with_abusive_words_goes(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(200))
 
 
+def test_few_labels_tell_abusive_words_from_rare_ones(spark):
+    """Made-up insults in a few texts, and a harmless name that only one text has, many times."""
+    rng = random.Random(5)
+    clean = [sentence(rng, 200) for _ in range(200)] + [sentence(rng, 180) + " Marabel" * 2 + " w1 Marabel w2" * 5]
+    abusive = [sentence(rng, 90) + " vilewort grubling" for _ in range(16)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 200, 2)], "doc_id long, quality int, toxic int")
+    kept = keep_good(documents(spark, clean + abusive), labels)
+    assert {r.doc_id for r in kept.collect()} == set(range(201))
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, [sentence(random.Random(3), 100)])
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

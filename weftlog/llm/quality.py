@@ -1,10 +1,11 @@
 """Quality filtering: surface rules and a log-likelihood ratio against trusted text.
 
 Words and three-word windows are hashed into a fixed number of buckets.  Two multinomials
-over the buckets, one of a trusted sample and one of the whole corpus, give every bucket
+over the buckets, one of all trusted text and one of the whole corpus, give every bucket
 a weight, the log of their ratio.  A document scores the sum of its weights per word;
 below ``threshold`` it is dropped.  Fluent text with some abusive words scores like clean
-text overall, so the words that trusted text all but lacks are also summed on their own.
+text overall, so the words that trusted text all but lacks are also summed on their own.  A
+likelihood ratio test on the number of documents with a word tells them from chance.
 Everything runs as DataFrame expressions.
 """
 
@@ -21,9 +22,10 @@ from weftlog.sources import read_table
 
 GRAM_BUCKETS = 1 << 14
 WORD_BUCKETS = 1 << 16
-MAX_TRUSTED = 20_000
 SMOOTHING = 10.0
-WORD_SMOOTHING = 3.0
+WORD_SMOOTHING = 0.5
+# Twice the log-likelihood ratio that one word in 10,000 exceeds by chance.
+LEAST_EVIDENCE = 15.1
 THRESHOLD = -0.1
 SHUNNED_WEIGHT = -2.0
 SHUNNED_THRESHOLD = -0.04
@@ -31,10 +33,9 @@ PUNCTUATION = ".,;:!?()\"'"
 MIN_WORDS = 50
 
 
-def trusted_ids(labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """At most ``max_trusted`` ids of documents labelled good and not toxic, chosen by hash."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    return good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """The ids of all documents labelled good and not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
 
 
 def _gram_bucket(gram: Column) -> Column:
@@ -93,26 +94,42 @@ def _log_ratios(counts: Counter, buckets: int, smoothing: float) -> list[float]:
     return [round(log((counts[b, "target"] + smoothing) / (expected[b] + smoothing)), 4) for b in range(buckets)]
 
 
+def _shunned_weights(counts: Counter) -> list[float]:
+    """The log ratio of the words that trusted text lacks beyond chance, 0 for all others."""
+    corpus, target = (sum(counts[b, kind] for b in range(WORD_BUCKETS)) for kind in ("corpus", "target"))
+    part = lambda seen, expected: seen * log(seen / expected) if seen else 0.0
+
+    def weight(n: int, k: int) -> float:
+        expected = n * target / max(1, corpus)
+        ratio = log((k + WORD_SMOOTHING) / (expected + WORD_SMOOTHING))
+        if ratio >= SHUNNED_WEIGHT or 2 * (part(k, expected) + part(n - k, n - expected)) < LEAST_EVIDENCE:
+            return 0.0
+        return round(ratio, 4)
+
+    return [weight(counts[b, "corpus"], counts[b, "target"]) for b in range(WORD_BUCKETS)]
+
+
 def ratio_weights(features: DataFrame, trusted: DataFrame) -> tuple[list[float], list[float]]:
     """Per bucket, the log of trusted over corpus frequency, coarse and fine.
 
-    Counts cover every document; ``trusted`` (a bounded id list) marks those of the target.
-    Smoothing adds some occurrences at the corpus rate, so that rare words, whose ratio is
-    chance, weigh nothing.  Without trusted text all weights are zero.  The first list has the
-    weights of the n-grams' buckets, shared by words and windows, the second those of the words'
-    fine buckets; their lengths do not depend on the corpus.
+    Counts cover every document; those whose ids ``trusted`` has are the target.  The first list
+    has the weights of the n-grams' buckets, shared by words and windows.  Smoothing adds some
+    occurrences at the corpus rate, so that rare n-grams, whose ratio is chance, weigh nothing.
+    The second list has the weights of the words' fine buckets, from the number of documents with
+    a word, and is zero for all but the words that trusted text lacks.  Without trusted text all
+    weights are zero.  The lists' lengths do not depend on the corpus.
     """
-    marked = features.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(F.concat("window_buckets", "word_buckets")).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect()
+    documents = F.transform(F.array_distinct("word_buckets"), lambda b: b + WORD_BUCKETS)  # numbered after the words
     of_grams, of_words = Counter(), Counter()
-    for r in counts:
-        word = r["bucket"] - GRAM_BUCKETS
-        for kind in ("corpus", "target"):
-            of_grams[r["bucket"] % GRAM_BUCKETS, kind] += r[kind]
+    for kind, docs in (("corpus", features), ("target", features.join(trusted, "doc_id", "left_semi"))):
+        grams = docs.select(F.explode(F.concat("window_buckets", "word_buckets", documents)).alias("bucket"))
+        for bucket, n in grams.groupBy("bucket").count().collect():
+            word = bucket - GRAM_BUCKETS - WORD_BUCKETS
             if word >= 0:
-                of_words[word, kind] += r[kind]
-    return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING), _log_ratios(of_words, WORD_BUCKETS, WORD_SMOOTHING)
+                of_words[word, kind] += n
+            else:
+                of_grams[bucket % GRAM_BUCKETS, kind] += n
+    return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING), _shunned_weights(of_words)
 
 
 def _sum_of(weights: list[float], buckets: str) -> Column:
@@ -127,12 +144,12 @@ def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = TH
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in repeated
     three-word windows.  ``score``: the sum of the n-grams' weights per word, 0 without words.
-    ``shunned``: the same sum over only those words that trusted text has less than a seventh
-    as often as the corpus; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
+    ``shunned``: the same sum over only those words that less than a seventh as many trusted
+    documents have as expected, beyond chance; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
     """
     of_grams, of_words = ratio_weights(features, trusted)
     by_bucket = of_grams * (1 + WORD_BUCKETS // GRAM_BUCKETS)  # words share the windows' weights
-    lacking = [0.0] * GRAM_BUCKETS + [w if w < SHUNNED_WEIGHT else 0.0 for w in of_words]
+    lacking = [0.0] * GRAM_BUCKETS + of_words
     total = _sum_of(by_bucket, "window_buckets") + _sum_of(by_bucket, "word_buckets")
     shunned = _sum_of(lacking, "word_buckets")
     n_words = F.greatest("n_words", F.lit(1))
