@@ -21,6 +21,25 @@ def test_a_page_keeps_only_its_article():
     assert main_text("plain < text", None) == "plain < text"
 
 
+def test_the_whole_article_is_kept():
+    body = f"<div class=body>{'<p>Words of the article.</p>' * 40}</div>"
+    words = "\n".join(["Words of the article."] * 40)
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body><nav>Menu</nav><{tag}><h1>Title</h1><p>Lead</p>{body}</{tag}></body>", None) == f"Title\nLead\n{words}"
+    parts = f"<article><header><h1>Title</h1></header>{body}<section><p>More.</p></section></article>"
+    assert main_text(f"<body>{parts}<div>Elsewhere</div></body>", None) == f"Title\n{words}\nMore."
+
+
+def test_layout_classes_do_not_drop_the_article():
+    text = "<p>Words of the article.</p>" * 40
+    words = "\n".join(["Words of the article."] * 40)
+    side = "<div class=sidebar><p>Side</p></div>"
+    for page in (f"<div class='content-sidebar-wrap'><main>{text}</main>{side}</div>", f"<main class='no-sidebar'>{text}{side}</main>",
+                 f"<article class='post has-comments'>{text}<div id=comments><p>{'No. ' * 900}</p></div></article>",
+                 f"<div class='content-sidebar-wrap'><div class=text>{text}</div>{side}</div>"):
+        assert main_text(f"<body><div class=top>Site</div>{page}</body>", None) == words
+
+
 def test_pages_of_a_host_agree(spark):
     long, short = "<p>Words of the article.</p>" * 40, "<p>Brief.</p>"
     promo = f"<div class='teaser'>{'<p>Read this too.</p>' * 9}</div>"

@@ -3,12 +3,14 @@
 Each page votes for the container that holds most of its running text, written as a path of
 tags and classes without numbers.  Spark sums the votes per host, and every page is then
 read at its host's winning path.  Menus, headers, footers, sidebars, notices, adverts,
-forms, comments and scripts are left out by tag, role or class.
+forms, comments and scripts are left out by tag, role or class, but no class makes a page
+lose its article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -39,32 +41,57 @@ _ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "spo
           "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "pagination", "pager",
           "widget", "toolbar", "masthead", "skip", "form"}
 
+Block = tuple[str, str, float, bool]
 
-def _describe(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """A container's part of the path, and whether it is left out."""
+
+def _describe(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, bool]:
+    """A container's part of the path, whether it is left out, and whether its class or id speaks for that."""
     if len(attributes) < 3:
-        return tag, tag in _DROPPED or tag == "header" and not inside_article
+        return tag, tag in _DROPPED or tag == "header" and not inside_article, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
     marks = {w.lower() for w in _WORD.findall(names)}
-    dropped = (tag in _DROPPED or bool(marks & _ASIDE) or values.get("role", "").lower() in _ROLES or "hidden" in values
+    dropped = (tag in _DROPPED or values.get("role", "").lower() in _ROLES or "hidden" in values
                or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-               or (tag == "header" or "header" in marks) and not inside_article)
+               or tag == "header" and not inside_article)
+    marked = bool(marks & _ASIDE) or "header" in marks and not inside_article
     classes = re.sub(r"\d+", "0", values.get("class", "")).split()
-    return ".".join([tag, *sorted(classes)]), dropped and tag not in ("html", "body")
+    name = ".".join([tag, *sorted(classes)])
+    return name, dropped and tag not in ("html", "body"), marked and tag not in ("html", "body", "main", "article")
+
 
+def _without_asides(blocks: list[tuple[Block, tuple[int, ...]]], article: tuple[int, ...] | None) -> list[Block]:
+    """The blocks outside marked containers, each block given with the numbers of those around it.
 
-def read_blocks(html: str | None) -> list[tuple[str, str, float]]:
-    """``(path, text, share of link text)`` of every block of a page that is not left out."""
+    A marked container is only a wrapper, and stays, if it holds most of the running text and also
+    the page's ``article`` (given by the containers around it).  On pages without one, it must
+    hold a title or nearly all running text.
+    """
+    sizes: Counter[int] = Counter()
+    total, titled = 0, set()
+    for (_, text, linked, title), around in blocks:
+        size = 0 if title else int(len(text) * (1 - linked))
+        total += size
+        titled.update(around if title else ())
+        for k in around:
+            sizes[k] += size
+    holds_article = lambda k: k in article if article is not None else k in titled or 20 * sizes[k] >= 19 * total
+    wrappers = {k for k, size in sizes.items() if 2 * size > total and holds_article(k)}
+    return [block for block, around in blocks if wrappers.issuperset(around)]
+
+
+def read_blocks(html: str | None) -> list[Block]:
+    """``(path, text, share of link text, whether a title)`` of every block of a page that is not left out."""
     html = html or ""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
-    blocks, text, linked, in_link, at = [], [], 0, False, 0
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, left out, marked containers
+    blocks, text, linked, in_link, at, title = [], [], 0, False, 0, False
+    articles: dict[str, tuple[int, ...]] = {}
 
     def close_block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
         if whole:
-            blocks.append((stack[-1][1], whole, min(1.0, linked / len(whole))))
+            blocks.append(((stack[-1][1], whole, min(1.0, linked / len(whole)), title), stack[-1][3]))
         text.clear()
         linked = 0
 
@@ -87,7 +114,7 @@ def read_blocks(html: str | None) -> list[tuple[str, str, float]]:
             text.append(" ")
         elif tag in _BLOCKS:
             close_block()
-            in_link = False
+            in_link, title = False, tag == "h1" and not mark[1]
             if tag in _CONTAINERS and mark[1]:
                 depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), None)
                 del stack[depth or len(stack) :]
@@ -95,16 +122,44 @@ def read_blocks(html: str | None) -> list[tuple[str, str, float]]:
                 if tag == "body":  # an unclosed head ends here
                     stack = [s for s in stack if s[0] != "head"]
                 article = any(s[0] in ("article", "main") for s in stack)
-                name, dropped = _describe(tag, mark[3], article)
-                stack.append((tag, f"{stack[-1][1]}/{name}", dropped or stack[-1][2]))
+                name, dropped, marked = _describe(tag, mark[3], article)
+                around = (*stack[-1][3], at) if marked else stack[-1][3]
+                stack.append((tag, f"{stack[-1][1]}/{name}", dropped or stack[-1][2], around))
+                if tag in ("main", "article") and not stack[-1][2]:
+                    articles.setdefault(tag, around)
     close_block()
-    return blocks
+    return _without_asides(blocks, articles.get("main", articles.get("article")))
+
+
+def _widen(best: str, blocks: list[Block]) -> str:
+    """The container of the whole article, of which ``best`` holds the most.
+
+    That is the nearest article or main around it.  Beyond, and on pages without either, a parent
+    is taken if all it adds is a title, text of its own or, outside articles, sections of running text.
+    """
+    steps = best.split("/")
+    tags = [s.split(".")[0] for s in steps]
+    depth = max((k for k, tag in enumerate(tags) if tag in ("article", "main")), default=None)
+    sections = () if depth is not None else ("section", "header", "table", "ul", "ol", "dl", "blockquote", "figure")
+    at = widest = len(steps) if depth is None else depth + 1
+    while at > 1:
+        inner, at = "/".join(steps[:at]), at - 1
+        outer = "/".join(steps[:at])
+        added = [b for b in blocks if (b[0] == outer or b[0].startswith(f"{outer}/")) and b[0] != inner and not b[0].startswith(f"{inner}/")]
+        if not all(title or linked < 0.5 and (path == outer or re.split(r"[./]", path[len(outer) + 1 :])[0] in sections)
+                   for path, _, linked, title in added):
+            break
+        widest = at if added else widest
+    return "/".join(steps[:widest])
 
 
-def vote(blocks: list[tuple[str, str, float]]) -> tuple[str, int]:
-    """The deepest container with four fifths of a page's running text, and its characters."""
+def vote(blocks: list[Block]) -> tuple[str, int]:
+    """The container of a page's article, and its characters of running text.
+
+    It is found from the deepest container with four fifths of the page's running text.
+    """
     sizes: dict[str, int] = {}
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         size = int(len(text) * (1 - linked))
         steps = path.split("/")
         for k in range(1, len(steps) + 1):
@@ -112,13 +167,14 @@ def vote(blocks: list[tuple[str, str, float]]) -> tuple[str, int]:
             sizes[part] = sizes.get(part, 0) + size
     total = sizes.get("", 0)
     best = max((p for p, n in sizes.items() if 5 * n >= 4 * total), key=lambda p: (p.count("/"), sizes[p], p), default="")
+    best = _widen(best, blocks)
     return best, sizes.get(best, 0)
 
 
 def main_text(html: str | None, winner: str | None) -> str:
     """The page's blocks under ``winner``, or under its own choice if it has no such container."""
     blocks = read_blocks(html)
-    under = lambda top: [text for path, text, _ in blocks if path == top or path.startswith(f"{top}/")]
+    under = lambda top: [text for path, text, *_ in blocks if path == top or path.startswith(f"{top}/")]
     return "\n".join((under(winner) if winner is not None else []) or under(vote(blocks)[0]))
 
 
