@@ -24,6 +24,13 @@ def test_code_lengths_are_those_of_a_prefix_code():
     assert (np.exp(-_code_lengths(counts)).sum(-1) <= 1 + 1e-9).all()
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(k, "aaa bbb aab " * 9, "x") for k in range(3000)] + [(3000 + k, "ccd dcd ddc " * 9, "y") for k in range(5)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20)
+    assert model.languages == ["x", "y"]
+    assert [r.lang_pred for r in identify(documents(spark, ["aab bbb", "dcd ccd"]), model).orderBy("doc_id").collect()] == ["x", "y"]
+
+
 def test_odd_rows(spark):
     rows = [(1, "aaa bbb aab " * 9, "x"), (2, "éé çé éç " * 9, "y"), (3, None, "x"), (4, "zz", None)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")

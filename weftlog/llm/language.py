@@ -74,13 +74,16 @@ class LanguageModel:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS, alphabet: int = ALPHABET) -> LanguageModel:
     """A model of the languages in ``labelled`` (doc_id, text, lang).
 
-    Fits on about ``rows`` rows, chosen by a hash of their id; rows without text or language
-    are left out.  The most frequent bytes are symbols of their own, the rest share one.
+    Fits on about ``rows`` rows, chosen by a hash of their id, with an equal part for each language;
+    languages with fewer rows are learned from all they have.  Rows without text or language are
+    left out.  The most frequent bytes are symbols of their own, the rest share one.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + (share == 1))
-    languages = [r["lang"] for r in chosen.select("lang").distinct().orderBy("lang").collect()]
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    bars = [F.lit(x) for lang, n in sizes.items() for x in (lang, min(1 << 30, (rows << 30) // (len(sizes) * n)))]
+    bar = F.element_at(F.create_map(*bars), F.col("lang")) if sizes else F.lit(0)
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < bar)
 
     def count(width: int, classes: np.ndarray) -> dict[str, np.ndarray]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
