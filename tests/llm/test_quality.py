@@ -62,5 +62,11 @@ def test_few_labels_tell_abusive_words_from_rare_ones(spark):
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, [sentence(random.Random(3), 100)])
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert score_quality(quality_features(docs), trusted_ids(none)).first().kept
+    assert score_quality(docs, trusted_ids(none)).first().kept
     assert keep_good(docs.limit(0), none).count() == 0
+
+
+def test_columns_named_like_results_stay_the_callers(spark):
+    docs = documents(spark, [sentence(random.Random(6), 100)]).selectExpr("*", "'mine' n_words", "'mine' kept", "7 word_buckets")
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert keep_good(docs, none).collect() == docs.collect()

@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftlog.llm.common import has_word, let, materialise, words
+from weftlog.llm.common import has_word, let, words
 from weftlog.sources import read_table
 
 GRAM_BUCKETS = 1 << 14
@@ -51,33 +51,33 @@ def _word_bucket(word: Column) -> Column:
 def _repeated_words(windows: Column) -> Column:
     """Words that lie in a three-word window found at least twice, from the windows' hashes.
 
-    Each hash has its lowest part replaced by its position, so that equal windows sort next
-    to each other; most texts have no repeat and skip this.
+    Sorting the hashes with their positions puts equal windows next to each other; most texts
+    have no repeat and skip this.
     """
-    n = F.size(windows)
-    half = lambda h: F.shiftright(h, 1)
-    marked = F.sort_array(F.transform(windows, lambda h, i: half(h) - F.pmod(half(h), n) + i))
-    group = lambda x: x - F.pmod(x, n)
-    paired = lambda s: lambda x, i: (group(x) == F.coalesce(group(F.get(s, i + 1)), x + n)) | (
-        group(x) == F.coalesce(group(F.when(i > 0, F.get(s, i - 1))), x + n))
-    starts = let(marked, lambda s: F.sort_array(F.transform(F.filter(s, paired(s)), lambda x: F.pmod(x, n))))
-    first = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    same = lambda s, x, i: F.coalesce(x["h"] == F.get(s, i)["h"], F.lit(False))
+    paired = lambda s: F.filter(s, lambda x, i: same(s, x, i + 1) | ((i > 0) & same(s, x, F.greatest(i - 1, F.lit(0)))))
+    starts = let(placed, lambda s: F.sort_array(F.transform(paired(s), lambda x: x["at"])))
+    first = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
     step = lambda a, p: F.struct((a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last"))
     covered = F.aggregate(starts, first, step, lambda a: a["n"])
-    return F.when(F.size(F.array_distinct(windows)) == n, F.lit(0).cast("long")).otherwise(covered)
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(covered).cast("long")
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hashes of their words (``_h``) and of their three-word windows (``_t``)."""
+    starts = F.slice("_h", F.lit(1), F.greatest(F.size("_h") - 2, F.lit(0)))
+    return docs.withColumn("_w", words(F.col("text"))).withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w))).withColumn(
+        "_t", F.transform(starts, lambda h, i: F.xxhash64(h, F.get("_h", i + 1), F.get("_h", i + 2))))
 
 
 def quality_features(docs: DataFrame) -> DataFrame:
     """``docs`` with counts of their texts and the hash buckets of words and three-word windows.
 
-    Null and empty texts have no words.  Callers store the result: it is read twice.
+    Null and empty texts have no words.
     """
     text = F.coalesce("text", F.lit(""))
-    starts = F.slice("_h", F.lit(1), F.greatest(F.size("_h") - 2, F.lit(0)))
-    split = docs.withColumns({"_w": words(F.col("text")), "_lines": F.filter(F.split(text, "\n"), has_word)})
-    hashed = split.withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w))).withColumn(
-        "_t", F.transform(starts, lambda h, i: F.xxhash64(h, F.get("_h", i + 1), F.get("_h", i + 2))))
-    return hashed.withColumns({
+    return _hashed(docs).withColumn("_lines", F.filter(F.split(text, "\n"), has_word)).withColumns({
         "n_words": F.size("_w").cast("long"),
         "word_chars": F.length(F.array_join("_w", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
@@ -109,26 +109,29 @@ def _shunned_weights(counts: Counter) -> list[float]:
     return [weight(counts[b, "corpus"], counts[b, "target"]) for b in range(WORD_BUCKETS)]
 
 
-def ratio_weights(features: DataFrame, trusted: DataFrame) -> tuple[list[float], list[float]]:
+def ratio_weights(docs: DataFrame, trusted: DataFrame) -> tuple[list[float], list[float]]:
     """Per bucket, the log of trusted over corpus frequency, coarse and fine.
 
-    Counts cover every document; those whose ids ``trusted`` has are the target.  The first list
-    has the weights of the n-grams' buckets, shared by words and windows.  Smoothing adds some
-    occurrences at the corpus rate, so that rare n-grams, whose ratio is chance, weigh nothing.
-    The second list has the weights of the words' fine buckets, from the number of documents with
-    a word, and is zero for all but the words that trusted text lacks.  Without trusted text all
-    weights are zero.  The lists' lengths do not depend on the corpus.
+    Counts cover every document of ``docs`` (doc_id, text); those whose ids ``trusted`` has are
+    the target.  The first list has the weights of the n-grams' buckets, shared by words and
+    windows.  Smoothing adds some occurrences at the corpus rate, so that rare n-grams, whose
+    ratio is chance, weigh nothing.  The second list has the weights of the words' fine buckets,
+    from the number of documents with a word, and is zero for all but the words that trusted text
+    lacks.  Without trusted text all weights are zero.  The lists' lengths do not depend on the corpus.
+
+    Texts meet the trusted ids before they are cut into words, so only plain text is shuffled,
+    and one pass counts both the corpus and the target.
     """
-    documents = F.transform(F.array_distinct("word_buckets"), lambda b: b + WORD_BUCKETS)  # numbered after the words
+    flagged = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
+    n_grams = F.concat(F.transform("_t", _gram_bucket), F.transform("_w", _word_bucket))
+    present = F.transform(F.array_distinct(F.transform("_w", _word_bucket)), lambda b: b + WORD_BUCKETS)  # after the words
+    grams = _hashed(flagged).select(F.explode(F.concat(n_grams, present)).alias("bucket"), "trusted")
     of_grams, of_words = Counter(), Counter()
-    for kind, docs in (("corpus", features), ("target", features.join(trusted, "doc_id", "left_semi"))):
-        grams = docs.select(F.explode(F.concat("window_buckets", "word_buckets", documents)).alias("bucket"))
-        for bucket, n in grams.groupBy("bucket").count().collect():
-            word = bucket - GRAM_BUCKETS - WORD_BUCKETS
-            if word >= 0:
-                of_words[word, kind] += n
-            else:
-                of_grams[bucket % GRAM_BUCKETS, kind] += n
+    for bucket, corpus, target in grams.groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect():
+        word = bucket - GRAM_BUCKETS - WORD_BUCKETS
+        counts, at = (of_words, word) if word >= 0 else (of_grams, bucket % GRAM_BUCKETS)
+        counts[at, "corpus"] += corpus
+        counts[at, "target"] += target
     return _log_ratios(of_grams, GRAM_BUCKETS, SMOOTHING), _shunned_weights(of_words)
 
 
@@ -138,23 +141,24 @@ def _sum_of(weights: list[float], buckets: str) -> Column:
     return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b))
 
 
-def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
+def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
                   min_words: int = MIN_WORDS) -> DataFrame:
-    """``features`` (see ``quality_features``) with ``base_failed``, ``score`` and ``kept``.
+    """``docs`` (doc_id, text) with their counts (see ``quality_features``), ``base_failed``, ``score`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in repeated
     three-word windows.  ``score``: the sum of the n-grams' weights per word, 0 without words.
     ``shunned``: the same sum over only those words that less than a seventh as many trusted
     documents have as expected, beyond chance; below ``SHUNNED_THRESHOLD`` a document is dropped as well.
     """
-    of_grams, of_words = ratio_weights(features, trusted)
+    of_grams, of_words = ratio_weights(docs, trusted)
     by_bucket = of_grams * (1 + WORD_BUCKETS // GRAM_BUCKETS)  # words share the windows' weights
     lacking = [0.0] * GRAM_BUCKETS + of_words
     total = _sum_of(by_bucket, "window_buckets") + _sum_of(by_bucket, "word_buckets")
     shunned = _sum_of(lacking, "word_buckets")
     n_words = F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = features.withColumns({"base_failed": failed, "score": total / n_words, "shunned": shunned / n_words})
+    scored = quality_features(docs).withColumns(
+        {"base_failed": failed, "score": total / n_words, "shunned": shunned / n_words})
     good = (F.col("score") >= threshold) & (F.col("shunned") >= SHUNNED_THRESHOLD)
     return scored.withColumn("kept", ~F.col("base_failed") & good).drop("word_buckets", "window_buckets")
 
@@ -162,14 +166,12 @@ def score_quality(features: DataFrame, trusted: DataFrame, threshold: float = TH
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, score and verdict for every document of the folder's ``documents``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    features = materialise(quality_features(docs).drop("text"), "quality")
-    scored = score_quality(features, trusted_ids(read_table(spark, data_dir, "labels")))
+    scored = score_quality(docs, trusted_ids(read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "score", "shunned")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, with their own columns."""
-    columns = docs.columns
-    features = materialise(quality_features(docs), "quality")
-    return score_quality(features, trusted_ids(labels)).where("kept").select(*columns)
+    """The rows of ``docs`` that pass the quality rules, with their own columns, whatever their names."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return score_quality(rows, trusted_ids(labels)).where("kept").select("_row.*")
