@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from weftlog.functions.time import utc_date
 from weftlog.operators import records, state
-from weftlog.plans import inputs, payments
+from weftlog.plans import inputs, payments, settlements
 
 
 def _rows(df):
@@ -75,3 +76,45 @@ def test_typed_settlements_rewrite_replaces_only_its_days(spark, data_root):
     assert back.where(F.col("settle_day") == F.lit(first_day)).count() == 1
     assert back.where(F.col("settle_day") != F.lit(first_day)).count() == typed.where(
         utc_date("settle_time") != F.lit(first_day)).count()
+
+
+def test_tables_go_on_after_the_last_batch(spark, data_root, tmp_path):
+    """A first call sees the early days only; the second one merges what arrived since."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job, source in ((payments.order_status_table, "order_lines"), (settlements.upsert_settlement_table, "match_logs")):
+        rows = spark.read.parquet(f"{data_dir}/{source}.parquet")
+        noon = F.timestamp_seconds(F.lit(1773057600))  # 2026-03-09 12:00, within a day
+        early, table_dir = str(tmp_path / source), str(tmp_path / f"{source}-table")
+        rows.where(F.col("received_at") < noon).write.parquet(f"{early}/{source}.parquet")
+        part = job(spark, early, table_dir).count()
+        first = state.SnapshotTable(spark, table_dir).latest_version()
+        found = job(spark, data_dir, table_dir)
+        assert part < found.count()
+        assert _rows(found) == _rows(job(spark, data_dir))
+        later = rows.where(F.col("received_at") >= noon).select(utc_date("received_at")).distinct().count()
+        assert state.SnapshotTable(spark, table_dir).latest_version() == first + later
+
+
+def test_merges_rewrite_touched_buckets_and_drop_old_ones(spark, tmp_path):
+    table = state.SnapshotTable(spark, str(tmp_path / "t"), buckets=4)
+    merge = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))
+    add = lambda rows: table.merge(spark.createDataFrame(rows, "k long, n long"), merge, ["k"])
+    add([(k, 0) for k in range(40)])
+    before = table.latest()["runs"]
+    for n in (1, 2, 3):
+        add([(7, n)])
+    after = table.latest()["runs"]
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert _rows(table.read()) == sorted((k, 3 if k == 7 else 0) for k in range(40))
+    assert len(list((tmp_path / "t").glob("run=*"))) == 3  # the untouched buckets, the table and the one before
+    add([])
+    assert table.read().count() == 40
+
+
+def test_a_failed_merge_keeps_the_last_good_table(spark, tmp_path):
+    table = state.SnapshotTable(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame([(1, 1)], "k long, n long")
+    table.merge(rows, lambda df: df.distinct(), ["k"])
+    with pytest.raises(Exception):
+        table.merge(rows, lambda df: df.select("k", F.raise_error(F.lit("broken")).alias("n")), ["k"])
+    assert _rows(state.SnapshotTable(spark, str(tmp_path / "t")).read()) == [(1, 1)]

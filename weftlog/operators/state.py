@@ -5,73 +5,136 @@ states per key, then merged with the current table by a merge that is idempotent
 commutative and associative (minimum, maximum, set union), so batches may be merged in
 any order and a replayed batch changes nothing.
 
-``SnapshotTable`` persists such a table as numbered Parquet snapshots plus a commit log
-in a folder: a merge reads the newest committed snapshot, writes the next one and then
-commits it.  A crash before the commit leaves an ignored, uncommitted folder; a restart
-resumes from the last committed batch.
+``SnapshotTable`` keeps such a table in a folder, its rows dealt to buckets by key.  A merge
+reads and rewrites only the buckets that the batch touches, then commits which folder now
+holds each bucket.  A crash before the commit leaves an ignored folder; the last good table
+stays readable, and a restart resumes from the last committed batch.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from weftlog.functions.time import utc_date
+from weftlog.sources.workspace import remove_made
+
+BUCKETS = 16
+COMMIT = "version long, batch_id string, buckets int, runs map<int,string>, schema string"
 
 
 class SnapshotTable:
-    """A table folder of committed snapshots ``v=<n>`` and a commit log ``_commits``."""
+    """A table folder: rows below ``run=<id>/bucket=<n>`` and a commit log in ``_commits``.
+
+    ``buckets`` counts for a new table; an existing one keeps its number.  One process merges at
+    a time; any number may read.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._made: set[str] = set()
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT).parquet(f"{self.root}/_commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None  # no commit yet
 
-    def committed(self) -> list[tuple[int, str]]:
-        """``(version, batch_id)`` of every commit, oldest first (a small driver read)."""
+    def _state(self, batch_id: str | None = None, before: int | None = None) -> tuple[Row | None, bool]:
+        """The newest commit, older than version ``before`` if given, and whether ``batch_id`` is committed."""
         log = self._commits()
         if log is None:
-            return []
-        return [(r["version"], r["batch_id"]) for r in log.orderBy("version").collect()]
+            return None, False
+        older = F.lit(True) if before is None else F.col("version") < before
+        same = F.coalesce(F.max(F.col("batch_id") == F.lit(batch_id)), F.lit(False))
+        return tuple(log.agg(F.max_by(F.struct(*log.columns), F.when(older, F.col("version"))), same).first())
+
+    def latest(self, before: int | None = None) -> Row | None:
+        return self._state(before=before)[0]
 
     def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v, _ in self.committed() if before is None or v < before]
-        return max(versions) if versions else None
+        last = self.latest(before)
+        return last and last["version"]
+
+    def _rows(self, spark: SparkSession, commit: Row, buckets: list[int]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(commit["schema"]))
+        paths = [f"{self.root}/run={commit['runs'][b]}/bucket={b}" for b in buckets if b in commit["runs"]]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (older than ``before`` if given), or None."""
-        v = self.latest_version(before)
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        """The newest committed table (older than version ``before`` if given), or None."""
+        last = self.latest(before)
+        return None if last is None else self._rows(self.spark, last, list(last["runs"]))
 
     def merge(
         self,
         partials: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        version: int,
+        key: list[str],
+        version: int | None = None,
         batch_id: str | None = None,
     ) -> None:
-        """Merge a batch's partial states into the table as snapshot ``version``.
+        """Merge a batch's partial states into the table; ``merge`` keeps a row for every ``key``.
 
-        A batch id already committed is skipped; re-running a version after a crash
-        rewrites it from the same inputs.
+        ``version`` numbers the commit, the next number by default.  A ``batch_id`` that is
+        already committed is skipped.
         """
-        batch_id = batch_id or str(version)
-        if any(b == batch_id for _, b in self.committed()):
+        last, known = self._state(batch_id)
+        if known:
             return
-        current = self.read(before=version)
-        combined = partials if current is None else current.unionByName(partials)
-        merge(combined).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        self.spark.createDataFrame(
-            [(version, batch_id)], "version long, batch_id string"
-        ).write.mode("append").parquet(f"{self.root}/_commits")
+        number = last["buckets"] if last else self.buckets
+        bucket = F.pmod(F.xxhash64(*key), F.lit(number)).cast("int").alias("bucket")
+        spark, partials = partials.sparkSession, partials.persist()
+        try:
+            touched = sorted(r.bucket for r in partials.select(bucket).distinct().collect())
+            current = None if last is None else self._rows(spark, last, touched)
+            merged = merge(partials if current is None else current.unionByName(partials))
+            run = uuid.uuid4().hex[:12]
+            if touched:
+                self._made.add(run)
+                merged.select("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/run={run}")
+        finally:
+            partials.unpersist()
+        runs = (last["runs"] if last else {}) | dict.fromkeys(touched, run)
+        row = (version or (last["version"] + 1 if last else 1), batch_id or run, number, runs, merged.schema.json())
+        spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._expire(runs, last)
+
+    def _expire(self, runs: dict[int, str], last: Row | None) -> None:
+        """Remove what this object wrote and neither the new nor the previous commit needs.
+
+        The previous table stays for readers that have just opened it.
+        """
+        used = set(runs.values()) | set(last["runs"].values() if last else ())
+        for run in self._made - used:
+            remove_made(self.spark, f"{self.root}/run={run}")
+        self._made &= used
+
+
+def merge_arrivals(table: SnapshotTable, raw: DataFrame, merge_batch: Callable[[DataFrame, str], None],
+                   arrival: str = "received_at") -> None:
+    """Merge what has arrived since the table's last batch, one UTC arrival day after the other.
+
+    ``merge_batch(rows, batch_id)`` merges one batch.  Its id names the last arrival in it, from
+    which the next call goes on; rows of that same instant are merged again, which changes nothing.
+    """
+    last = table.latest()
+    new = raw if last is None else raw.where(F.col(arrival) >= F.timestamp_micros(F.lit(int(last["batch_id"].split("+")[0]))))
+    time = F.unix_micros(F.col(arrival).cast("timestamp"))
+    days = new.groupBy(utc_date(arrival).alias("day")).agg(F.min(time).alias("a"), F.max(time).alias("b"), F.count("*").alias("n"))
+    for day in days.orderBy("day").collect():
+        within: Column = F.col(arrival).between(F.timestamp_micros(F.lit(day.a)), F.timestamp_micros(F.lit(day.b)))
+        merge_batch(new.where(within), f"{day.b}+{day.n}")
 
 
 # --------------------------------------------------------------------------- orders

@@ -210,24 +210,28 @@ def dedupe_settlement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(F.col("_first.log_id").alias("log_id"), F.col("_first.received_at").alias("received_at"), "value")
 
 
-def upsert_settlement_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A settlement table keyed by (world, room, player), merged from daily delivery
-    batches in arrival order so the latest delivery of a key wins."""
-    t = inputs.settlements(spark, data_dir)
-    rows = t.select(
-        "world_id",
-        F.get(F.col("fields"), records.SETTLEMENT_ROOM).alias("room_id"),
-        "player_key", "log_id", "received_at", "settle_time", "fields",
-    )
+def upsert_settlement_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """A settlement table keyed by (world, room, player), merged a delivery day at a time in
+    arrival order, so the latest delivery of a key wins.
+
+    With ``table_dir`` the table lives on there, and the next call goes on after the last merged
+    batch.  Without it the table gets a new folder.
+    """
     key = ["world_id", "room_id", "player_key"]
-    table = state.SnapshotTable(spark, work_dir(spark, "upsert_settlement_table"))
+    table = state.SnapshotTable(spark, table_dir or work_dir(spark, "upsert_settlement_table"))
 
-    def merge(df: DataFrame) -> DataFrame:
-        return state.latest_per_key(df, key, ["received_at", "log_id"])
+    def latest(rows: DataFrame) -> DataFrame:
+        return state.latest_per_key(rows, key, ["received_at", "log_id"])
 
-    table.merge(merge(rows), merge, version=1, batch_id="all")
-    return table.read().select(*key, "log_id", "received_at", "settle_time", "fields")
+    def keyed(raw: DataFrame) -> DataFrame:
+        room = F.get(F.col("fields"), records.SETTLEMENT_ROOM).alias("room_id")
+        return records.typed_settlements(raw).select(
+            "world_id", room, "player_key", "log_id", "received_at", "settle_time", "fields")
 
+    raw = _raw(spark, data_dir)
+    state.merge_arrivals(table, raw, lambda rows, batch_id: table.merge(latest(keyed(rows)), latest, key, batch_id=batch_id))
+    current = table.read()
+    return (latest(keyed(raw)) if current is None else current).select(*key, "log_id", "received_at", "settle_time", "fields")
 
 
 # --------------------------------------------------------------------------- reference SQL

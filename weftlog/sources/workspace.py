@@ -42,3 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/weftlog/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling object has written itself during this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -118,22 +118,20 @@ def order_status_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch is reduced to partial order states and merged (idempotently) into the
     snapshot table; malformed lines are quarantined per batch."""
     rp = _replay(spark, data_dir, "order_status_table_stream", [inputs.ORDER_LINES])
-    table_dir = work_dir(spark, "order_status_table_stream_table")
+    table = state.SnapshotTable(spark, work_dir(spark, "order_status_table_stream_table"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = state.SnapshotTable(batch.sparkSession, table_dir)
         checked = records.check_orders(batch.where(~F.col(END_OF_INPUT)))
         checked.persist()
         checked.where(F.col("status") != "valid").select(
             "line_id", "received_at", F.col("status").alias("reason"), "value"
         ).write.mode("overwrite").parquet(f"{rp.sink}/quarantine/batch={batch_id}")
         valid = checked.where(F.col("status") == "valid")
-        table.merge(state.order_partials(valid), state.merge_order_states, version=batch_id + 1,
-                    batch_id=str(batch_id))
+        table.merge(state.order_partials(valid), state.merge_order_states, ["order_id"], batch_id=str(batch_id))
         checked.unpersist()
 
     def start(streams):
         return streams[inputs.ORDER_LINES].writeStream.foreachBatch(write_batch)
 
     rp.run(start)
-    return state.order_status(state.SnapshotTable(spark, table_dir).read())
+    return state.order_status(table.read())
