@@ -159,9 +159,22 @@ def window_cogroup_stream(spark: SparkSession, data_dir: str, lateness: str = LA
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)
 
 
+def _pairing_replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    rp = _replay(spark, data_dir, name)
+    rp.session.conf.set("spark.sql.streaming.stateStore.providerClass", pairing.STATE_STORE)
+    return rp
+
+
+def _pairing_sides(streams: dict[str, DataFrame], lateness: str) -> tuple[DataFrame, DataFrame]:
+    """Both logs, each watermarked on the very time that it is paired by."""
+    return settlement_stream(streams["match_logs"], lateness), stats_stream(
+        streams["player_stats"], lateness, event_time="ingest_time")
+
+
 def _pairs(left: DataFrame, right: DataFrame, right_time: str, lpay: str, rpay: str, timeout: str,
            key_buckets: int) -> DataFrame:
     return pairing.pair_stream(
@@ -179,12 +192,11 @@ def pair_with_timeout_stream(
     spark: SparkSession, data_dir: str, timeout: str = "3 seconds", lateness: str = LATENESS,
     key_buckets: int = pairing.KEY_BUCKETS,
 ) -> DataFrame:
-    """Timeout pairing over both logs read as streams (per-key state, event-time
-    timeouts)."""
-    rp = _replay(spark, data_dir, "pair_with_timeout_stream")
+    """Timeout pairing over both logs read as streams; what was dropped as late is counted in ``metrics``."""
+    rp = _pairing_replay(spark, data_dir, "pair_with_timeout_stream")
 
     def start(streams):
-        left, right = _sides(streams, lateness, None)
+        left, right = _pairing_sides(streams, lateness)
         left = left.withColumn("_p", F.lit(""))
         right = right.withColumn("_p", F.lit(""))
         p = _pairs(left, right, "ingest_time", "_p", "_p", timeout, key_buckets)
@@ -199,6 +211,7 @@ def pair_with_timeout_stream(
         return out.writeStream.format("parquet").option("path", rp.sink).outputMode("append")
 
     rp.run(start)
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(rp.sink)
 
 
@@ -208,7 +221,7 @@ def pair_settlements_stream(
 ) -> DataFrame:
     """The pairing job as a stream: statistics marked ``null`` are dropped, pairs and
     lone records are rendered as lines and written per micro-batch."""
-    rp = _replay(spark, data_dir, "pair_settlements_stream")
+    rp = _pairing_replay(spark, data_dir, "pair_settlements_stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -217,7 +230,7 @@ def pair_settlements_stream(
         batch.unpersist()
 
     def start(streams):
-        left, right = _sides(streams, lateness, None)
+        left, right = _pairing_sides(streams, lateness)
         left = left.withColumn("_p", join_fields(F.col("fields")))
         right = right.where(F.get(F.col("fields"), 0) != records.NULL_MARK)
         right = right.withColumn("_p", join_fields(records.stats_with_time(right)))
@@ -227,6 +240,7 @@ def pair_settlements_stream(
         return out.writeStream.foreachBatch(write_batch)
 
     rp.run(start)
+    rp.metrics_frame().write.parquet(f"{rp.root}/metrics")
     return spark.read.parquet(f"{rp.sink}/rows").select("log_id", "stat_id", "status", "line")
 
 

@@ -54,12 +54,13 @@ def settlement_stream(raw: DataFrame, lateness: str | None = LATENESS, window: s
     return _distinct_records(typed, "log_id", "settle_time", lateness, window)
 
 
-def stats_stream(raw: DataFrame, lateness: str | None = LATENESS, window: str | None = None) -> DataFrame:
-    """Valid statistics records, event time ``received_at``, one row per ``stat_id``."""
+def stats_stream(raw: DataFrame, lateness: str | None = LATENESS, window: str | None = None,
+                 event_time: str = "received_at") -> DataFrame:
+    """Valid statistics records, one row per ``stat_id``; ``event_time`` may also be ``ingest_time``."""
     checked = records.check_stats(raw)
     kept = checked.where((F.col("status") == "valid") | _marked(checked))
     typed = records.stats_from_valid(kept)
-    return _distinct_records(typed, "stat_id", "received_at", lateness, window)
+    return _distinct_records(typed, "stat_id", event_time, lateness, window)
 
 
 def order_stream(raw: DataFrame, lateness: str | None = LATENESS, window: str | None = None) -> DataFrame:

@@ -1,88 +1,121 @@
-"""Timeout pairing on streams: per-key state with event-time timeouts.
+"""Timeout pairing on streams, with list state and event-time timers.
 
 The stream form of :func:`weftlog.operators.joins.pair_adjacent`.  Rows are grouped by
-``(hash bucket of the key, time bucket)`` with the same halo copies as the batch form,
-so a group holds a bounded slice of the rows of a few keys, however hot one key is.
-The number of key buckets is fixed when a query first starts, whatever its input grows to,
-so rows always find their group's state again.  A group buffers its rows in state and sets an
-event-time timeout at the end of its bucket plus the pairing timeout; once the
-watermark passes that point no row that could change a decision can still arrive, and
-the group sorts its rows by (time, left before right, seq), emits the decision of each
-of its own rows and removes its state.  The result therefore does not depend on how
-the input was cut into micro-batches or in which order rows arrived.
+``(hash bucket of the key, short time bucket)`` with the same halo copies as the batch form,
+so a group holds a few minutes of a few keys, however hot one key is.  The number of key
+buckets is fixed when a query first starts, whatever its input grows to, so rows always
+find their group's state again.
+
+A group appends its rows to a state list, one entry each, and sets a timer for the first row
+whose time plus the timeout the watermark has yet to pass.  No row that could change a
+decision can still arrive then: the timer decides that row and all others that are due, in
+the order (time, left before right, seq), and forgets what no later row can pair with.  The
+result therefore does not depend on how the input was cut into micro-batches or in which
+order rows arrived.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from weftlog.functions.time import duration_micros
 from weftlog.operators.joins import with_halo_views
 
-ROW_COLUMNS = ["_k", "_t", "_side", "_seq", "_payload", "_own"]
-
 OUTPUT_SCHEMA = (
     "key string, left_seq long, left_time_us long, left_payload string, "
     "right_seq long, right_time_us long, right_payload string, status string"
 )
-STATE_SCHEMA = "rows string"
+Decision = Row(*(column.split()[0] for column in OUTPUT_SCHEMA.split(", ")))
+ROW_SCHEMA = "key string, time_us long, side int, seq long, payload string, own boolean"
+# The state store that timers and list state need.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def pair_groups(width_us: int, timeout_us: int, labels: tuple[str, str, str]):
-    """The ``applyInPandasWithState`` function for one (key, bucket) group.
+class Record(NamedTuple):
+    """A buffered row; ``own`` tells the rows of a time bucket from the halo of its neighbours."""
 
-    Everything it calls is defined inside it, so Python workers receive it whole.
-    """
+    key: str
+    time_us: int
+    side: int
+    seq: int
+    payload: str | None
+    own: bool
 
-    def decide(rows: list[list], timeout_us: int, labels: tuple[str, str, str]) -> list[tuple]:
-        """Decisions for the own rows of one group view, key by key."""
-        matched, left_alone, right_alone = labels
-        rows.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-        out = []
-        for i, (k, t, side, seq, payload, own) in enumerate(rows):
-            if not own:
-                continue
-            prev = rows[i - 1] if i > 0 and rows[i - 1][0] == k else None
-            nxt = rows[i + 1] if i + 1 < len(rows) and rows[i + 1][0] == k else None
-            pp = prev is not None and prev[2] != side and t - prev[1] <= timeout_us
-            pn = nxt is not None and nxt[2] != side and nxt[1] - t <= timeout_us
-            me = (k, t, side, seq, payload)
-            if pp:
-                left, right = (prev, me) if side == 1 else (me, prev)
-                out.append((k, left[3], left[1], left[4], right[3], right[1], right[4], matched))
-            elif not pn:
-                if side == 0:
-                    out.append((k, seq, t, payload, None, None, None, left_alone))
-                else:
-                    out.append((k, None, None, None, seq, t, payload, right_alone))
-        return out
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        _, bucket = key
-        rows = json.loads(state.get[0]) if state.exists else []
-        if state.hasTimedOut:
-            decided = decide(rows, timeout_us, labels)
-            state.remove()
-            if decided:
-                yield pd.DataFrame(decided, columns=[
-                    "key", "left_seq", "left_time_us", "left_payload",
-                    "right_seq", "right_time_us", "right_payload", "status"], dtype=object)
-            return
-        for pdf in batches:
-            rows.extend(pdf[ROW_COLUMNS].astype(object).values.tolist())
-        state.update((json.dumps([[r[0], int(r[1]), int(r[2]), int(r[3]), r[4], bool(r[5])] for r in rows]),))
-        deadline_ms = ((int(bucket) + 1) * width_us + timeout_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        return
-        yield
 
-    return run
+def decide(records: list[Record], after_us: int, until_us: int, timeout_us: int, labels: tuple[str, str, str]) -> list[tuple]:
+    """Output rows of the own records with ``after_us < time <= until_us``; ``records`` is sorted.
+
+    A record paired with the one before it gives that pair, and one in no pair gives itself.
+    """
+    matched, *alone = labels
+    out = []
+
+    def pair(a: Record, b: Record) -> bool:
+        return a.key == b.key and a.side != b.side and b.time_us - a.time_us <= timeout_us
+
+    for i, r in enumerate(records):
+        if not r.own or not after_us < r.time_us <= until_us:
+            continue
+        if i and pair(records[i - 1], r):
+            left, right = sorted((records[i - 1], r), key=lambda x: x.side)
+            out.append((r.key, left.seq, left.time_us, left.payload, right.seq, right.time_us, right.payload, matched))
+        elif i + 1 == len(records) or not pair(r, records[i + 1]):
+            me, none = (r.seq, r.time_us, r.payload), (None, None, None)
+            out.append((r.key, *(me + none if r.side == 0 else none + me), alone[r.side]))
+    return out
+
+
+class PairingProcessor(StatefulProcessor):
+    """Decides the records of one group as the watermark passes their times plus the timeout."""
+
+    def __init__(self, width_us: int, timeout_us: int, labels: tuple[str, str, str]) -> None:
+        self.width_us, self.timeout_us, self.labels = width_us, timeout_us, labels
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.rows = handle.getListState("rows", ROW_SCHEMA)
+        self.progress = handle.getValueState("progress", "decided_us long, timer_ms long")
+
+    def _due_ms(self, time_us: int) -> int:
+        """When the watermark has passed a time plus the timeout."""
+        return (time_us + self.timeout_us) // 1000 + 1
+
+    def _set_timer(self, decided_us: int, timer_ms: int) -> None:
+        self.handle.registerTimer(timer_ms)
+        self.progress.update((decided_us, timer_ms))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        new = [tuple(r[c] for c in ("_k", "_t", "_side", "_seq", "_payload", "_own")) for r in rows]
+        self.rows.appendList(new)
+        known = self.progress.get()
+        end_us = (key[1] + 1) * self.width_us  # at the latest, the halo of a bucket is forgotten
+        first = min([self._due_ms(r[1]) for r in new if r[5]], default=self._due_ms(end_us))
+        if known is None or first < known[1]:
+            self._set_timer(known[0] if known else -(1 << 62), first)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        known = self.progress.get()
+        if known is None or expiredTimerInfo.getExpiryTimeInMs() != known[1]:
+            return  # an earlier row had moved the timer forward
+        watermark_ms = max(timerValues.getCurrentWatermarkInMs(), known[1])
+        until_us = (watermark_ms - 1) * 1000 - self.timeout_us + 999
+        records = sorted(map(Record._make, self.rows.get()), key=lambda r: r[:4])
+        for out in decide(records, known[0], until_us, self.timeout_us, self.labels):
+            yield Decision(*out)
+        closing_ms = self._due_ms((key[1] + 1) * self.width_us)
+        if closing_ms <= watermark_ms:
+            self.rows.clear()
+            self.progress.clear()
+            return
+        kept = [r for r in records if r.time_us > until_us - self.timeout_us]
+        self.rows.put([tuple(r) for r in kept]) if kept else self.rows.clear()
+        self._set_timer(until_us, min((self._due_ms(r.time_us) for r in kept if r.own and r.time_us > until_us), default=closing_ms))
 
 
 # Part of the state's grouping key: a query must keep the number it was first started with.
@@ -100,7 +133,7 @@ def pair_stream(
     left_payload: str,
     right_payload: str,
     timeout: str = "3 seconds",
-    bucket: str = "1 hour",
+    bucket: str = "10 minutes",
     labels: tuple[str, str, str] = ("matched", "left_only", "right_only"),
     key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
@@ -109,7 +142,8 @@ def pair_stream(
 
     ``*_payload`` are string columns carried into the output.  Output columns:
     key, left_seq, left_time_us, left_payload, right_seq, right_time_us,
-    right_payload, status (times in epoch microseconds).
+    right_payload, status (times in epoch microseconds).  The session's state store
+    must be ``STATE_STORE``.
     """
     to = duration_micros(timeout)
     width = max(duration_micros(bucket), to)
@@ -129,10 +163,6 @@ def pair_stream(
     )
     spread = with_halo_views(rows.where(F.col("_k").isNotNull()), "_t", width, to)
     spread = spread.withColumn("_h", F.pmod(F.xxhash64("_k"), F.lit(key_buckets)))
-    return spread.groupBy("_h", "_v").applyInPandasWithState(
-        pair_groups(width, to, labels),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    return spread.groupBy("_h", "_v").transformWithState(
+        PairingProcessor(width, to, labels), OUTPUT_SCHEMA, outputMode="Append", timeMode="EventTime"
     )
