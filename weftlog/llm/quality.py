@@ -12,6 +12,7 @@ Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,17 +52,26 @@ def _word_bucket(word: Column) -> Column:
 def _repeated_words(windows: Column) -> Column:
     """Words that lie in a three-word window found at least twice, from the windows' hashes.
 
-    Sorting the hashes with their positions puts equal windows next to each other; most texts
-    have no repeat and skip this.
+    Most texts have no repeat and skip this.  A fast sort of hashes, whose lowest part is replaced
+    by the position, finds all windows that may have an equal one; only those are then compared in full.
     """
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
-    same = lambda s, x, i: F.coalesce(x["h"] == F.get(s, i)["h"], F.lit(False))
-    paired = lambda s: F.filter(s, lambda x, i: same(s, x, i + 1) | ((i > 0) & same(s, x, F.greatest(i - 1, F.lit(0)))))
-    starts = let(placed, lambda s: F.sort_array(F.transform(paired(s), lambda x: x["at"])))
+    n = F.size(windows)
+    half = lambda h: F.shiftright(h, 1)
+    marked = F.sort_array(F.transform(windows, lambda h, i: half(h) - F.pmod(half(h), n) + i))
+    group = lambda x: x - F.pmod(x, n)
+
+    def twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """The values that equal a neighbour in the sorted array ``values``."""
+        near = lambda x, other: F.coalesce(same(x, other), F.lit(False))
+        return F.filter(values, lambda x, i: near(x, F.get(values, i + 1)) | near(x, F.get(values, F.nullif(i, F.lit(0)) - 1)))
+
+    likely = let(marked, lambda s: F.transform(twins(s, lambda x, y: group(x) == group(y)), lambda x: F.pmod(x, n).cast("int")))
+    placed = F.sort_array(F.transform(likely, lambda i: F.struct(F.get(windows, i).alias("h"), i.alias("at"))))
+    starts = let(placed, lambda s: F.sort_array(F.transform(twins(s, lambda x, y: x["h"] == y["h"]), lambda x: x["at"])))
     first = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
     step = lambda a, p: F.struct((a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last"))
     covered = F.aggregate(starts, first, step, lambda a: a["n"])
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(covered).cast("long")
+    return F.when(F.size(F.array_distinct(windows)) == n, F.lit(0)).otherwise(covered).cast("long")
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
@@ -122,10 +132,11 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame) -> tuple[list[float], lis
     Texts meet the trusted ids before they are cut into words, so only plain text is shuffled,
     and one pass counts both the corpus and the target.
     """
-    flagged = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    n_grams = F.concat(F.transform("_t", _gram_bucket), F.transform("_w", _word_bucket))
-    present = F.transform(F.array_distinct(F.transform("_w", _word_bucket)), lambda b: b + WORD_BUCKETS)  # after the words
-    grams = _hashed(flagged).select(F.explode(F.concat(n_grams, present)).alias("bucket"), "trusted")
+    marks = trusted.withColumn("trusted", F.lit(1)).hint("shuffle_hash")  # the same plan at every size
+    flagged = docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    fine = _hashed(flagged).select("trusted", "_t", F.transform("_w", _word_bucket).alias("_b"))
+    present = F.transform(F.array_distinct("_b"), lambda b: b + WORD_BUCKETS)  # numbered after the words
+    grams = fine.select(F.explode(F.concat(F.transform("_t", _gram_bucket), "_b", present)).alias("bucket"), "trusted")
     of_grams, of_words = Counter(), Counter()
     for bucket, corpus, target in grams.groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect():
         word = bucket - GRAM_BUCKETS - WORD_BUCKETS
@@ -174,4 +185,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their own columns, whatever their names."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
-    return score_quality(rows, trusted_ids(labels)).where("kept").select("_row.*")
+    scored = score_quality(rows, trusted_ids(labels))
+    # Not a filter, which the optimiser would push below the scores and so compute them twice.
+    return scored.select(F.inline(F.filter(F.array("_row"), lambda _: F.col("kept"))))
