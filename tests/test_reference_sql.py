@@ -7,9 +7,9 @@ import os
 import pytest
 
 from tests.oracle import diff
-from weftlog.plans import chat, enrichment, payments, quality, rows, settlements, skew, stats
+from weftlog.plans import chat, enrichment, payments, players, quality, rows, settlements, skew, stats
 
-MODULES = [chat, enrichment, payments, quality, rows, settlements, skew, stats]
+MODULES = [chat, enrichment, payments, players, quality, rows, settlements, skew, stats]
 
 
 def _cases():

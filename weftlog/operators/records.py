@@ -31,6 +31,7 @@ SETTLEMENT_BODY_WIDTH = 56
 SETTLEMENT_ROOM = 2
 SETTLEMENT_KEY = 3
 SETTLEMENT_TIME = 4
+SETTLEMENT_START = 5
 WORLD_ID_MARK = "worldid="
 WORLD_ID_HEADER_KEY = "__addcol1__worldid"
 
@@ -170,6 +171,22 @@ def settlement_keys(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def settlement_intervals(raw: DataFrame) -> DataFrame:
+    """When each valid settlement's match ran: ``player_key, world_id, room_id, start, settle_time``.
+
+    An unreadable start, or one after the settle time, is the settle time.  Equal rows are merged.
+    """
+    v = F.col("value")
+    settled, start = parse_utc(_body_field(v, SETTLEMENT_TIME)), parse_utc(_body_field(v, SETTLEMENT_START))
+    return raw.where(settlement_status(v) == "valid").select(
+        _body_field(v, SETTLEMENT_KEY).alias("player_key"),
+        F.regexp_extract(envelope_header(v), "worldid=([^&]*)", 1).alias("world_id"),
+        _body_field(v, SETTLEMENT_ROOM).alias("room_id"),
+        F.when(start <= settled, start).otherwise(settled).alias("start"),
+        settled.alias("settle_time"),
+    ).distinct()
+
+
 def settlement_lines(typed: DataFrame) -> DataFrame:
     """``log_id, settle_time, line``: the 57 normalised fields joined by ``|``."""
     return typed.select("log_id", "settle_time", join_fields(F.col("fields")).alias("line"))

@@ -7,10 +7,10 @@ compared as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftlog.functions.time import floor_time, utc_date
+from weftlog.functions.time import duration_micros, floor_time, utc_date
 from weftlog.operators import aggregates, joins, records, state
 from weftlog.plans import inputs
 from weftlog.sources.workspace import work_dir
@@ -131,6 +131,29 @@ def reconcile_summary_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_alert_outcomes(spark: SparkSession, data_dir: str, wait: str = TOLERANCE) -> DataFrame:
+    """Every alert that live reconciliation raises ``wait`` after a record's arrival, and how it ended.
+
+    Records match on event time, alerts run on arrival time: one is raised unless a partner has
+    arrived by then, and is ``resolved`` if a partner came later.  The first arrival of a partner is
+    looked up within (tx_id, hour) and its surroundings, so repeated tx_ids form no pairs.
+    """
+    reach = duration_micros(wait)
+    side = lambda df, alert: df.where("tx_id is not null").select(
+        F.lit(alert).alias("alert"), "line_id", "tx_id", "event_time", "received_at", F.unix_micros("event_time").alias("t"))
+    rows = side(inputs.orders(spark, data_dir), NO_TX).unionByName(side(inputs.transactions(spark, data_dir), NO_ORDER))
+    near = Window.partitionBy("tx_id", "_v").orderBy("t").rangeBetween(-reach, reach)
+    first = lambda alert: F.min(F.when(F.col("alert") == alert, F.col("received_at"))).over(near)
+    seen = joins.with_halo_views(rows, "t", duration_micros("1 hour"), reach).withColumns({"_order": first(NO_TX), "_tx": first(NO_ORDER)})
+    raised = F.timestamp_micros(F.unix_micros("received_at") + reach)
+    found = seen.where("_own").select(
+        "alert", "line_id", "tx_id", "event_time", raised.alias("raised_at"),
+        F.when(F.col("alert") == NO_TX, F.col("_tx")).otherwise(F.col("_order")).alias("resolved_at"))
+    outcome = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("outcome")
+    late = found.where("resolved_at is null or resolved_at > raised_at")
+    return late.select("alert", "line_id", "tx_id", "event_time", "raised_at", outcome, "resolved_at")
+
+
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """tx_ids carried by two or more transaction records, with their spread."""
     t = inputs.transactions(spark, data_dir)
@@ -277,3 +300,21 @@ WITH {inputs.ORDERS_CTE}
 SELECT date_trunc('hour', event_time) AS hour, lower(event_type) AS event_type, count(*) AS records
 FROM orders WHERE lower(event_type) IN ('create', 'pay') GROUP BY ALL
 """
+
+PAYMENT_ALERT_OUTCOMES_SQL = f"""
+{_BOTH},
+r AS (
+  SELECT 'missing_transaction' AS alert, line_id, tx_id, event_time, received_at FROM orders WHERE tx_id IS NOT NULL
+  UNION ALL
+  SELECT 'missing_order', line_id, tx_id, event_time, received_at FROM transactions
+),
+a AS (
+  SELECT r.alert, r.line_id, r.tx_id, r.event_time, r.received_at + INTERVAL 180 SECOND AS raised_at,
+         min(p.received_at) AS resolved_at
+  FROM r LEFT JOIN r p ON p.tx_id = r.tx_id AND p.alert <> r.alert AND abs(epoch(p.event_time) - epoch(r.event_time)) <= 180
+  GROUP BY ALL
+)
+SELECT alert, line_id, tx_id, event_time, raised_at,
+       CASE WHEN resolved_at IS NULL THEN 'open' ELSE 'resolved' END AS outcome, resolved_at
+FROM a WHERE resolved_at IS NULL OR resolved_at > raised_at
+"""
