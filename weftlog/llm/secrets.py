@@ -57,18 +57,24 @@ def assigned_secrets(text: str, threshold: float = THRESHOLD) -> list[tuple[int,
     """Spans of literals that reach a sensitive name."""
     if "=" not in text and ":" not in text:
         return []
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    # The distinct pieces of each name's value by place: a repeated piece adds nothing, so doubling values stay small.
+    constants: dict[str, dict[tuple[int, int], str]] = {}
     found = set()
     for pair in _PAIR.finditer(text):
-        literal, spans, part, quoted = "", [], pair, 2
+        pieces: dict[tuple[int, int], str] = {}
+        part, quoted = pair, 2
         while part:
             group = next(g for g in range(quoted, quoted + 3) if part[g] is not None)
-            value, known = part[group], constants.get(part[group]) if group == quoted + 2 else None
-            literal, spans = literal + (known[0] if known else value), spans + (known[1] if known else [part.span(group)])
+            known = constants.get(part[group]) if group == quoted + 2 else None
+            if known and not pieces and part[group] == pair[1]:
+                pieces = known  # a name extends its own value in place
+            else:
+                pieces |= known or {part.span(group): part[group]}
             part, quoted = _MORE.match(text, part.end()), 1
-        constants[pair[1]] = (literal, spans)
-        if _name_weight(pair[1]) * _randomness(literal) >= threshold:
-            found.update(spans)
+        constants[pair[1]] = pieces
+        weight = _name_weight(pair[1])
+        if weight and weight * _randomness("".join(pieces.values())) >= threshold:
+            found.update(pieces)
     return sorted(found)
 
 
