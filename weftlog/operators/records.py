@@ -303,6 +303,11 @@ def _epoch_seconds(text: Column) -> Column:
     return F.when((n >= 0) & (n <= MAX_EPOCH_SECONDS), n)
 
 
+def epoch_time(text: Column) -> Column:
+    """The time that a text of whole epoch seconds names; null for other texts and beyond the year 9999."""
+    return F.timestamp_seconds(_epoch_seconds(text))
+
+
 def comma_field(value: Column, i: int) -> Column:
     """Comma field ``i`` (0-based) stripped of U+0000..U+0020 at both ends."""
     return strip_controls(nth_field(value, ",", i))
