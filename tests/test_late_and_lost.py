@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ def test_only_repeated_ids_are_dropped_however_late(spark, tmp_path):
     late = [(1, day(9)), (3, day(2)), (4, day(9))]
     assert ids(late, 1) == [3, 4]
     assert ids(late, 1) == [3, 4]  # a replayed batch decides alike
+    plan = new_rows(batch([(5, day(2))]), 2, "id", folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\n]*arrival_day#\d+ = ", plan)  # of stored ids only that day is read
 
 
 def test_a_damaged_commit_log_is_an_error(spark, tmp_path):
