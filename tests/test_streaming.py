@@ -67,3 +67,15 @@ def test_line_dedupe_stream_keeps_copies_beyond_the_horizon(spark, small):
     short = etl.dedupe_settlement_lines_stream(spark, small, horizon="1 second").count()
     long = etl.dedupe_settlement_lines_stream(spark, small, horizon="60 days").count()
     assert short >= long
+
+
+@pytest.mark.parametrize("stream,batch", [
+    (correlation.pair_settlements_stream, enrichment.pair_settlements),
+    (correlation.window_cogroup_stream, enrichment.window_cogroup),
+    (correlation.enrich_settlements_stream, enrichment.enrich_settlements),
+    (payments_stream.reconcile_logs_stream, payments.reconcile_logs),
+    (payments_stream.order_status_table_stream, payments.order_status_table),
+    (chat_stream.word_count_stream, chat.word_count),
+], ids=lambda job: job.__name__)
+def test_stream_equals_batch(spark, small, stream, batch):
+    assert _rows(stream(spark, small)) == _rows(batch(spark, small))
