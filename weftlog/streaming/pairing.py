@@ -16,9 +16,11 @@ order rows arrived.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
@@ -26,6 +28,9 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulP
 from weftlog.functions.time import duration_micros
 from weftlog.operators.joins import with_halo_views
 
+# Python workers receive the state code whole, so they need not have this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = (
     "key string, left_seq long, left_time_us long, left_payload string, "
     "right_seq long, right_time_us long, right_payload string, status string"
