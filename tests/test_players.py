@@ -49,6 +49,20 @@ def test_nearest_settlement_looks_both_ways(spark):
     assert {r.score: r.world_id for r in found.collect()} == expected
 
 
+def test_cases_have_each_message_once(spark):
+    """Made-up chat: one player writes all day, one at midnight only, one sends no text."""
+    day = START.date()
+    cases = spark.createDataFrame([("7", day, 2), ("8", day, 1), ("9", day, 1), ("07", day, 1)], "player_key string, day date, reports long")
+    midnight = dt.datetime.combine(day, dt.time())
+    sent = [(n, 7, midnight + dt.timedelta(seconds=97 * n), f"m{n}") for n in range(850)]
+    sent += [(900, 7, midnight + dt.timedelta(days=1), "next day"), (901, 8, midnight, ""), (902, 9, midnight, None)]
+    chat = spark.createDataFrame(sent + sent[:50], "msg_id long, player_id long, sent_at timestamp, value string")
+    found = players.attach_messages(cases, chat)
+    expected = [("7", day, 2, n, t, text) for n, _, t, text in sent[:850]] + [("8", day, 1, 901, midnight, "")]
+    expected += [("9", day, 1, None, None, None), ("07", day, 1, None, None, None)]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+
+
 def test_alerts_end_when_a_partner_arrives(spark, tmp_path):
     """Made-up payments: partners at the limit, a moment later, and 181 s apart in event time."""
     order = lambda n, tx, event, arrival: (n, at(arrival), f"{n},pay,{tx},{int(at(event).replace(tzinfo=dt.timezone.utc).timestamp())}")

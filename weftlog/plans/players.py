@@ -72,19 +72,50 @@ def nearest_settlement(stats: DataFrame, settlements: DataFrame) -> DataFrame:
     return both.where("side = 0").withColumn("world_id", nearest).select(*stats.columns, DAY, "world_id")
 
 
-def abuse_by_world_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abuse scores per world and UTC day; a statistics line counts for the world of its player's nearest settlement."""
+def _abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player, second of arrival and abuse score (null if unreadable) of every valid statistics line."""
     text = nth_field(F.col("value"), "|", ABUSE_FIELD)
     raw = records.distinct_deliveries(inputs.raw(spark, data_dir, inputs.PLAYER_STATS), ["stat_id", "received_at", "value"])
-    stats = raw.where(records.stats_status("value") == "valid").select(
+    return raw.where(records.stats_status("value") == "valid").select(
         nth_field(F.col("value"), "|", records.STATS_KEY).alias(PLAYER), records.ingest_second("received_at").alias("t"),
         F.when(text.rlike(r"^[0-9]{1,9}\z"), text.cast("int")).alias("score"))
+
+
+def abuse_by_world_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abuse scores per world and UTC day; a statistics line counts for the world of its player's nearest settlement."""
+    stats = _abuse_scores(spark, data_dir)
     settlements = inputs.settlement_keys(spark, data_dir).select(PLAYER, F.col("settle_time").alias("t"), "log_id", "world_id")
     return nearest_settlement(stats, settlements).groupBy("world_id", DAY).agg(
         F.count("*").alias("stats"), F.count_distinct(PLAYER).alias("players"), F.count("score").alias("scored"),
         F.count_if(F.col("score") > 0).alias("abusive"), F.avg("score").alias("mean_score"))
 
 
+def attach_messages(cases: DataFrame, chat: DataFrame) -> DataFrame:
+    """``cases`` (player_key, day and any others) with a row per message that the player sent that UTC day.
+
+    ``chat`` has msg_id, player_id, sent_at and value.  Repeated deliveries count once, and null
+    texts are no messages; a case without messages has one row with nulls.  Cases meet messages
+    by the hour, so the messages of a player who writes all day are spread over tasks.
+    """
+    hour = F.floor(F.pmod(F.unix_micros("sent_at"), F.lit(duration_micros("1 day"))) / duration_micros("1 hour"))
+    sent = chat.where("value is not null").select(
+        F.col("player_id").cast("string").alias(PLAYER), utc_date("sent_at").alias(DAY), hour.alias("_hour"), "msg_id", "sent_at", "value")
+    hourly = cases.withColumn("_hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))))
+    found = hourly.join(sent, [PLAYER, DAY, "_hour"]).distinct().drop("_hour")
+    silent = cases.join(sent.select(PLAYER, DAY).distinct(), [PLAYER, DAY], "left_anti")
+    return found.unionByName(silent, allowMissingColumns=True)
+
+
+def abuse_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moderators need of each player and day with an abuse score above 0: the reports, matches and messages."""
+    reported = _abuse_scores(spark, data_dir).where("score > 0").groupBy(PLAYER, utc_date("t").alias(DAY)).agg(
+        F.count("*").alias("reports"), F.max("score").alias("worst_score"))
+    played = inputs.settlement_keys(spark, data_dir).groupBy(PLAYER, utc_date("settle_time").alias(DAY)).agg(
+        F.count("*").alias("settlements"))
+    cases = reported.join(played, [PLAYER, DAY], "left").fillna(0, ["settlements"])
+    return attach_messages(cases, inputs.raw(spark, data_dir, inputs.CHAT_LINES))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 PLAYER_SESSIONS_SQL = f"""
@@ -125,3 +156,20 @@ SELECT world_id, day, count(*) AS stats, count(DISTINCT player_key) AS players,
        count(*) FILTER (WHERE score > 0) AS abusive, avg(score) AS mean_score
 FROM r GROUP BY ALL
 """
+
+ABUSE_CASES_SQL = f"""
+WITH {inputs.SETTLEMENTS_CTE}, {inputs.STATS_CTE},
+cases AS (
+  SELECT player_key, CAST(ingest_time AS DATE) AS day, count(*) AS reports, max(CAST(fields[8] AS INTEGER)) AS worst_score
+  FROM stats WHERE CASE WHEN regexp_full_match(fields[8], '[0-9]{{1,9}}') THEN CAST(fields[8] AS INTEGER) > 0 ELSE false END
+  GROUP BY ALL
+),
+sent AS (
+  SELECT DISTINCT ON (msg_id) msg_id, timezone('UTC', sent_at) AS sent_at, CAST(player_id AS VARCHAR) AS player_key, value
+  FROM chat_lines WHERE value IS NOT NULL
+)
+SELECT c.player_key, c.day, reports, worst_score,
+       (SELECT count(*) FROM settlements s WHERE s.player_key = c.player_key AND CAST(s.settle_time AS DATE) = c.day) AS settlements,
+       msg_id, sent_at, value
+FROM cases c LEFT JOIN sent ON sent.player_key = c.player_key AND CAST(sent.sent_at AS DATE) = c.day
+"""
