@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.helpers import ODD_TEXTS, documents, sentence
 from weftlog.llm.packing import choose_cuts, pack_documents
+from weftlog.llm.tokens import WordEncoder
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +41,24 @@ def test_cuts_are_the_cheapest():
         assert sum(16 - b + a + of[b] for a, b in zip([0, *cuts], cuts)) == cheapest(places, penalties, 16)
 
 
+def test_ids_are_those_of_whole_texts(vocabulary):
+    rng = random.Random(12)
+    pieces = ["İ", "i", "\u0307", "\u0301", "e", "É", ".", "'s", "'", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", " ", " ",
+              "\n", "\t", "\u00a0", "\u2028", "Σ", "ς", "²", "_", "7", "漢", "😀", "ǅ", "ﬁ", "=", "\u0338", "\x1f", "\x00", "word", "WORD"]
+    texts = ["İ.", "", *("".join(rng.choices(pieces, k=rng.randrange(1, 30))) for _ in range(20_000))]
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = file.read()
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, ids, w in zip(texts, WordEncoder(definition).encode(texts), whole) if np.frombuffer(ids, "<u4").tolist() != w.ids]
+    assert wrong == []
+
+
 def test_pieces_restore_the_documents(spark, vocabulary):
     rng = random.Random(11)
     texts = ODD_TEXTS + ["a|b || c", "it's café, café! İx <|endoftext|>"] + [
         ". ".join(sentence(rng, rng.randrange(1, 30)) for _ in range(rng.choice([1, 20, 400]))) for _ in range(40)]
     pieces = pack_documents(documents(spark, texts).repartition(2), vocabulary).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
