@@ -55,3 +55,13 @@ def test_near_matches_and_dropping(spark):
     assert [r["items"] for r in near] == [["1"], [], [], []]
     assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {1, 2, 3}
     assert match_items(docs.limit(0), bench.limit(0)).count() == 0
+
+
+def test_neighbouring_rows_do_not_meet(spark):
+    """Parts of an item in rows side by side, the item's words repeated so that some are near twice."""
+    items = spark.createDataFrame([("1", "alpha beta gamma"), ("2", "a b a b z")], "item_id string, text string")
+    rows = [(1, "alpha beta"), (2, "gamma"), (3, "a b"), (4, "z"), (5, "alpha beta gamma"), (5, "alpha, beta gamma"), (None, "x alpha beta gamma")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for size in (1000, 5):
+        found = match_items(docs, items, block_chars=size).collect()
+        assert sorted((r.doc_id or 0, *r.near) for r in found) == [(0, "1"), (1,), (2,), (3,), (4,), (5, "1"), (5, "1")]

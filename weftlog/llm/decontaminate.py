@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftlog.llm.common import materialise
 from weftlog.sources import read_table
 
 WINDOW = 10
@@ -25,7 +26,7 @@ SLOP = 2
 BLOCK_CHARS = 8_000_000
 # Lower-case letters, digits and every character beyond ASCII, as UTF-8.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_HITS = "doc_id long, n_words long, hits array<int>, items array<string>, near array<string>"
+_HITS = "row long, doc_id long, n_words long, hits array<int>, items array<string>, near array<string>"
 
 
 def item_words(text: str | None) -> list[bytes]:
@@ -41,6 +42,7 @@ class Phrases:
     """The windows of a block of items, ready to be looked up in segments."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int):
+        self.size = size
         self.terms = _Terms()
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
@@ -56,7 +58,8 @@ class Phrases:
     def search(self, texts: list[str | None], slop: int) -> Iterator[tuple[int, list[int], set[str], set[str]]]:
         """Per text: its words, the positions inside exact matches, items matched exactly and nearly."""
         found = [item_words(t) for t in texts]
-        starts = np.cumsum([0] + [len(w) + 1 for w in found])
+        # Texts lie so far apart that no window, moved by slop, reaches from one into the next.
+        starts = np.cumsum([0] + [len(w) + self.size + slop for w in found])
         ids = np.full(starts[-1], -1)
         for words, start in zip(found, starts.tolist()):
             ids[start : start + len(words)] = np.fromiter(map(self.terms.__getitem__, words), int, len(words))
@@ -99,11 +102,17 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop: i
     ``window`` consecutive item words, or of a whole shorter item), ``items`` (ids matched
     exactly) and ``near`` (ids with a window whose words all lie within ``slop`` of their
     place).  Null texts have no words; items without words or id match nothing or name nothing.
+    Every row of ``docs`` has its own result, also if ids repeat or are null.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = ceil(size / block_chars) or 1
+    docs = docs.select("doc_id", "text")
+    if blocks > 1:  # number the rows, to bring together what each block finds in a row
+        docs = materialise(docs.withColumn("row", F.monotonically_increasing_id()), "items")
+    else:
+        docs = docs.withColumn("row", F.lit(0).cast("long"))
 
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
@@ -114,20 +123,21 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop: i
                 for start in range(0, batch.num_rows, 2000):
                     part = batch.slice(start, 2000)
                     found = list(phrases.value.search(part["text"].to_pylist(), slop))
-                    columns = [part["doc_id"].cast(pa.int64()), pa.array([f[0] for f in found], pa.int64()),
+                    columns = [part["row"], part["doc_id"].cast(pa.int64()), pa.array([f[0] for f in found], pa.int64()),
                                pa.array([f[1] for f in found], pa.list_(pa.int32()))]
                     columns += [pa.array([sorted(f[k]) for f in found], pa.list_(pa.string())) for k in (2, 3)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "hits", "items", "near"])
+                    yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_words", "hits", "items", "near"])
 
-        return docs.select("doc_id", "text").mapInArrow(run, _HITS)
+        return docs.mapInArrow(run, _HITS)
 
     result = search(0)
     if blocks == 1:
-        return result
+        return result.drop("row")
     for block in range(1, blocks):
         result = result.union(search(block))
     union = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-    return result.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), union("hits"), union("items"), union("near"))
+    return result.groupBy("row", "doc_id").agg(
+        F.max("n_words").alias("n_words"), union("hits"), union("items"), union("near")).drop("row")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
