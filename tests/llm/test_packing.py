@@ -44,7 +44,7 @@ def test_cuts_are_the_cheapest():
 def test_ids_are_those_of_whole_texts(vocabulary):
     rng = random.Random(12)
     pieces = ["İ", "i", "\u0307", "\u0301", "e", "É", ".", "'s", "'", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", " ", " ",
-              "\n", "\t", "\u00a0", "\u2028", "Σ", "ς", "²", "_", "7", "漢", "😀", "ǅ", "ﬁ", "=", "\u0338", "\x1f", "\x00", "word", "WORD"]
+              "\n", "\t", "\u00a0", "\u2028", "Σ", "ς", "²", "_", "7", "漢", "😀", "ǅ", "ﬁ", "=", "\u0338", "\x1f", "\x00", "word", "WORD", "ª", "µ", "ÿ", "ß", "¼", "·", "Å"]
     texts = ["İ.", "", *("".join(rng.choices(pieces, k=rng.randrange(1, 30))) for _ in range(20_000))]
     with open(vocabulary, encoding="utf-8") as file:
         definition = file.read()

@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# An ASCII word up to its last letter or digit, then only punctuation.  The vocabulary never
-# joins the two, so they can be encoded apart.  Beyond ASCII it may: lower-case \u0130 ends in a mark.
+# A Latin-1 word up to its last letter or digit, then only punctuation.  The vocabulary never
+# joins the two, so they can be encoded apart.  Beyond Latin-1 it may: lower-case U+0130 ends in a mark.
 _PARTS = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]*)", re.S)
 _MOST = 1_000_000
 
@@ -42,9 +42,10 @@ class WordEncoder:
         self.parts.update((p, np.array(self.ids(p), "<u4").tobytes()) for p in parts if "|" in p)
 
     def _split(self, word: str) -> tuple[str, str]:
-        """The parts of a word to encode apart; one part if it is not plain ASCII or may hold a special token."""
+        """The parts of a word to encode apart; one part if it goes beyond Latin-1 or may hold a special token."""
         low = word.lower()
-        found = _PARTS.fullmatch(low) if word.isascii() and not any(token in low for token in self.special) else None
+        plain = max(word) < "\u0100" and not any(token in low for token in self.special)
+        found = _PARTS.fullmatch(low) if plain else None
         return found.groups() if found else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
