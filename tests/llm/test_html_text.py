@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
-from weftlog.llm.html_text import extract_text, main_text
+from weftlog.llm.html_text import extract_text, main_text, read_page, vote
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First\n  <b>bold</b>&nbsp;text.<br>Next<p>Second <a href=x>link</a></p><ul><li>Item</li></ul>"
 TEXT = "Title & more\nFirst bold text. Next\nSecond link\nItem"
@@ -53,3 +56,23 @@ def test_pages_of_a_host_agree(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_parts_of_an_article_stay_whatever_their_class_mentions():
+    text = "<p>Words of the article.</p>" * 9
+    words = "\n".join(["Words of the article."] * 9)
+    for name, kept in {"share-price-table": True, "related-work": True, "sharePriceTable": True, "form-of-government": True,
+                       "responses": False, "kommentare": False, "comment-list": False, "share": False, "cookie-notice": False}.items():
+        for page in (f"<article>{text}<div class='{name}'><p>Part</p></div></article>", f"<div>{text}<div id='{name}'><p>Part</p></div></div>"):
+            assert main_text(f"<body>{page}</body>", None) == (f"{words}\nPart" if kept else words), name
+    links = "<div class='related-stories'><p><a href=x>Read this</a></p></div>"
+    assert main_text(f"<article>{text}{links}</article>", None) == words
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "<p>Deep.</p>", "<div><p>Some words.</p>" * 30_000, "<div class=ad><p>Some words.</p>" * 30_000,
+                                  "<div>" * 50_000 + "</section>" * 50_000 + "<body>" * 9_000])
+def test_deep_nesting_takes_time_in_proportion(html):
+    def seconds(text: str) -> float:
+        start = time.process_time()
+        main_text(text, vote(read_page(text))[0])
+        return time.process_time() - start
+
+    assert seconds(html) < 10  # hours if each block looked at all containers around it

@@ -3,8 +3,9 @@
 Each page votes for the container that holds most of its running text, written as a path of
 tags and classes without numbers.  Spark sums the votes per host, and every page is then
 read at its host's winning path.  Menus, headers, footers, sidebars, notices, adverts,
-forms, comments and scripts are left out by tag, role or class, but no class makes a page
-lose its article.
+forms, comments and scripts are left out by tag and role.  Words in a class or id are a weaker
+sign: they count if the name says nothing else or the text is mostly links, and none makes a
+page lose its article.
 """
 
 from __future__ import annotations
@@ -34,64 +35,142 @@ _CONTAINERS = _DROPPED | {"html", "body", "main", "article", "section", "div", "
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "address", "figcaption",
                          "caption", "summary", "thead", "tfoot", "option", "legend"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-# Words in a class or id that mark a container as something else than the article.
-_ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
-          "banner", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "comment",
-          "comments", "disqus", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter",
-          "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "pagination", "pager",
-          "widget", "toolbar", "masthead", "skip", "form"}
-
-Block = tuple[str, str, float, bool]
-
+# Words in a class or id that mark a container as something else than the article: wherever they
+# stand, and only where the name says nothing else, apart from words of layout.
+_ALWAYS_ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "cookie", "cookies", "gdpr", "disqus",
+                 "newsletter", "breadcrumb", "breadcrumbs", "navbar", "masthead"}
+_ASIDE = {"sponsor", "promo", "promotion", "banner", "sidebar", "menu", "nav", "navigation", "footer", "comment", "comments", "responses",
+          "kommentare", "commentaires", "comentarios", "consent", "notice", "popup", "modal", "overlay", "subscribe", "signup", "login",
+          "share", "sharing", "social", "related", "recommended", "pagination", "pager", "widget", "toolbar", "skip", "form"}
+_LAYOUT = {"area", "bar", "block", "bottom", "box", "buttons", "container", "content", "inner", "item", "left", "links", "list", "main",
+           "outer", "page", "post", "right", "section", "site", "thread", "top", "wrap", "wrapper"}
+_NOT, _PERHAPS, _SURELY = 0, 1, 2
+
+
+class Page:
+    """The blocks of a page, and the tree of the containers that they lie in.
+
+    Containers that are alike, with the same tags and classes from the root on, are one node of
+    the tree.  ``blocks`` has ``(node, text, share of link text, whether a title)`` of each block.
+    A node's number is larger than its parent's, so sums go up the tree in one backward pass.
+    """
 
-def _describe(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, bool]:
+    def __init__(self):
+        self.names, self.parents, self.nodes = [""], [-1], {}
+        self.blocks: list[tuple[int, str, float, bool]] = []
+
+    def node(self, parent: int, name: str) -> int:
+        number = self.nodes.setdefault((parent, name), len(self.names))
+        if number == len(self.names):
+            self.names.append(name)
+            self.parents.append(parent)
+        return number
+
+    def steps(self, node: int) -> list[int]:
+        """The nodes from the root down to ``node``."""
+        found = []
+        while node >= 0:
+            found.append(node)
+            node = self.parents[node]
+        return found[::-1]
+
+    def path(self, node: int) -> str:
+        return "/".join(self.names[k] for k in self.steps(node))
+
+    def find(self, path: str) -> int | None:
+        node = 0
+        for name in path.split("/")[1:]:
+            node = self.nodes.get((node, name))
+            if node is None:
+                break
+        return node
+
+    def texts(self, top: int) -> list[str]:
+        """The blocks inside the node ``top``."""
+        inside = [False] * len(self.names)
+        for k, parent in enumerate(self.parents):
+            inside[k] = k == top or parent >= 0 and inside[parent]
+        return [text for node, text, *_ in self.blocks if inside[node]]
+
+
+def _marks(names: str, inside_article: bool) -> int:
+    """Whether the classes and id of a container speak for leaving it out."""
+    found = _NOT
+    for name in names.split():
+        words = {w.lower() for w in _WORD.findall(name)}
+        aside = words & _ASIDE or not inside_article and "header" in words
+        if words & _ALWAYS_ASIDE or aside and words <= _ASIDE | _LAYOUT | {"header"}:
+            return _SURELY
+        found = _PERHAPS if aside else found
+    return found
+
+
+def _describe(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, int]:
     """A container's part of the path, whether it is left out, and whether its class or id speaks for that."""
     if len(attributes) < 3:
-        return tag, tag in _DROPPED or tag == "header" and not inside_article, False
+        return tag, tag in _DROPPED or tag == "header" and not inside_article, _NOT
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    marks = {w.lower() for w in _WORD.findall(names)}
     dropped = (tag in _DROPPED or values.get("role", "").lower() in _ROLES or "hidden" in values
                or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
                or tag == "header" and not inside_article)
-    marked = bool(marks & _ASIDE) or "header" in marks and not inside_article
+    marked = _marks(f"{values.get('class', '')} {values.get('id', '')}", inside_article)
     classes = re.sub(r"\d+", "0", values.get("class", "")).split()
-    name = ".".join([tag, *sorted(classes)])
-    return name, dropped and tag not in ("html", "body"), marked and tag not in ("html", "body", "main", "article")
+    name = ".".join([tag, *sorted(classes)]).replace("/", ":")
+    return name, dropped and tag not in ("html", "body"), _NOT if tag in ("html", "body", "main", "article") else marked
+
+
+def _sum_up(values: list[int], parents: list[int]) -> list[int]:
+    """Each node's value and those of all nodes below it; a parent's number is the smaller one."""
+    sums = list(values)
+    for k in range(len(sums) - 1, 0, -1):
+        sums[parents[k]] += sums[k]
+    return sums
+
+
+def _running(text: str, linked: float, title: bool = False) -> int:
+    return 0 if title else int(len(text) * (1 - linked))
 
 
-def _without_asides(blocks: list[tuple[Block, tuple[int, ...]]], article: tuple[int, ...] | None) -> list[Block]:
-    """The blocks outside marked containers, each block given with the numbers of those around it.
+def _outside_asides(blocks: list[tuple[int, str, float, bool]], around: list[int], outer: list[int], marks: list[int],
+                    article: int | None) -> list[bool]:
+    """Which blocks lie outside marked containers.
 
-    A marked container is only a wrapper, and stays, if it holds most of the running text and also
-    the page's ``article`` (given by the containers around it).  On pages without one, it must
-    hold a title or nearly all running text.
+    ``around`` has the innermost marked container of each block, 0 for none, and ``outer`` that of
+    each marked container.  One that its name (``marks``) only perhaps marks stays unless half of
+    its text is links.  Any other is only a wrapper, and its text stays, if it holds most of the
+    running text and also the page's ``article`` (given by the marked container around it).  On
+    pages without one, it must hold a title or nearly all running text.
     """
-    sizes: Counter[int] = Counter()
-    total, titled = 0, set()
-    for (_, text, linked, title), around in blocks:
-        size = 0 if title else int(len(text) * (1 - linked))
-        total += size
-        titled.update(around if title else ())
-        for k in around:
-            sizes[k] += size
-    holds_article = lambda k: k in article if article is not None else k in titled or 20 * sizes[k] >= 19 * total
-    wrappers = {k for k, size in sizes.items() if 2 * size > total and holds_article(k)}
-    return [block for block, around in blocks if wrappers.issuperset(around)]
-
-
-def read_blocks(html: str | None) -> list[Block]:
-    """``(path, text, share of link text, whether a title)`` of every block of a page that is not left out."""
-    html = html or ""
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, left out, marked containers
-    blocks, text, linked, in_link, at, title = [], [], 0, False, 0, False
-    articles: dict[str, tuple[int, ...]] = {}
+    lengths, sizes, titles, articles = ([0] * len(outer) for _ in range(4))
+    for (_, text, linked, title), k in zip(blocks, around):
+        lengths[k] += 0 if title else len(text)
+        sizes[k] += _running(text, linked, title)
+        titles[k] += title
+    articles[article or 0] = 1
+    lengths, sizes, titles, articles = (_sum_up(values, outer) for values in (lengths, sizes, titles, articles))
+    stays = [True] * len(outer)
+    for k in range(1, len(outer)):
+        holds_article = articles[k] if article is not None else titles[k] or 20 * sizes[k] >= 19 * sizes[0]
+        wraps = 2 * sizes[k] > sizes[0] and bool(holds_article)
+        stays[k] = stays[outer[k]] and (wraps or marks[k] == _PERHAPS and 2 * sizes[k] >= lengths[k])
+    return [stays[k] for k in around]
+
+
+def read_page(html: str | None) -> Page:
+    """The page's blocks that are not left out.  The time is in proportion to its length, however deep it is nested."""
+    html, page = html or "", Page()
+    stack: list[tuple[str, int, bool, int, bool]] = [("", 0, False, 0, False)]  # tag, node, left out, marked container, in an article
+    opened: Counter[str] = Counter()
+    around, outer, marks = [], [0], [_NOT]
+    text, linked, in_link, at, title = [], 0, False, 0, False
+    articles: dict[str, int] = {}
 
     def close_block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
         if whole:
-            blocks.append(((stack[-1][1], whole, min(1.0, linked / len(whole)), title), stack[-1][3]))
+            page.blocks.append((stack[-1][1], whole, min(1.0, linked / len(whole)), title))
+            around.append(stack[-1][3])
         text.clear()
         linked = 0
 
@@ -116,66 +195,84 @@ def read_blocks(html: str | None) -> list[Block]:
             close_block()
             in_link, title = False, tag == "h1" and not mark[1]
             if tag in _CONTAINERS and mark[1]:
-                depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), None)
-                del stack[depth or len(stack) :]
+                while opened[tag]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == tag:
+                        break
             elif tag in _CONTAINERS:
-                if tag == "body":  # an unclosed head ends here
+                if tag == "body" and opened["head"]:  # an unclosed head ends here
                     stack = [s for s in stack if s[0] != "head"]
-                article = any(s[0] in ("article", "main") for s in stack)
-                name, dropped, marked = _describe(tag, mark[3], article)
-                around = (*stack[-1][3], at) if marked else stack[-1][3]
-                stack.append((tag, f"{stack[-1][1]}/{name}", dropped or stack[-1][2], around))
-                if tag in ("main", "article") and not stack[-1][2]:
-                    articles.setdefault(tag, around)
+                    opened["head"] = 0
+                _, parent, left_out, marked_in, in_article = stack[-1]
+                name, dropped, marked = _describe(tag, mark[3], in_article)
+                if marked:
+                    outer.append(marked_in)
+                    marks.append(marked)
+                    marked_in = len(outer) - 1
+                is_article = tag in ("main", "article")
+                stack.append((tag, page.node(parent, name), dropped or left_out, marked_in, in_article or is_article))
+                opened[tag] += 1
+                if is_article and not stack[-1][2]:
+                    articles.setdefault(tag, marked_in)
     close_block()
-    return _without_asides(blocks, articles.get("main", articles.get("article")))
+    stays = _outside_asides(page.blocks, around, outer, marks, articles.get("main", articles.get("article")))
+    page.blocks = [block for block, kept in zip(page.blocks, stays) if kept]
+    return page
 
 
-def _widen(best: str, blocks: list[Block]) -> str:
+def _widen(page: Page, best: int) -> int:
     """The container of the whole article, of which ``best`` holds the most.
 
     That is the nearest article or main around it.  Beyond, and on pages without either, a parent
     is taken if all it adds is a title, text of its own or, outside articles, sections of running text.
     """
-    steps = best.split("/")
-    tags = [s.split(".")[0] for s in steps]
-    depth = max((k for k, tag in enumerate(tags) if tag in ("article", "main")), default=None)
+    tags = [name.split(".")[0] for name in page.names]
+    steps = page.steps(best)
+    depth = max((k for k, node in enumerate(steps) if tags[node] in ("article", "main")), default=None)
     sections = () if depth is not None else ("section", "header", "table", "ul", "ol", "dl", "blockquote", "figure")
-    at = widest = len(steps) if depth is None else depth + 1
-    while at > 1:
-        inner, at = "/".join(steps[:at]), at - 1
-        outer = "/".join(steps[:at])
-        added = [b for b in blocks if (b[0] == outer or b[0].startswith(f"{outer}/")) and b[0] != inner and not b[0].startswith(f"{inner}/")]
-        if not all(title or linked < 0.5 and (path == outer or re.split(r"[./]", path[len(outer) + 1 :])[0] in sections)
-                   for path, _, linked, title in added):
+    steps = steps if depth is None else steps[: depth + 1]
+    # For each node, the one on the way to ``best`` that it hangs on, and the branch there that it is in.
+    place = {node: k for k, node in enumerate(steps)}
+    joint, branch = [0] * len(tags), [0] * len(tags)
+    for k, parent in enumerate(page.parents):
+        joint[k] = place.get(k, joint[parent])
+        branch[k] = k if k in place or parent in place else branch[parent]
+    adds, stops = set(), set()
+    for node, _, linked, title in page.blocks:
+        adds.add(joint[node])
+        if not (title or linked < 0.5 and (node in place or tags[branch[node]] in sections)):
+            stops.add(joint[node])
+    widest = len(steps) - 1
+    for k in range(len(steps) - 2, -1, -1):
+        if k in stops:
             break
-        widest = at if added else widest
-    return "/".join(steps[:widest])
+        widest = k if k in adds else widest
+    return steps[widest]
 
 
-def vote(blocks: list[Block]) -> tuple[str, int]:
-    """The container of a page's article, and its characters of running text.
+def vote(page: Page) -> tuple[str, int]:
+    """The path of the container of a page's article, and its characters of running text.
 
     It is found from the deepest container with four fifths of the page's running text.
     """
-    sizes: dict[str, int] = {}
-    for path, text, linked, _ in blocks:
-        size = int(len(text) * (1 - linked))
-        steps = path.split("/")
-        for k in range(1, len(steps) + 1):
-            part = "/".join(steps[:k])
-            sizes[part] = sizes.get(part, 0) + size
-    total = sizes.get("", 0)
-    best = max((p for p, n in sizes.items() if 5 * n >= 4 * total), key=lambda p: (p.count("/"), sizes[p], p), default="")
-    best = _widen(best, blocks)
-    return best, sizes.get(best, 0)
+    own = [0] * len(page.names)
+    for node, text, linked, _ in page.blocks:
+        own[node] += _running(text, linked)
+    sizes = _sum_up(own, page.parents)
+    best = 0
+    for node in range(1, len(sizes)):  # at most one child has four fifths, unless there is no running text
+        if page.parents[node] == best and sizes[0] and 5 * sizes[node] >= 4 * sizes[0]:
+            best = node
+    best = _widen(page, best)
+    return page.path(best), sizes[best]
 
 
 def main_text(html: str | None, winner: str | None) -> str:
     """The page's blocks under ``winner``, or under its own choice if it has no such container."""
-    blocks = read_blocks(html)
-    under = lambda top: [text for path, text, *_ in blocks if path == top or path.startswith(f"{top}/")]
-    return "\n".join((under(winner) if winner is not None else []) or under(vote(blocks)[0]))
+    page = read_page(html)
+    top = page.find(winner) if winner is not None else None
+    return "\n".join((page.texts(top) if top is not None else []) or page.texts(page.find(vote(page)[0])))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -189,7 +286,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths, sizes = zip(*(vote(read_blocks(h.as_py())) for h in batch["html"])) if batch.num_rows else ((), ())
+            paths, sizes = zip(*(vote(read_page(h.as_py())) for h in batch["html"])) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch["_host"], pa.array(paths, pa.string()), pa.array(sizes, pa.int64())],
                                              ["_host", "path", "size"])
 
