@@ -167,24 +167,27 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.col("records") >= 2)
 
 
+def _order_partials(raw_batch: DataFrame) -> DataFrame:
+    return state.order_partials(records.parse_orders(raw_batch))
+
+
 def merge_order_batch(table: state.SnapshotTable, raw_batch: DataFrame, version: int | None = None,
                       batch_id: str | None = None) -> None:
     """Merge one delivery batch of raw order lines into the order state table."""
-    partials = state.order_partials(records.parse_orders(raw_batch))
-    table.merge(partials, state.merge_order_states, ["order_id"], version=version, batch_id=batch_id)
+    table.merge(_order_partials(raw_batch), state.merge_order_states, ["order_id"], version=version, batch_id=batch_id)
 
 
 def order_status_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """One current-state row per order, merged from the order log a delivery day at a time.
+    """One current-state row per order, merged from the order log in batches of a delivery day.
 
     With ``table_dir`` the table lives on there: the next call goes on after the last merged
     batch, and one that was stopped resumes from it.  Without it the table gets a new folder.
     """
     table = state.SnapshotTable(spark, table_dir or work_dir(spark, "order_status_table"))
     raw = inputs.raw(spark, data_dir, inputs.ORDER_LINES)
-    state.merge_arrivals(table, raw, lambda rows, batch_id: merge_order_batch(table, rows, batch_id=batch_id))
+    state.merge_arrivals(table, raw, _order_partials, state.merge_order_states, ["order_id"])
     current = table.read()
-    return state.order_status(state.order_partials(records.parse_orders(raw)) if current is None else current)
+    return state.order_status(_order_partials(raw) if current is None else current)
 
 
 def order_pay_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,8 +211,8 @@ def dedupe_settlement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_settlement_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """A settlement table keyed by (world, room, player), merged a delivery day at a time in
-    arrival order, so the latest delivery of a key wins.
+    """A settlement table keyed by (world, room, player), merged in batches of a delivery
+    day, of which the latest delivery of a key wins.
 
     With ``table_dir`` the table lives on there, and the next call goes on after the last merged
     batch.  Without it the table gets a new folder.
@@ -224,12 +224,14 @@ def upsert_settlement_table(spark: SparkSession, data_dir: str, table_dir: str |
         return state.latest_per_key(rows, key, ["received_at", "log_id"])
 
     def keyed(raw: DataFrame) -> DataFrame:
+        """Valid settlements; repeated deliveries stay, as the latest row of a key is one row anyway."""
         room = F.get(F.col("fields"), records.SETTLEMENT_ROOM).alias("room_id")
-        return records.typed_settlements(raw).select(
+        valid = records.check_settlements(raw).where(F.col("status") == "valid")
+        return records.typed_from_valid(valid).select(
             "world_id", room, "player_key", "log_id", "received_at", "settle_time", "fields")
 
     raw = _raw(spark, data_dir)
-    state.merge_arrivals(table, raw, lambda rows, batch_id: table.merge(latest(keyed(rows)), latest, key, batch_id=batch_id))
+    state.merge_arrivals(table, raw, lambda rows: latest(keyed(rows)), latest, key)
     current = table.read()
     return (latest(keyed(raw)) if current is None else current).select(*key, "log_id", "received_at", "settle_time", "fields")
 
