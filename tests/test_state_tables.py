@@ -95,6 +95,22 @@ def test_tables_go_on_after_the_last_batch(spark, data_root, tmp_path):
         assert state.SnapshotTable(spark, table_dir).latest_version() == first + later
 
 
+def test_days_at_hand_are_written_once_and_a_stopped_merge_resumes(spark, tmp_path):
+    raw = spark.range(50).selectExpr("id % 7 AS k", "id AS n", "timestamp_seconds(1773057600 + id * 10000) AS received_at")
+    partials = lambda rows: rows.select("k", "n", "arrival_day")
+
+    def stopped(df):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        state.merge_arrivals(state.SnapshotTable(spark, str(tmp_path / "t")), raw, partials, stopped, ["k"])
+    assert len(list((tmp_path / "t").glob("run=*"))) == 1
+    table = state.SnapshotTable(spark, str(tmp_path / "t"))
+    assert table.latest_version() == raw.select(utc_date("received_at")).distinct().count() - 1
+    state.merge_arrivals(table, raw, partials, lambda df: df.groupBy("k").agg(F.max("n").alias("n")), ["k"])
+    assert _rows(table.read()) == [(k, 49 if k == 0 else 42 + k) for k in range(7)]
+
+
 def test_merges_rewrite_touched_buckets_and_drop_old_ones(spark, tmp_path):
     table = state.SnapshotTable(spark, str(tmp_path / "t"), buckets=4)
     merge = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))

@@ -185,7 +185,12 @@ def order_status_table(spark: SparkSession, data_dir: str, table_dir: str | None
     """
     table = state.SnapshotTable(spark, table_dir or work_dir(spark, "order_status_table"))
     raw = inputs.raw(spark, data_dir, inputs.ORDER_LINES)
-    state.merge_arrivals(table, raw, _order_partials, state.merge_order_states, ["order_id"])
+
+    def daily(rows: DataFrame) -> DataFrame:
+        orders = records.parse_orders(rows).withColumn(state.ARRIVAL_DAY, utc_date("received_at"))
+        return state.order_partials(orders, state.ARRIVAL_DAY)
+
+    state.merge_arrivals(table, raw, daily, state.merge_order_states, ["order_id"])
     current = table.read()
     return state.order_status(_order_partials(raw) if current is None else current)
 

@@ -223,15 +223,15 @@ def upsert_settlement_table(spark: SparkSession, data_dir: str, table_dir: str |
     def latest(rows: DataFrame) -> DataFrame:
         return state.latest_per_key(rows, key, ["received_at", "log_id"])
 
-    def keyed(raw: DataFrame) -> DataFrame:
+    def keyed(raw: DataFrame, *kept: str) -> DataFrame:
         """Valid settlements; repeated deliveries stay, as the latest row of a key is one row anyway."""
         room = F.get(F.col("fields"), records.SETTLEMENT_ROOM).alias("room_id")
         valid = records.check_settlements(raw).where(F.col("status") == "valid")
         return records.typed_from_valid(valid).select(
-            "world_id", room, "player_key", "log_id", "received_at", "settle_time", "fields")
+            "world_id", room, "player_key", "log_id", "received_at", "settle_time", "fields", *kept)
 
     raw = _raw(spark, data_dir)
-    state.merge_arrivals(table, raw, lambda rows: latest(keyed(rows)), latest, key)
+    state.merge_arrivals(table, raw, lambda rows: keyed(rows, state.ARRIVAL_DAY), latest, key)
     current = table.read()
     return (latest(keyed(raw)) if current is None else current).select(*key, "log_id", "received_at", "settle_time", "fields")
 
