@@ -6,7 +6,7 @@ import random
 import textwrap
 
 from tests.llm.helpers import ODD_TEXTS, documents, sentence
-from weftlog.llm.licenses import TEMPLATES, find_licenses
+from weftlog.llm.licenses import FEATURES, TEMPLATES, find_licenses, train
 
 
 def test_notices_are_found_and_nothing_else(spark):
@@ -55,5 +55,14 @@ def test_notices_in_comments(spark):
     assert sorted((r.doc_id, r.line, r.family, r.confirmed) for r in found) == wanted
 
 
+def test_every_paragraph_counts_as_background(spark):
+    """A single other paragraph among thousands changes the weights of its words."""
+    usual = spark.range(6_000).selectExpr("id AS doc_id", "0L AS line", "'the usual words' AS paragraph")
+    for k in (7, 4_999):
+        odd = usual.selectExpr("doc_id", "line", f"if(doc_id = {k}, 'quite rare', paragraph) AS paragraph")
+        changed = sum(a != b for a, b in zip(train(usual)[:FEATURES], train(odd)[:FEATURES]))
+        assert changed >= 3  # two words and their pair
+
+
 def test_no_rows(spark):
     assert find_licenses(documents(spark, ["a"]).limit(0)).count() == 0

@@ -1,10 +1,10 @@
 """Finds licence notices in texts with a trained paragraph classifier.
 
-A logistic regression over hashed words and word pairs tells licence families apart from
-each other and from other text.  A paragraph counts if its family's probability exceeds what
-background paragraphs reach.  Paragraphs that grant a licence in so many words always count:
-they belong to the family they name, or to ``unknown``.  A comparison with the family's
-templates confirms a find.  Only DataFrame operations and Spark's own learners are used.
+A naive Bayes classifier over hashed words and word pairs tells licence families apart from
+each other and from other text, which it learns from every paragraph.  A paragraph counts if its
+family's probability exceeds what background paragraphs reach.  Paragraphs that grant a licence
+in so many words always count: they belong to the family they name, or to ``unknown``.  A comparison with the family's
+templates confirms a find.  Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -13,19 +13,16 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftlog.llm.common import has_word, let, words
 from weftlog.sources import read_table
 
-BACKGROUND_ROWS = 2_000
 FEATURES = 1 << 12
 LEAST_PROBABILITY = 0.5
+MOST_PROBABILITY = 0.9  # beyond it a paragraph counts, whatever the background reaches
 LEAST_SIMILARITY = 0.6
-OTHER = "other"
 UNKNOWN = "unknown"
 # A notice is looked for in so many lines at most, and its licence's name in so many characters.
 NOTICE_LINES = 8
@@ -211,34 +208,29 @@ def similarity(family: Column) -> Column:
     return F.coalesce(*near, F.lit(0.0))
 
 
-def train(paragraphs: DataFrame, rows: int = BACKGROUND_ROWS) -> tuple[list[list[float]], float]:
-    """The classifier's weights and the probability beyond which a family counts.
+def train(paragraphs: DataFrame) -> list[list[float]]:
+    """The classifier's weights: one list per bucket and, at the end, one of intercepts.
 
-    There is one list of weights per bucket and, at the end, one of intercepts; each has one
-    number per family, relative to other text.  Fits on the templates and on about ``rows``
-    background paragraphs, chosen by hash; half of them only set the bar.  Background that
-    grants a licence or resembles a template is left out.
+    Each has one number per family, relative to other text.  What other text is like is counted
+    over every paragraph that grants no licence.  A family's own words come from its templates;
+    as these are few, its other words are taken to be as frequent as elsewhere.
     """
     spark = paragraphs.sparkSession
-    labels = [OTHER, *TEMPLATES]
-    notices = [(labels.index(f), n) for f, ns in TEMPLATES.items() for n in ns] + [(0, n) for n in NOT_NOTICES]
-    known = spark.createDataFrame([(float(k), n) for k, n in notices], "label double, paragraph string")
-    share = min(1.0, rows / max(1, paragraphs.count()))
-    bucket = F.pmod(F.xxhash64("doc_id", "line"), F.lit(1 << 30))
-    chosen = paragraphs.where(bucket <= int(share * (1 << 30))).select("paragraph", (bucket % 2).alias("half"))
-    near = _overlap([n for ns in TEMPLATES.values() for n in ns], F.col("terms"))
-    background = spark.createDataFrame(chosen.collect(), chosen.schema).withColumn("terms", _terms(F.col("paragraph")))
-    background = background.where((near < LEAST_SIMILARITY / 2) & (_notice(F.col("paragraph")) == "")).drop("terms")
-    examples = known.union(background.where("half = 0").select(F.lit(0.0), "paragraph"))
-    examples = examples.select("label", F.when(F.col("label") == 0, 1.0).otherwise(20.0).alias("weight"),
-                               _grams(F.col("paragraph")).cast("array<string>").alias("grams"))
-    to_vector = CountVectorizerModel.from_vocabulary([str(k) for k in range(FEATURES)], "grams", "features")
-    model = LogisticRegression(maxIter=40, regParam=1e-3, weightCol="weight", family="multinomial").fit(
-        to_vector.transform(examples).coalesce(1))
-    columns = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
-    weights = (columns[1:] - columns[0]).T.round(4).tolist()
-    seen = classify(background.where("half = 1"), weights).agg(F.max("probability")).first()[0]
-    return weights, max(LEAST_PROBABILITY, min(seen or 0.0, 0.9))
+    notices = spark.createDataFrame([(k, n) for k, ns in enumerate(TEMPLATES.values()) for n in ns], "family int, paragraph string")
+    others = paragraphs.select("paragraph").where(_notice(F.col("paragraph")) == "").union(
+        spark.createDataFrame([(n,) for n in NOT_NOTICES], "paragraph string"))
+    counted = others.select(F.explode(F.concat(_grams(F.col("paragraph")), F.array(F.lit(FEATURES)))).alias("bucket")).groupBy("bucket").count()
+    seen = np.zeros(FEATURES + 1)  # the last one counts the paragraphs
+    for bucket, count in counted.collect():
+        seen[bucket] = count
+    usual = (seen[:-1] + 1) / (seen[:-1] + 1).sum()
+    own, examples = np.zeros((FEATURES, len(TEMPLATES))), np.zeros(len(TEMPLATES))
+    for family, grams in notices.select("family", _grams(F.col("paragraph"))).collect():
+        own[grams, family] += 1
+        examples[family] += 1
+    size = own.sum(axis=0)
+    weights = np.log((own / size + usual[:, None]) / 2) - np.log(usual)[:, None]
+    return np.vstack([weights, np.log(examples / seen[-1])]).round(4).tolist()
 
 
 def classify(paragraphs: DataFrame, weights: list[list[float]]) -> DataFrame:
@@ -280,8 +272,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``line``, ``family``, ``probability``, ``similarity`` to the family's
     nearest template, ``confirmed`` and the ``paragraph``.
     """
-    weights, bar = train(_lines(docs))
-    found = classify(split_paragraphs(docs), weights).where(F.col("granted") | (F.col("probability") > bar)).withColumn("terms", _terms(F.col("paragraph")))
+    likely = classify(split_paragraphs(docs), train(_lines(docs))).withColumn("terms", _terms(F.col("paragraph"))).persist()
+    every = [n for notices in TEMPLATES.values() for n in notices]
+    background = likely.where(~F.col("granted") & (_overlap(every, F.col("terms")) < LEAST_SIMILARITY / 2))
+    reached = background.agg(F.max("probability")).first()[0] or 0.0
+    found = likely.where(F.col("granted") | (F.col("probability") > max(LEAST_PROBABILITY, min(reached, MOST_PROBABILITY))))
     found = found.withColumn("similarity", similarity(F.col("family")))
     return found.select("doc_id", "line", "family", "probability", "similarity",
                         (F.col("similarity") >= LEAST_SIMILARITY).alias("confirmed"), "paragraph")
