@@ -95,3 +95,10 @@ def test_any_order_of_arrival_gives_the_same_rows(seed):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert not group.list
 
+
+def test_many_rows_share_a_state_entry():
+    group = Group(3_000_000)
+    group.arrive([("p", n * 10_000, 0, n, "", True) for n in range(1_500)])
+    assert len(group.list) == 2
+    assert group.pass_time(70_000) == [(n, None, "left_only") for n in range(1_500)]
+    assert not group.list

@@ -6,7 +6,8 @@ so a group holds a few minutes of a few keys, however hot one key is.  The numbe
 buckets is fixed when a query first starts, whatever its input grows to, so rows always
 find their group's state again.
 
-A group appends its rows to a state list, one entry each, and sets a timer for the first row
+A group appends its rows to a state list, many to an entry because each entry costs a call to
+serialise and store it, and sets a timer for the first row
 whose time plus the timeout the watermark has yet to pass.  No row that could change a
 decision can still arrive then: the timer decides that row and all others that are due, in
 the order (time, left before right, seq), and forgets what no later row can pair with.  The
@@ -16,6 +17,7 @@ order rows arrived.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,7 +38,9 @@ OUTPUT_SCHEMA = (
     "right_seq long, right_time_us long, right_payload string, status string"
 )
 Decision = Row(*(column.split()[0] for column in OUTPUT_SCHEMA.split(", ")))
-ROW_SCHEMA = "key string, time_us long, side int, seq long, payload string, own boolean"
+# Entries of the state list: up to so many pickled records each.
+ENTRY_SCHEMA = "records binary"
+ENTRY_RECORDS = 1000
 # The state store that timers and list state need.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,6 +56,11 @@ class Record(NamedTuple):
     own: bool
 
 
+def packed(records: list[tuple]) -> list[tuple[bytes]]:
+    """The records as entries of the state list."""
+    return [(pickle.dumps(records[k:k + ENTRY_RECORDS]),) for k in range(0, len(records), ENTRY_RECORDS)]
+
+
 def decide(records: list[Record], after_us: int, until_us: int, timeout_us: int, labels: tuple[str, str, str]) -> list[tuple]:
     """Output rows of the own records with ``after_us < time <= until_us``; ``records`` is sorted.
 
@@ -83,7 +92,7 @@ class PairingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.rows = handle.getListState("rows", ROW_SCHEMA)
+        self.rows = handle.getListState("rows", ENTRY_SCHEMA)
         self.progress = handle.getValueState("progress", "decided_us long, timer_ms long")
 
     def _due_ms(self, time_us: int) -> int:
@@ -96,7 +105,7 @@ class PairingProcessor(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         new = [tuple(r[c] for c in ("_k", "_t", "_side", "_seq", "_payload", "_own")) for r in rows]
-        self.rows.appendList(new)
+        self.rows.appendList(packed(new))
         known = self.progress.get()
         end_us = (key[1] + 1) * self.width_us  # at the latest, the halo of a bucket is forgotten
         first = min([self._due_ms(r[1]) for r in new if r[5]], default=self._due_ms(end_us))
@@ -110,7 +119,8 @@ class PairingProcessor(StatefulProcessor):
             return  # an earlier row had moved the timer forward
         watermark_ms = max(timerValues.getCurrentWatermarkInMs(), known[1])
         until_us = (watermark_ms - 1) * 1000 - self.timeout_us + 999
-        records = sorted(map(Record._make, self.rows.get()), key=lambda r: r[:4])
+        stored = (r for (entry,) in self.rows.get() for r in pickle.loads(entry))
+        records = sorted(map(Record._make, stored), key=lambda r: r[:4])
         for out in decide(records, known[0], until_us, self.timeout_us, self.labels):
             yield Decision(*out)
         closing_ms = self._due_ms((key[1] + 1) * self.width_us)
@@ -119,7 +129,7 @@ class PairingProcessor(StatefulProcessor):
             self.progress.clear()
             return
         kept = [r for r in records if r.time_us > until_us - self.timeout_us]
-        self.rows.put([tuple(r) for r in kept]) if kept else self.rows.clear()
+        self.rows.put(packed([tuple(r) for r in kept])) if kept else self.rows.clear()
         self._set_timer(until_us, min((self._due_ms(r.time_us) for r in kept if r.own and r.time_us > until_us), default=closing_ms))
 
 
