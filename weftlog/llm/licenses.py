@@ -3,8 +3,8 @@
 A naive Bayes classifier over hashed words and word pairs tells licence families apart from
 each other and from other text, which it learns from every paragraph.  A paragraph counts if its
 family's probability exceeds what background paragraphs reach.  Paragraphs that grant a licence
-in so many words always count: they belong to the family they name, or to ``unknown``.  A comparison with the family's
-templates confirms a find.  Only DataFrame operations are used.
+in so many words always count: they belong to the family they name, or to ``unknown``.  A
+comparison with the family's templates confirms a find.  Only DataFrame operations are used.
 """
 
 from __future__ import annotations
