@@ -37,6 +37,28 @@ def test_window_left_join_cases(spark):
     assert got == [(1, 1), (1, 2), (3, None), (4, None), (5, None)]
 
 
+def test_first_only_join_leaves_out_rows_without_key_or_time_and_keeps_equal_rows(spark):
+    left = spark.createDataFrame(
+        [("a", 1, at(5)), ("a", 1, at(5)), ("b", 2, at(5)), ("b", 2, at(5)), ("a", None, at(9)), (None, 3, at(5)), ("b", 4, None)],
+        "k string, lid long, lt timestamp")
+    right = spark.createDataFrame([("a", 7, at(1)), ("a", 7, at(1)), (None, 8, at(5)), ("b", 9, None)], "k string, rid long, rt timestamp")
+    f = joins.window_left_join_first_only(left, right, "k", "lt", "rt", "lid")
+    got = sorted((r.left.lid, r.right.rid if r.right else None, r.status) for r in f.collect())
+    assert got == [(1, 7, "matched"), (1, 7, "matched"), (2, None, "left_only"), (2, None, "left_only")]
+
+
+def test_first_only_join_prepares_each_side_once(spark):
+    lt, rt = _sides(spark, [("a", 1, 10), ("b", 2, 10)], [("a", 1, 30)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows shared shuffles before it runs
+    try:
+        f = joins.window_left_join_first_only(lt.distinct(), rt.distinct(), "k", "lt", "rt", "lid")
+        plan = f._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange") == 2
+
+
 def test_window_cogroup_lists(spark):
     lt, rt = _sides(spark, [("a", 2, 20), ("a", 1, 20), ("b", 3, 5)], [("a", 9, 1), ("c", 8, 3)])
     g = joins.window_cogroup(lt, rt, "k", "lt", "rt", "lid", "rid")

enrich_settlements_as_is: parse and deduplicate each log once

Symptom: The settlement log was read, validated, deduplicated and shuffled twice in one run.
Evidence: The inner join adds a null check on the window that the anti join lacks, so the plan had two different shuffles of the same lines. At sf0.1 the run read 99,850 rows and wrote 52 MB of shuffle.
Fix: window_left_join_first_only checks the window for null itself, so that both joins read the same deduplicated rows. A null time gives a null window, so the same rows are left out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2061 -> 1192 s, shuffle 5.19 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 92 -> 62 s, peak JVM execution memory of a task 419 -> 252 MB; at 6 GB of input CPU 10921 -> 6277 s, shuffle 31.93 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 3.75 GB, longest task 162 -> 110 s, peak JVM execution memory of a task 419 -> 352 MB; with hot keys, at 1 GB of input CPU 1902 -> 1243 s, shuffle 5.19 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 105 -> 98 s, peak JVM execution memory of a task 419 -> 252 MB.

@@ -104,9 +104,9 @@ def window_left_join_first_only(
     """
 
     def placed(df: DataFrame, time: str, side: str) -> DataFrame:
-        return df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
-            key, floor_time(time, size).alias("window_start"), _struct_of(df).alias(side)
-        )
+        rows = df.select(key, floor_time(time, size).alias("window_start"), _struct_of(df).alias(side))
+        # The inner join below asks for both keys, the anti join does not: with this filter both read one shuffle.
+        return rows.where(F.col(key).isNotNull() & F.col("window_start").isNotNull())
 
     lw, rw = placed(left, left_time, "left"), placed(right, right_time, "right")
     order = F.struct(F.col("left")[left_time], F.col("left")[left_seq])
