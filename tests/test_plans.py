@@ -45,3 +45,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_only_the_sketch_uses_python(spark, data_root):
     plan = _plan(chat.approx_top_words(spark, os.path.join(data_root, "sf0.001")))
     assert "MapInPandas" in plan
+
+
+def test_as_is_enrichment_shuffles_lines_not_field_arrays(spark, data_root):
+    df = enrichment.enrich_settlements_as_is(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("array_join")  # fields are joined to text below the joins

enrich_settlements_as_is: shuffle each line as text, not as an array of fields

Symptom: The two joins moved three times as many bytes as the raw log lines have.
Evidence: Each settlement went through two shuffles as an array of 57 strings, 15 MB each at sf0.1, while the lines themselves took 9 MB before they were split.
Fix: Fields are joined to their part of the output line before the join; afterwards only the two parts, or the padding, are put together. The flagship enrichment shares that last step and gives the same lines as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2061 -> 1192 s, shuffle 5.19 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 92 -> 62 s, peak JVM execution memory of a task 419 -> 252 MB; at 6 GB of input CPU 10921 -> 6277 s, shuffle 31.93 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 3.75 GB, longest task 162 -> 110 s, peak JVM execution memory of a task 419 -> 352 MB; with hot keys, at 1 GB of input CPU 1902 -> 1243 s, shuffle 5.19 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 105 -> 98 s, peak JVM execution memory of a task 419 -> 252 MB.

@@ -92,9 +92,9 @@ def window_left_join_first_only(spark: SparkSession, data_dir: str, size: str =
     )
 
 
-def _render(left_fields: F.Column, right_fields: F.Column, pad_width: int) -> F.Column:
-    padded = F.coalesce(right_fields, F.array_repeat(F.lit(PAD), pad_width))
-    return join_fields(F.concat(left_fields, padded))
+def _render(left_line: F.Column, right_line: F.Column, pad_width: int) -> F.Column:
+    padded = F.coalesce(right_line, join_fields(F.array_repeat(F.lit(PAD), pad_width)))
+    return F.concat(left_line, F.lit("|"), padded)
 
 
 def enrich_rows(left: DataFrame, right: DataFrame, pad_width: int = ENRICHED_RIGHT_WIDTH) -> DataFrame:
@@ -108,7 +108,7 @@ def enrich_rows(left: DataFrame, right: DataFrame, pad_width: int = ENRICHED_RIG
         F.col("left.log_id").alias("log_id"),
         F.col("right.stat_id").alias("stat_id"),
         "status",
-        _render(F.col("left.lfields"), F.col("right.rfields"), pad_width).alias("line"),
+        _render(join_fields(F.col("left.lfields")), join_fields(F.col("right.rfields")), pad_width).alias("line"),
     )
 
 
@@ -152,16 +152,16 @@ def enrich_settlements_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     group without statistics are padded with nine ``-1`` fields (66 fields)."""
     left = _left(spark, data_dir)
     right = _right(spark, data_dir)
-    rs = right.select("stat_id", KEY, "received_at", records.stats_with_time(right).alias("rfields"))
+    rs = right.select("stat_id", KEY, "received_at", join_fields(records.stats_with_time(right)).alias("line"))
     j = joins.window_left_join_first_only(
-        left.select("log_id", KEY, "settle_time", F.col("fields").alias("lfields")),
+        left.select("log_id", KEY, "settle_time", join_fields(F.col("fields")).alias("line")),
         rs, key=KEY, left_time="settle_time", right_time="received_at", left_seq="log_id", size=DAY,
     )
     return j.select(
         F.col("left.log_id").alias("log_id"),
         F.col("right.stat_id").alias("stat_id"),
         "status",
-        _render(F.col("left.lfields"), F.col("right.rfields"), 9).alias("line"),
+        _render(F.col("left.line"), F.col("right.line"), 9).alias("line"),
     )
 
 
