@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from weftlog.streaming.profiles import player_profiles, rejected_lines, update_player_profiles
+from weftlog.streaming.profiles import checked_lines, player_profiles, rejected_lines, update_player_profiles
 
 
 def settlement(player: str, world: str, room: str, time: str) -> str:
@@ -54,6 +54,21 @@ def test_calls_with_new_files_between_equal_one_call(spark, tmp_path):
     assert rows(again) == rows(whole)
 
 
+def test_only_rejected_lines_keep_their_text(spark):
+    frame = lambda lines: spark.createDataFrame([(line,) for line in lines], "value string")
+    found = checked_lines(frame([MATCHES[1], "no body", ""]), frame([SCORES[1], SCORES[2], "1|2", ""]))
+    assert "value" not in found.columns
+    columns = ("log", "status", "rejected", "player_key", "world_id", "room_id", "last_settle", "worst_abuse")
+    none = ("None",) * 5
+    assert rows(found.select(*columns)) == sorted([
+        ("settlements", "valid", "None", "7", "a", "r1", "2026-03-02 10:00:00", "None"),
+        ("settlements", "no_body", "no body", *none), ("settlements", "no_body", "", *none),
+        ("stats", "valid", "None", "7", "None", "None", "None", "300"),
+        ("stats", "valid", "None", "7", "None", "None", "None", "None"),
+        ("stats", "field_count", "1|2", *none), ("stats", "field_count", "", *none),
+    ])
+
+
 def test_an_unreadable_file_keeps_the_last_good_table(spark, tmp_path):
     folders = [str(tmp_path / x) for x in ("matches", "scores", "checkpoint", "table")]
     land(tmp_path / "matches", "a.txt", MATCHES[:1])

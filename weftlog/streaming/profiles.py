player_profile_table_stream: keep parsed columns of a batch, not its whole lines

Symptom: Each micro-batch was kept in memory as full log lines and gone over three times: for rejected lines, for settlements and for statistics.
Evidence: Spark's event log at 10 times sf0.1 shows 115 MB kept for each of two batches, and 691 MB read back from memory in all. The text files themselves are read once.
Fix: Lines are parsed as they are read, so a valid line keeps only its state's columns and a rejected one its text. Both logs' states then come from a single pass.
Effect: at 1 GB of input CPU 832 -> 813 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 4.98 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2699 -> 2642 s, shuffle 10.26 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 67.93 -> 29.88 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 774 -> 751 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 4.98 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -24,10 +24,31 @@ def abuse_score(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.cast("int"))
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """Only valid lines keep their ``value``; that of the others is in ``rejected``."""
+    valid, value = F.col("status") == "valid", F.col("value")
+    return lines.select("log", "status", F.when(~valid, value).alias("rejected"), F.when(valid, value).alias("value"))
+
+
 def checked_lines(settlements: DataFrame, stats: DataFrame) -> DataFrame:
-    """The lines of both logs with ``log``, ``value`` and ``status``: valid, or the first reason against them."""
-    return records.check_settlements(settlements.select(F.lit("settlements").alias("log"), "value")).unionByName(
-        records.check_stats(stats.select(F.lit("stats").alias("log"), "value")))
+    """The lines of both logs with ``log`` and ``status``: valid, or the first reason against them.
+
+    A valid line comes as the columns of its state, without its text, so that a batch stays small
+    while it is kept for both tables.  A rejected line has its text in ``rejected``.
+    """
+    played = _checked(records.check_settlements(settlements.select(F.lit("settlements").alias("log"), "value")))
+    reported = _checked(records.check_stats(stats.select(F.lit("stats").alias("log"), "value")))
+    value, none = F.col("value"), F.lit(None)
+    return records.typed_from_valid(played).select(
+        "log", "status", "rejected", "player_key", "world_id", F.get("fields", records.SETTLEMENT_ROOM).alias("room_id"),
+        F.col("settle_time").alias("first_settle"), F.col("settle_time").alias("last_settle"),
+        none.cast("int").alias("worst_abuse"),
+    ).unionByName(reported.select(
+        "log", "status", "rejected", nth_field(value, "|", records.STATS_KEY).alias("player_key"),
+        none.cast("string").alias("world_id"), none.cast("string").alias("room_id"),
+        none.cast("timestamp").alias("first_settle"), none.cast("timestamp").alias("last_settle"),
+        abuse_score(nth_field(value, "|", ABUSE_FIELD)).alias("worst_abuse"),
+    ))
 
 
 def _merge(states: DataFrame) -> DataFrame:
@@ -37,17 +58,7 @@ def _merge(states: DataFrame) -> DataFrame:
 
 def profile_states(valid: DataFrame) -> DataFrame:
     """Partial states of valid lines: a row per player and match, or per player without a world for statistics."""
-    played = records.typed_from_valid(valid.where("log = 'settlements'")).select(
-        "player_key", "world_id", F.get("fields", records.SETTLEMENT_ROOM).alias("room_id"),
-        F.col("settle_time").alias("first_settle"), F.col("settle_time").alias("last_settle"),
-        F.lit(None).cast("int").alias("worst_abuse"))
-    value = F.col("value")
-    none = F.lit(None)
-    reported = valid.where("log = 'stats'").select(
-        nth_field(value, "|", records.STATS_KEY).alias("player_key"), none.cast("string").alias("world_id"),
-        none.cast("string").alias("room_id"), none.cast("timestamp").alias("first_settle"),
-        none.cast("timestamp").alias("last_settle"), abuse_score(nth_field(value, "|", ABUSE_FIELD)).alias("worst_abuse"))
-    return _merge(played.unionByName(reported))
+    return _merge(valid)
 
 
 def profiles(states: DataFrame) -> DataFrame:
@@ -94,7 +105,7 @@ def update_player_profiles(spark: SparkSession, settlements_dir: str, stats_dir:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            bad = batch.where("status <> 'valid'").select("log", "value", F.col("status").alias("reason")).distinct()
+            bad = batch.where("status <> 'valid'").select("log", F.col("rejected").alias("value"), F.col("status").alias("reason")).distinct()
             rejects.merge(bad, lambda df: df.distinct(), ["log", "value"])
             table.merge(profile_states(batch.where("status = 'valid'")), _merge, STATE_KEY[:1])
         finally:
